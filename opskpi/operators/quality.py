@@ -7,7 +7,7 @@ aggregate over the feed, with partial aggregation before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opskpi.config import DEFAULT, KpiConfig
@@ -72,15 +72,25 @@ def validated_stock_events(stock_events: DataFrame) -> DataFrame:
     )
 
 
-def approx_country_boxes(shipments: DataFrame, cfg: KpiConfig = DEFAULT, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct boxes and meal boxes per week and delivery country (HyperLogLog++)."""
+def approx_distinct(col: Column, lg_config_k: int) -> Column:
+    """Estimated distinct non-null values of `col` from an HLL sketch with 2**lg_config_k slots.
+
+    Small sets are counted almost exactly (the sketch keeps individual hashes until it fills),
+    large ones within about 1.04 / sqrt(2**lg_config_k); sketches of different weeks can be
+    merged later with `hll_union_agg` instead of re-reading the rows.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k))
+
+
+def approx_country_boxes(shipments: DataFrame, cfg: KpiConfig = DEFAULT, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct boxes and meal boxes per week and delivery country."""
     lines = in_scope_lines(shipments, cfg, countries=False)
     return lines.groupBy("week", "country").agg(
-        F.approx_count_distinct("box_id", rsd).alias("boxes"),
-        F.approx_count_distinct(F.when(F.col("is_mealbox"), F.col("box_id")), rsd).alias("meal_boxes"),
+        approx_distinct(F.col("box_id"), lg_config_k).alias("boxes"),
+        approx_distinct(F.when(F.col("is_mealbox"), F.col("box_id")), lg_config_k).alias("meal_boxes"),
     )
 
 
-def approx_wasted_skus(inventory: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_wasted_skus(inventory: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct wasted SKU codes per site code and week of the stock-waste ledger."""
-    return inventory.groupBy("site_code", "week").agg(F.approx_count_distinct("sku_code", rsd).alias("skus"))
+    return inventory.groupBy("site_code", "week").agg(approx_distinct(F.col("sku_code"), lg_config_k).alias("skus"))

@@ -109,18 +109,18 @@ def addon_classes(tokens: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
 
 
 def routes_and_complexity(recipes: DataFrame, classes: DataFrame, cfg: KpiConfig = DEFAULT,
-                          approximate: float | None = None) -> DataFrame:
+                          approximate: int | None = None) -> DataFrame:
     """Site A's weekly routes (distinct lanes) and complexity (recipe variants plus add-on classes).
 
     A recipe variant is bag size and recipe joined without a separator. Weeks that have add-ons
-    but no recipe tokens get no row. With `approximate` (a relative standard deviation), every
-    distinct count is a HyperLogLog++ estimate instead, for cheap refreshes over long histories.
+    but no recipe tokens get no row. With `approximate` (an HLL sketch size, log2 of its slots),
+    every distinct count is a sketch estimate instead, for cheap refreshes over long histories.
     """
 
     def distinct(col):
         if approximate is None:
             return F.count_distinct(col)
-        return F.approx_count_distinct(col, approximate)
+        return F.hll_sketch_estimate(F.hll_sketch_agg(col, approximate))
 
     core = recipes.groupBy("week").agg(
         distinct(F.col("lane")).alias("routes"),
