@@ -4,7 +4,7 @@ from opskpi.functions.aggregates import (
     latest_per_key,
     ratio_of_sums,
     safe_ratio,
-    split_null_key_join,
+    null_spread_join,
     sum_of_ratios,
 )
 from opskpi.functions.rules import (
@@ -32,7 +32,7 @@ from opskpi.functions.weeks import (
 __all__ = [
     "business_week", "business_week_of_ms", "business_week_py", "canonical_site_code",
     "clean_supplier", "cost_site", "cost_site_matched", "fold_text", "latest_per_key",
-    "opening_site", "ratio_of_sums", "safe_ratio", "site_name_of_code", "split_null_key_join",
+    "opening_site", "ratio_of_sums", "safe_ratio", "site_name_of_code", "null_spread_join",
     "sum_of_ratios", "utc_date_of_ms", "week_calendar", "week_end", "week_index", "week_monday",
     "week_start", "week_start_py",
 ]

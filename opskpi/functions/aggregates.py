@@ -40,16 +40,15 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column], value: s
     return df.groupBy(*keys).agg(F.max(ranked).alias("_best")).select(*keys, F.col("_best._v").alias(value))
 
 
-def split_null_key_join(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Left join on one key, routing left rows with a null key around the shuffle.
+def null_spread_join(left: DataFrame, right: DataFrame, key: str, spread: list[str], buckets: int = 1024) -> DataFrame:
+    """Left join on one key whose null keys are scattered over many tasks instead of one.
 
     A null key never matches, yet a hash shuffle sends every null-keyed row to the same task.
-    Those rows skip the join and get null right-hand columns; the rest join normally.
+    The join runs on (key, salt): matching rows carry salt 0 on both sides, and left rows with a
+    null key get a salt from hashing `spread`, so they spread over `buckets` partitions. The
+    input is read once; nothing is split into separate branches.
     """
-    assert how == "left"
-    right_cols = [c for c in right.columns if c != key]
-    keyed = left.where(F.col(key).isNotNull()).join(right, key, "left")
-    unkeyed = left.where(F.col(key).isNull())
-    for c in right_cols:
-        unkeyed = unkeyed.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
-    return keyed.unionByName(unkeyed.select(*keyed.columns))
+    salt = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*spread), F.lit(buckets)) + 1).otherwise(F.lit(0))
+    salted_left = left.withColumn("_salt", salt.cast("long"))
+    salted_right = right.withColumn("_salt", F.lit(0).cast("long"))
+    return salted_left.join(salted_right, [key, "_salt"], "left").drop("_salt")

@@ -1,9 +1,10 @@
 """Revenue of shipped boxes per packing site, and finance's pick-and-pack cost per box.
 
 Shipment lines are matched to box sequencing records on the parent box; the records say which
-site packed the box. Lines without a parent skip that join entirely (they can never match), so
-they do not pile up in one shuffle task. Repeated sequencing rows multiply a line's value, and a
-parent tracked under two codes yields a row at each, as the revenue figures have always done.
+site packed the box. Lines without a parent can never match; their null keys are salted so they
+spread over many shuffle tasks instead of piling into one. Repeated sequencing rows multiply a
+line's value, and a parent tracked under two codes yields a row at each, as the revenue figures
+have always done.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opskpi.config import DEFAULT, KpiConfig
-from opskpi.functions.aggregates import ratio_of_sums, split_null_key_join
+from opskpi.functions.aggregates import ratio_of_sums, null_spread_join
 from opskpi.functions.rules import canonical_site_code, cost_site, cost_site_matched
 from opskpi.functions.weeks import business_week_py
 
@@ -38,7 +39,7 @@ def box_revenue(shipments: DataFrame, box_tracking: DataFrame, cfg: KpiConfig =
         "retail_price", "shipping_fee",
     )
     tracked = box_tracking.select("parent_box_id", "site_code")
-    joined = split_null_key_join(lines, tracked, "parent_box_id")
+    joined = null_spread_join(lines, tracked, "parent_box_id", ["box_id"])
     return joined.groupBy("week", "box_id", "mealbox", "site_code").agg(
         F.sum("retail_price").alias("retail_value"),
         F.sum(F.col("retail_price") + F.col("shipping_fee")).alias("retail_value_incl_shipping"),
@@ -65,17 +66,20 @@ def revenue_by_country(shipments: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFr
 
 
 def untracked_boxes(shipments: DataFrame, box_tracking: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
-    """Boxes per week none of whose lines has a parent known to the sequencing records."""
+    """Boxes per week none of whose lines has a parent known to the sequencing records.
+
+    One pass over the lines: each box gathers whether any line is tracked and its few distinct
+    (week, meal-box) pairs, so the untracked boxes need no second read of the shipments.
+    """
     lines = in_scope_lines(shipments, cfg).select("week", "box_id", "parent_box_id", "is_mealbox")
     parents = box_tracking.select("parent_box_id").distinct().withColumn("_tracked", F.lit(1))
-    flagged = split_null_key_join(lines, parents, "parent_box_id")
-    untracked = (
-        flagged.groupBy("box_id").agg(F.max("_tracked").alias("_tracked")).where(F.col("_tracked").isNull()).select("box_id")
-    )
-    rows = lines.join(untracked, "box_id", "left_semi")
-    return rows.groupBy("week").agg(
+    flagged = null_spread_join(lines, parents, "parent_box_id", ["box_id"])
+    pair = F.struct(F.col("week"), F.coalesce(F.col("is_mealbox"), F.lit(False)).alias("meal"))
+    boxes = flagged.groupBy("box_id").agg(F.max("_tracked").alias("_tracked"), F.collect_set(pair).alias("_weeks"))
+    untracked = boxes.where(F.col("_tracked").isNull()).select("box_id", F.explode("_weeks").alias("_w"))
+    return untracked.groupBy(F.col("_w.week").alias("week")).agg(
         F.count_distinct("box_id").alias("boxes"),
-        F.count_distinct(F.when(F.col("is_mealbox"), F.col("box_id"))).alias("meal_boxes"),
+        F.count_distinct(F.when(F.col("_w.meal"), F.col("box_id"))).alias("meal_boxes"),
     )
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opskpi.config import DEFAULT, KpiConfig
-from opskpi.functions.aggregates import split_null_key_join
 from opskpi.functions.rules import clean_supplier, site_name_of_code
 from opskpi.functions.weeks import business_week_of_ms, week_calendar, week_index
 
@@ -117,7 +116,8 @@ def inventory_waste(stock_events: DataFrame, po_lines: DataFrame, cfg: KpiConfig
         F.sum("qty").alias("waste_units")
     )
     suppliers = po_supplier(po_lines, cfg)
-    joined = split_null_key_join(pre, suppliers, "po_id")
+    # One row per group reaches the join, so null POs add at most one row per group.
+    joined = pre.join(suppliers, "po_id", "left")
     # A PO has one supplier, so adding it to the group key changes no group.
     supplier = F.coalesce(clean_supplier("supplier", cfg), F.lit("Unmapped"))
     return joined.select(

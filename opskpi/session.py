@@ -54,7 +54,11 @@ def work_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().removeprefix("file:")
 
 
-def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Stable folder for one job over one input: a rerun resumes from its saved progress."""
+def job_folder(spark: SparkSession, job: str, data_dir: str, version: int = 1) -> str:
+    """Stable folder for one job over one input: a rerun resumes from its saved progress.
+
+    `version` names the layout of the job's saved state; a change to a streaming job's plan
+    bumps it, because Spark cannot resume a changed query from old progress.
+    """
     digest = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(data_dir)).hex[:12]
-    return os.path.join(work_root(spark), "opskpi", job, digest)
+    return os.path.join(work_root(spark), "opskpi", f"{job}-v{version}", digest)

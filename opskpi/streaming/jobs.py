@@ -75,8 +75,18 @@ def _run(query_writer, checkpoint: str, trigger: dict | None) -> None:
         raise query.exception()
 
 
+# Layout version of each job's saved progress and result tables; bump it when the job's plan changes.
+STATE_VERSIONS = {
+    "stream_metric_trend": 2,
+    "stream_inventory_waste": 2,
+    "stream_hourly_throughput": 2,
+    "stream_site_revenue": 2,
+    "load_stock_events": 2,
+}
+
+
 def _work(spark: SparkSession, job: str, data_dir: str, work_dir: str | None) -> str:
-    return work_dir or job_folder(spark, job, data_dir)
+    return work_dir or job_folder(spark, job, data_dir, STATE_VERSIONS[job])
 
 
 def stream_metric_trend(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT, work_dir: str | None = None,
