@@ -135,11 +135,19 @@ class Pipeline:
         are joins of small weekly tables; only site-weeks of the labour KPIs appear.
         """
         keys = ["site", "week"]
+        a, b = self.cfg.site_a.name, self.cfg.site_b.name
+        # Both sites' throughput from one aggregate over the line minutes: site A's figure goes
+        # to boxes_per_hour and site B's to reported_throughput, as in their separate reports.
+        both = throughput.boxes_per_hour(self.hourly_throughput, self.cfg).where(F.col("site").isin(a, b))
+        rates = both.select(
+            "site", "week",
+            F.when(F.col("site") == a, F.col("boxes_per_hour")).alias("boxes_per_hour"),
+            F.when(F.col("site") == b, F.col("boxes_per_hour")).alias("reported_throughput"),
+        )
         card = (
             self.weekly_kpis.join(self.waste_ratios, keys, "left")
             .join(self.cost_per_box, keys, "left")
-            .join(self.weekly_throughput, keys, "left")
-            .join(self.reported_throughput, keys, "left")
+            .join(rates, keys, "left")
             .join(self.routes_and_complexity, keys, "left")
         )
         return card.select(*SCORECARD_COLUMNS).orderBy("site", "week")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opskpi.config import DEFAULT, KpiConfig
 from opskpi.operators import metrics, quality, recruiting, revenue, throughput, waste
+from opskpi.plans import publish
 from opskpi.plans.pipeline import Pipeline
 from opskpi.sources import Tables
 
@@ -71,8 +72,8 @@ def kpi_targets(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) ->
 
 
 def metric_trend(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
-    """Long-form chart series of minutes per box and error rates."""
-    return metrics.metric_trend(_t(spark, data_dir).metric_facts, cfg)
+    """Long-form chart series of minutes per box and error rates, written as the trend table."""
+    return publish.publish_metric_trend(spark, data_dir, cfg)
 
 
 def kpi_coverage(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
@@ -119,8 +120,8 @@ def running_vacancies(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAU
 
 
 def vacancy_report(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
-    """Site A's vacancies for the report year."""
-    return recruiting.vacancy_report(_t(spark, data_dir).openings, cfg)
+    """Site A's vacancies for the report year, written as the vacancy table."""
+    return publish.publish_vacancy_report(spark, data_dir, cfg)
 
 
 def open_positions_history(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opskpi.sources.schemas import REQUIRED, SCHEMAS
@@ -60,24 +61,23 @@ def check_schema(name: str, stored: T.StructType) -> None:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table `name` from `data_dir` with its declared schema, after checking the stored one."""
-    path = table_path(data_dir, name)
-    stored = spark.read.parquet(path).schema
-    check_schema(name, stored)
-    declared = SCHEMAS[name]
-    if all(f.name in {s.name for s in stored.fields} for f in declared.fields) and all(
-        stored[f.name].dataType == f.dataType for f in declared.fields
-    ):
-        return spark.read.schema(declared).parquet(path)
-    # Stored types differ but cast safely: read as stored, then cast to the declared schema.
-    from pyspark.sql import functions as F
-
-    df = spark.read.parquet(path)
-    cols = [
-        (F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in declared.fields
-    ]
-    return df.select(*cols)
+    """Read table `name` from `data_dir` with its declared schema, after checking the stored one.
+
+    The folder is listed once: the stored schema comes from that read, and columns are then cast
+    to their declared types (a no-op where they already match) and absent optional ones added.
+    """
+    stored = spark.read.parquet(table_path(data_dir, name))
+    check_schema(name, stored.schema)
+    have = {f.name: f.dataType for f in stored.schema.fields}
+    cols = []
+    for f in SCHEMAS[name].fields:
+        if f.name not in have:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif have[f.name] == f.dataType:
+            cols.append(F.col(f.name))
+        else:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+    return stored.select(*cols)
 
 
 class Tables:

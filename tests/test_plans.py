@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import inspect
-import os
 
 import pytest
 
+from opskpi.operators import metrics
 from opskpi.plans import queries as batch_jobs
+from opskpi.sources import Tables
 
 
 def plan(df) -> str:
@@ -36,7 +37,7 @@ def test_lookback_filter_reaches_stock_scan(spark, small):
 
 
 def test_metric_filters_reach_scan(spark, small):
-    text = plan(batch_jobs.metric_trend(spark, small))
+    text = plan(metrics.metric_trend(Tables(spark, small).metric_facts))
     assert "GreaterThanOrEqual(year,2024)" in text and "In(site" in text
 
 
