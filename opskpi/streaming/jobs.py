@@ -201,7 +201,11 @@ def load_stock_events(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAU
 
 def stock_event_quarantine(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT,
                            work_dir: str | None = None) -> DataFrame:
-    """Quarantined stock events of `load_stock_events`, with the column that failed."""
+    """Stock events `load_stock_events` set aside, with the first column that failed.
+
+    Runs the loader first; it only processes files it has not seen, so this is cheap after a load.
+    """
+    load_stock_events(spark, data_dir, cfg, work_dir)
     work = _work(spark, "load_stock_events", data_dir, work_dir)
     schema = T.StructType([*SCHEMAS["stock_events"].fields, T.StructField("event_date", T.DateType()),
                            T.StructField("week", T.StringType()), T.StructField("invalid_column", T.StringType())])
