@@ -5,8 +5,8 @@ averaged per week over the hours that have rows (so a figure called "per minute"
 dashboards is really mean boxes per producing hour, all line areas added up).
 
 Complexity: the sequencing records list each parent box's meals (space-separated) and add-ons
-(hyphen-separated). Tokens are exploded in place, and each side is counted per week before the
-two are joined on week, so no token row is ever paired with another.
+(hyphen-separated). Tokens are exploded in place and counted per week in one pass over the
+records, so no token row is ever paired with another.
 """
 
 from __future__ import annotations
@@ -108,30 +108,69 @@ def addon_classes(tokens: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
     )
 
 
-def routes_and_complexity(recipes: DataFrame, classes: DataFrame, cfg: KpiConfig = DEFAULT,
+def routes_and_complexity(box_tracking: DataFrame, cfg: KpiConfig = DEFAULT,
                           approximate: int | None = None) -> DataFrame:
     """Site A's weekly routes (distinct lanes) and complexity (recipe variants plus add-on classes).
 
-    A recipe variant is bag size and recipe joined without a separator. Weeks that have add-ons
-    but no recipe tokens get no row. With `approximate` (an HLL sketch size, log2 of its slots),
-    every distinct count is a sketch estimate instead, for cheap refreshes over long histories.
-    """
-
-    def distinct(col):
-        if approximate is None:
-            return F.count_distinct(col)
-        return F.hll_sketch_estimate(F.hll_sketch_agg(col, approximate))
+    Counts the same tokens as `core_recipe_tokens` and `addon_classes`, in one scan of the
+    sequencing records: each record is exploded once into tagged values (its lane, its recipe
+    variants, its meal-kit and market add-ons), the (week, tag, value) triples are deduplicated
+    with a map-side partial aggregate, and the survivors are counted per week and tag. A recipe
+    variant is bag size and recipe joined without a separator. A record's lane counts only if it
+    lists meals, and weeks whose records list add-ons but no meals get no row.
 
-    core = recipes.groupBy("week").agg(
-        distinct(F.col("lane")).alias("routes"),
-        distinct(F.concat("bag_size", "recipe")).alias("_variants"),
+    With `approximate` (an HLL sketch size, log2 of its slots), every distinct count is a sketch
+    estimate instead and the deduplicating shuffle is skipped, for cheap refreshes over long
+    histories.
+    """
+    item = "struct<kind:string,value:string>"
+    none = F.array().cast(f"array<{item}>")
+
+    def tagged(kind, values):
+        return F.coalesce(
+            F.transform(values, lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("value"))), none)
+
+    meals = F.split("meals", " ")
+    # A one-argument lambda: given `F.trim` itself, `transform` would pass the element's index
+    # as trim's optional second argument.
+    addons = F.transform(F.split("addons", "-"), lambda a: F.trim(a))
+    items = F.concat(
+        # One marker per record with meals: the week has recipe tokens, and the lane is a route.
+        F.when(meals.isNotNull(), F.array(
+            F.struct(F.lit("meals").alias("kind"), F.lit("").alias("value")),
+            F.struct(F.lit("route").alias("kind"), F.col("lane").alias("value")),
+        )).otherwise(none),
+        tagged("variant", F.transform(meals, lambda t: F.concat(F.col("bag_size"), F.trim(t)))),
+        tagged("mealkit", F.filter(addons, lambda a: F.length(a) == cfg.mealkit_addon_length)),
+        tagged("market", F.filter(addons, lambda a: F.length(a) == cfg.market_addon_length)),
     )
-    extras = classes.groupBy("week").agg(
-        distinct(F.col("mealkit_addon")).alias("_mealkit"), distinct(F.col("market_addon")).alias("_market")
+    values = (
+        _site_a_records(box_tracking, cfg)
+        .select("week", F.inline(items))
+        .where(F.col("value").isNotNull())
     )
-    joined = core.join(extras, "week", "left")
-    complexity = F.col("_variants") + F.coalesce("_mealkit", F.lit(0)) + F.coalesce("_market", F.lit(0))
-    return joined.select(
+
+    def of(kind):
+        return F.when(F.col("kind") == kind, F.col("value"))
+
+    if approximate is None:
+        distinct = values.distinct()
+        counts = distinct.groupBy("week").agg(
+            F.count(of("meals")).alias("_meals"), F.count(of("route")).alias("routes"),
+            F.count(of("variant")).alias("_variants"), F.count(of("mealkit")).alias("_mealkit"),
+            F.count(of("market")).alias("_market"),
+        )
+    else:
+        def estimate(kind):
+            return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(of(kind), approximate)), F.lit(0))
+
+        counts = values.groupBy("week").agg(
+            F.count(of("meals")).alias("_meals"), estimate("route").alias("routes"),
+            estimate("variant").alias("_variants"), estimate("mealkit").alias("_mealkit"),
+            estimate("market").alias("_market"),
+        )
+    complexity = F.col("_variants") + F.col("_mealkit") + F.col("_market")
+    return counts.where(F.col("_meals") > 0).select(
         F.lit(cfg.site_a.name).alias("site"), "week", F.col("routes").cast("long").alias("routes"),
         complexity.cast("long").alias("product_complexity"),
     )

@@ -125,7 +125,7 @@ class Pipeline:
 
     @cached_property
     def routes_and_complexity(self) -> DataFrame:
-        return throughput.routes_and_complexity(self.core_recipe_tokens, self.addon_classes, self.cfg)
+        return throughput.routes_and_complexity(self.t.box_tracking, self.cfg)
 
     # Scorecard ------------------------------------------------------------------------------
     def site_scorecard(self) -> DataFrame:

@@ -355,7 +355,7 @@ def routes_and_complexity(spark: SparkSession, data_dir: str, cfg: KpiConfig = D
 def approx_product_complexity(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
     """Estimated weekly routes and product complexity."""
     p = Pipeline(spark, data_dir, cfg)
-    return throughput.routes_and_complexity(p.core_recipe_tokens, p.addon_classes, cfg, approximate=14)
+    return throughput.routes_and_complexity(p.t.box_tracking, cfg, approximate=14)
 
 
 # Feed quality ---------------------------------------------------------------------------------

@@ -232,8 +232,7 @@ def test_weekly_throughput_mean_of_producing_hours(spark):
 def routes(spark, rows):
     bt = frame(spark, "box_tracking", [dict(parent_box_id=i, site_code="AV", week="2024-W10", bag_size=b, lane=l,
                                              meals=m, addons=a) for i, (b, l, m, a) in enumerate(rows)])
-    classes = throughput.addon_classes(throughput.addon_tokens(bt))
-    return one(throughput.routes_and_complexity(throughput.core_recipe_tokens(bt), classes))
+    return one(throughput.routes_and_complexity(bt))
 
 
 def test_routes_and_complexity(spark):
