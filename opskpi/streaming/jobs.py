@@ -80,7 +80,7 @@ STATE_VERSIONS = {
     "stream_metric_trend": 2,
     "stream_inventory_waste": 2,
     "stream_hourly_throughput": 2,
-    "stream_site_revenue": 2,
+    "stream_site_revenue": 3,
     "load_stock_events": 2,
 }
 
@@ -155,11 +155,13 @@ def stream_site_revenue(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEF
     """Weekly meal boxes and revenue per packing site, kept current as shipment lines arrive.
 
     Lines are matched to the sequencing records (read as a table) and aggregated per box in the
-    state store. After each batch the changed boxes are logged, and the site totals of the weeks
-    those boxes belong to are recomputed from the current box table and logged too.
+    state store. After each batch the changed boxes are logged, partitioned by week, and the site
+    totals of the weeks those boxes belong to are recomputed from the current rows of those weeks
+    only: the read is pruned to their folders, so a batch of new shipments rereads a few recent
+    weeks, not the whole history.
     """
     work = _work(spark, "stream_site_revenue", data_dir, work_dir)
-    box_log = UpdateLog(os.path.join(work, "boxes"), ["week", "box_id", "mealbox", "site_code"])
+    box_log = UpdateLog(os.path.join(work, "boxes"), ["week", "box_id", "mealbox", "site_code"], partition_by="week")
     site_log = UpdateLog(os.path.join(work, "result"), ["week", "site_code"])
     tracking = spark.read.schema(SCHEMAS["box_tracking"]).parquet(table_path(data_dir, "box_tracking"))
     lines = read_stream(spark, data_dir, "shipments", max_files_per_trigger)
@@ -168,9 +170,12 @@ def stream_site_revenue(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEF
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         box_log.write(batch, batch_id)
-        touched = batch.select("week").distinct()
-        current = box_log.read_latest(spark, BOX_SCHEMA).join(touched, "week", "left_semi")
-        site_log.write(revenue.site_revenue(current, cfg), batch_id)
+        # Week labels of the revenue window only (box_revenue keeps no other weeks), so this
+        # list holds a few dozen values at most, whatever the batch size.
+        weeks = [r.week for r in batch.select("week").distinct().collect()]
+        if weeks:
+            current = box_log.read_latest(spark, BOX_SCHEMA).where(F.col("week").isin(weeks))
+            site_log.write(revenue.site_revenue(current, cfg), batch_id)
         batch.unpersist()
 
     _run(boxes.writeStream.outputMode("update").foreachBatch(write_batch), os.path.join(work, "progress"), trigger)

@@ -20,13 +20,19 @@ from pyspark.sql import types as T
 class UpdateLog:
     """Append-only log of per-batch updates under `path`, readable as the latest row per key."""
 
-    def __init__(self, path: str, keys: list[str]):
+    def __init__(self, path: str, keys: list[str], partition_by: str | None = None):
+        """`partition_by` (one of the keys) also splits each batch's folder by that column, so a
+        reader that filters on it lists and reads only the matching folders."""
         self.path = path
         self.keys = keys
+        self.partition_by = partition_by
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch's updated groups; a replay of the same batch overwrites itself."""
-        batch.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
+        writer = batch.write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(self.partition_by)
+        writer.parquet(os.path.join(self.path, f"batch_id={batch_id}"))
 
     def read_latest(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """Current value of every key: its row from the newest batch that updated it."""
