@@ -22,6 +22,7 @@ from opskpi.operators import metrics, revenue, waste
 from opskpi.operators.quality import validated_stock_events
 from opskpi.session import job_folder
 from opskpi.sources import SCHEMAS, check_schema, table_path
+from opskpi.sources.files import is_dir
 from opskpi.streaming.sinks import UpdateLog
 
 TREND_SCHEMA = T.StructType([
@@ -61,7 +62,7 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_tr
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
 
@@ -94,11 +95,11 @@ def stream_metric_trend(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEF
     """The chart series of minutes per box and error rates, kept current as metric rows arrive."""
     work = _work(spark, "stream_metric_trend", data_dir, work_dir)
     keys = ["site", "week", "metric"]
-    log = UpdateLog(os.path.join(work, "result"), keys)
+    log = UpdateLog(os.path.join(work, "result"), keys, TREND_SCHEMA)
     rows = metrics.trend_rows(read_stream(spark, data_dir, "metric_facts", max_files_per_trigger), cfg)
     agg = rows.groupBy(*keys).agg(F.sum("value").alias("value"))
     _run(agg.writeStream.outputMode("update").foreachBatch(log.write), os.path.join(work, "progress"), trigger)
-    return log.read_latest(spark, TREND_SCHEMA)
+    return log.read_latest(spark)
 
 
 def stream_inventory_waste(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT, work_dir: str | None = None,
@@ -110,13 +111,13 @@ def stream_inventory_waste(spark: SparkSession, data_dir: str, cfg: KpiConfig =
     """
     work = _work(spark, "stream_inventory_waste", data_dir, work_dir)
     keys = ["site_code", "week", "sku_code"]
-    log = UpdateLog(os.path.join(work, "result"), keys)
+    log = UpdateLog(os.path.join(work, "result"), keys, WASTE_SCHEMA)
     rows = waste.stock_waste_rows(read_stream(spark, data_dir, "stock_events", max_files_per_trigger), cfg)
     agg = rows.groupBy(F.upper("site_code").alias("site_code"), "week", "sku_code").agg(
         F.sum("qty").alias("waste_units")
     )
     _run(agg.writeStream.outputMode("update").foreachBatch(log.write), os.path.join(work, "progress"), trigger)
-    return log.read_latest(spark, WASTE_SCHEMA)
+    return log.read_latest(spark)
 
 
 def stream_hourly_throughput(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT, work_dir: str | None = None,
@@ -129,7 +130,7 @@ def stream_hourly_throughput(spark: SparkSession, data_dir: str, cfg: KpiConfig
     """
     work = _work(spark, "stream_hourly_throughput", data_dir, work_dir)
     keys = ["site", "date", "week", "hour"]
-    log = UpdateLog(os.path.join(work, "result"), keys)
+    log = UpdateLog(os.path.join(work, "result"), keys, HOURLY_SCHEMA)
     late = F.expr(f"INTERVAL {cfg.stream_late_days} DAYS")
     src = read_stream(spark, data_dir, "line_minutes", max_files_per_trigger)
     rows = src.where(F.col("received_at") <= F.col("minute_at") + late)
@@ -147,7 +148,7 @@ def stream_hourly_throughput(spark: SparkSession, data_dir: str, cfg: KpiConfig
     ).agg(F.sum("boxes").alias("boxes"))
     out = agg.select("site", "date", "week", "hour", "boxes")
     _run(out.writeStream.outputMode("update").foreachBatch(log.write), os.path.join(work, "progress"), trigger)
-    return log.read_latest(spark, HOURLY_SCHEMA)
+    return log.read_latest(spark)
 
 
 def stream_site_revenue(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT, work_dir: str | None = None,
@@ -161,8 +162,9 @@ def stream_site_revenue(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEF
     weeks, not the whole history.
     """
     work = _work(spark, "stream_site_revenue", data_dir, work_dir)
-    box_log = UpdateLog(os.path.join(work, "boxes"), ["week", "box_id", "mealbox", "site_code"], partition_by="week")
-    site_log = UpdateLog(os.path.join(work, "result"), ["week", "site_code"])
+    box_log = UpdateLog(os.path.join(work, "boxes"), ["week", "box_id", "mealbox", "site_code"], BOX_SCHEMA,
+                        partition_by="week")
+    site_log = UpdateLog(os.path.join(work, "result"), ["week", "site_code"], SITE_REVENUE_SCHEMA)
     tracking = spark.read.schema(SCHEMAS["box_tracking"]).parquet(table_path(data_dir, "box_tracking"))
     lines = read_stream(spark, data_dir, "shipments", max_files_per_trigger)
     boxes = revenue.box_revenue(lines, tracking, cfg)
@@ -174,12 +176,12 @@ def stream_site_revenue(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEF
         # list holds a few dozen values at most, whatever the batch size.
         weeks = [r.week for r in batch.select("week").distinct().collect()]
         if weeks:
-            current = box_log.read_latest(spark, BOX_SCHEMA).where(F.col("week").isin(weeks))
+            current = box_log.read_latest(spark).where(F.col("week").isin(weeks))
             site_log.write(revenue.site_revenue(current, cfg), batch_id)
         batch.unpersist()
 
     _run(boxes.writeStream.outputMode("update").foreachBatch(write_batch), os.path.join(work, "progress"), trigger)
-    return site_log.read_latest(spark, SITE_REVENUE_SCHEMA)
+    return site_log.read_latest(spark)
 
 
 def load_stock_events(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT, work_dir: str | None = None,

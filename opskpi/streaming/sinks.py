@@ -5,6 +5,13 @@ that changed. `UpdateLog` writes each micro-batch's rows under its own `batch_id
 replacing that folder if the batch is replayed after a failure, so every batch lands exactly
 once. The current table is the latest row per key across batches, read with a grouped `max`
 over (batch_id, values), which aggregates partially before its shuffle.
+
+A log that only grows would make every read slower, so every `snapshot_every` batches the
+current table is written once more as a snapshot (`<log>_snapshots/upto=<n>`). Readers start
+from the newest complete snapshot (one whose `_SUCCESS` marker exists) and read only the batch
+folders after it; partition pruning on `batch_id` keeps the older folders out of the scan. A
+snapshot that fails half-way has no marker and is ignored, and the batch folders it summarises
+are still there, so a failure at any point leaves the table readable and correct.
 """
 
 from __future__ import annotations
@@ -16,34 +23,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from opskpi.sources.files import child_dirs, exists
+
+SNAPSHOT_EVERY = 20
+
 
 class UpdateLog:
     """Append-only log of per-batch updates under `path`, readable as the latest row per key."""
 
-    def __init__(self, path: str, keys: list[str], partition_by: str | None = None):
-        """`partition_by` (one of the keys) also splits each batch's folder by that column, so a
-        reader that filters on it lists and reads only the matching folders."""
+    def __init__(self, path: str, keys: list[str], schema: T.StructType, partition_by: str | None = None,
+                 snapshot_every: int | None = None):
+        """`schema` is the table's (keys and values). `partition_by` (one of the keys) also splits
+        each batch's folder and each snapshot by that column, so a reader that filters on it lists
+        and reads only the matching folders. `snapshot_every` defaults to `SNAPSHOT_EVERY`; 0 turns
+        snapshots off."""
         self.path = path
         self.keys = keys
+        self.schema = schema
         self.partition_by = partition_by
+        self.snapshot_every = SNAPSHOT_EVERY if snapshot_every is None else snapshot_every
+        self.snapshot_root = path.rstrip("/") + "_snapshots"
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch's updated groups; a replay of the same batch overwrites itself."""
-        writer = batch.write.mode("overwrite")
+    def _write(self, df: DataFrame, path: str) -> None:
+        writer = df.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
-        writer.parquet(os.path.join(self.path, f"batch_id={batch_id}"))
+        writer.parquet(path)
 
-    def read_latest(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """Current value of every key: its row from the newest batch that updated it."""
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch's updated groups; a replay of the same batch overwrites itself."""
+        self._write(batch, os.path.join(self.path, f"batch_id={batch_id}"))
+        if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
+            self.snapshot(batch.sparkSession, batch_id)
+
+    def snapshot(self, spark: SparkSession, upto: int) -> None:
+        """Write the current table as of batch `upto`, built from the previous snapshot onwards."""
+        self._write(self._current(spark, upto=upto), os.path.join(self.snapshot_root, f"upto={upto}"))
+
+    def newest_snapshot(self, spark: SparkSession, below: int | None = None) -> int | None:
+        """Batch id of the newest complete snapshot (under `below`, when given), or None."""
+        done = []
+        for name in child_dirs(spark, self.snapshot_root):
+            if not name.startswith("upto="):
+                continue
+            n = int(name.removeprefix("upto="))
+            if (below is None or n < below) and exists(spark, os.path.join(self.snapshot_root, name, "_SUCCESS")):
+                done.append(n)
+        return max(done, default=None)
+
+    def _current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        logged = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
         try:
-            logged = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
             log = spark.read.schema(logged).parquet(self.path)
         except AnalysisException:
-            return spark.createDataFrame([], schema)
-        values = [c for c in schema.fieldNames() if c not in self.keys and c != "batch_id"]
+            return spark.createDataFrame([], self.schema)
+        if upto is not None:
+            log = log.where(F.col("batch_id") <= upto)
+        base = self.newest_snapshot(spark, below=upto)
+        if base is not None:
+            start = spark.read.schema(self.schema).parquet(os.path.join(self.snapshot_root, f"upto={base}"))
+            start = start.withColumn("batch_id", F.lit(base).cast("long"))
+            log = log.where(F.col("batch_id") > base).unionByName(start)
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
         latest = F.max(F.struct(F.col("batch_id"), *[F.col(v) for v in values])).alias("_latest")
         current = log.groupBy(*self.keys).agg(latest).select(
             *self.keys, *[F.col(f"_latest.{v}").alias(v) for v in values]
         )
-        return current.select(*schema.fieldNames())
+        return current.select(*self.schema.fieldNames())
+
+    def read_latest(self, spark: SparkSession) -> DataFrame:
+        """Current value of every key: its row from the newest batch that updated it."""
+        return self._current(spark)

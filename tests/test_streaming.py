@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
 
 from helpers import compare, duck, rows_of_spark
 from opskpi.operators import metrics, waste
 from opskpi.plans import queries as batch_jobs
 from opskpi.reference_sql import load
 from opskpi.streaming import jobs as streaming_jobs
+from opskpi.streaming import sinks
+from opskpi.streaming.sinks import UpdateLog
 
 ARRIVAL = {"stock_events": "received_ms", "line_minutes": "received_at", "metric_facts": None, "shipments": None}
 
@@ -88,3 +92,85 @@ def test_shared_row_rules(spark, small):
     tables = {t: spark.read.parquet(os.path.join(small, f"{t}.parquet")) for t in ("metric_facts", "stock_events")}
     assert metrics.trend_rows(tables["metric_facts"]).columns == ["site", "week", "metric", "value"]
     assert "week" in waste.stock_waste_rows(tables["stock_events"]).columns
+
+
+LOG_SCHEMA = T.StructType([
+    T.StructField("week", T.StringType()), T.StructField("site", T.StringType()),
+    T.StructField("value", T.LongType()),
+])
+# Made-up updates: repeated keys across batches, a null key part, a null value, an empty batch.
+LOG_BATCHES = [
+    [("2024-W01", "A", 1), ("2024-W01", "B", 2), ("2024-W02", None, 3)],
+    [("2024-W01", "A", 5), ("2024-W03", "A", None)],
+    [],
+    [("2024-W02", None, 7), ("2024-W03", "A", 4), ("2024-W01", "B", 2)],
+    [("2024-W04", "C", 9)],
+    [("2024-W01", "A", 6), ("2024-W04", "C", None)],
+    [("2024-W05", "A", 1)],
+]
+
+
+def _brute_latest(batches):
+    latest = {}
+    for rows in batches:
+        for week, site, value in rows:
+            latest[(week, site)] = value
+    return sorted((k[0], k[1], v) for k, v in latest.items())
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+@pytest.mark.parametrize("partition_by,every", [(None, 2), ("week", 3), (None, 0)])
+def test_update_log_reads_latest_row_per_key(spark, scratch, partition_by, every):
+    log = UpdateLog(os.path.join(scratch, "log"), ["week", "site"], LOG_SCHEMA, partition_by, every)
+    for i, rows in enumerate(LOG_BATCHES):
+        log.write(spark.createDataFrame(rows, LOG_SCHEMA), i)
+        assert _rows(log.read_latest(spark)) == _brute_latest(LOG_BATCHES[: i + 1])
+    if every:
+        assert log.newest_snapshot(spark) == (len(LOG_BATCHES) - 1) // every * every
+
+
+def test_update_log_replay_and_half_written_snapshot(spark, scratch):
+    log = UpdateLog(os.path.join(scratch, "log"), ["week", "site"], LOG_SCHEMA, None, 2)
+    for i, rows in enumerate(LOG_BATCHES[:5]):
+        log.write(spark.createDataFrame(rows, LOG_SCHEMA), i)
+    # A replayed batch replaces its first attempt, and the snapshot taken at it is rebuilt.
+    replay = [("2024-W01", "A", 11)]
+    log.write(spark.createDataFrame(replay, LOG_SCHEMA), 4)
+    expected = _brute_latest([*LOG_BATCHES[:4], replay])
+    assert _rows(log.read_latest(spark)) == expected
+    # A snapshot folder without its success marker (as left by a crash mid-write) is ignored.
+    broken = os.path.join(log.snapshot_root, "upto=9")
+    os.makedirs(broken)
+    pq.write_table(pa.table({"week": ["2024-W01"], "site": ["A"], "value": [999]}), os.path.join(broken, "part-0.parquet"))
+    assert log.newest_snapshot(spark) == 4
+    assert _rows(log.read_latest(spark)) == expected
+
+
+def test_update_log_read_skips_folders_before_the_snapshot(spark, scratch):
+    log = UpdateLog(os.path.join(scratch, "log"), ["week", "site"], LOG_SCHEMA, None, 3)
+    for i, rows in enumerate(LOG_BATCHES):
+        log.write(spark.createDataFrame(rows, LOG_SCHEMA), i)
+    plan = log.read_latest(spark)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_id" in plan and "> 6)]" in plan
+    assert "upto=6" in plan
+
+
+@pytest.mark.parametrize("job,table,static", [
+    ("stream_site_revenue", "shipments", ["box_tracking"]),
+    ("stream_inventory_waste", "stock_events", []),
+])
+def test_stream_with_a_snapshot_after_every_batch(spark, data_root, scratch, monkeypatch, job, table, static):
+    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 1)
+    src = os.path.join(data_root, "sf0.01")
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    split_feed(src, table, feed)
+    link_tables(src, feed, static)
+    work = os.path.join(scratch, "work")
+    result = getattr(streaming_jobs, job)(spark, feed, work_dir=work, max_files_per_trigger=1)
+    assert os.path.isdir(os.path.join(work, "result_snapshots", "upto=3"))
+    problems = compare(result, duck(src), load(job))
+    assert not problems, problems
