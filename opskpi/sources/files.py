@@ -31,3 +31,14 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def fingerprint(spark: SparkSession, path: str) -> tuple[int, int, int, int] | None:
+    """(bytes, files, folders, modification time) of everything under `path`, or None when it does
+    not exist. Computed by Hadoop's content summary in the JVM, so it costs the same few calls from
+    Python however many files the table holds; adding, removing or rewriting a file changes it."""
+    fs, p = _resolve(spark, path)
+    if not fs.exists(p):
+        return None
+    summary = fs.getContentSummary(p)
+    return summary.getLength(), summary.getFileCount(), summary.getDirectoryCount(), fs.getFileStatus(p).getModificationTime()

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from opskpi.sources.files import fingerprint
 from opskpi.sources.schemas import REQUIRED, SCHEMAS
 
 
@@ -60,15 +61,32 @@ def check_schema(name: str, stored: T.StructType) -> None:
         raise SchemaMismatch(f"table {name} has columns of the wrong type: {wrong}")
 
 
+# Stored schemas already checked, by table, path and fingerprint of its files: a table whose files
+# are unchanged is not inferred and checked again, and an added, removed or rewritten file (a new
+# fingerprint) checks it afresh.
+_CHECKED: dict[tuple[str, str, tuple | None], T.StructType] = {}
+
+
+def stored_schema(spark: SparkSession, data_dir: str, name: str) -> T.StructType:
+    """Schema stored in table `name`'s files, checked against the declared one."""
+    path = table_path(data_dir, name)
+    key = (name, path, fingerprint(spark, path))
+    if key not in _CHECKED:
+        stored = spark.read.parquet(path).schema
+        check_schema(name, stored)
+        _CHECKED[key] = stored
+    return _CHECKED[key]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table `name` from `data_dir` with its declared schema, after checking the stored one.
 
-    The folder is listed once: the stored schema comes from that read, and columns are then cast
-    to their declared types (a no-op where they already match) and absent optional ones added.
+    The files are read with their stored schema (so Spark does not infer it again), then columns
+    are cast to their declared types (a no-op where they already match) and absent optional ones
+    added.
     """
-    stored = spark.read.parquet(table_path(data_dir, name))
-    check_schema(name, stored.schema)
-    have = {f.name: f.dataType for f in stored.schema.fields}
+    stored = stored_schema(spark, data_dir, name)
+    have = {f.name: f.dataType for f in stored.fields}
     cols = []
     for f in SCHEMAS[name].fields:
         if f.name not in have:
@@ -77,7 +95,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
             cols.append(F.col(f.name))
         else:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-    return stored.select(*cols)
+    return spark.read.schema(stored).parquet(table_path(data_dir, name)).select(*cols)
 
 
 class Tables:

@@ -21,8 +21,9 @@ from opskpi.config import DEFAULT, KpiConfig
 from opskpi.operators import metrics, revenue, waste
 from opskpi.operators.quality import validated_stock_events
 from opskpi.session import job_folder
-from opskpi.sources import SCHEMAS, check_schema, table_path
+from opskpi.sources import SCHEMAS, table_path
 from opskpi.sources.files import is_dir
+from opskpi.sources.tables import stored_schema
 from opskpi.streaming.sinks import UpdateLog
 
 TREND_SCHEMA = T.StructType([
@@ -58,7 +59,7 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_tr
     name in `data_dir`; in the second case the folder is watched for files of that name.
     """
     path = table_path(data_dir, table)
-    check_schema(table, spark.read.parquet(path).schema)
+    stored_schema(spark, data_dir, table)
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

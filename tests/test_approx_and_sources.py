@@ -54,3 +54,15 @@ def test_missing_required_column_fails_at_bind(spark, scratch, small):
     df.write.parquet(os.path.join(scratch, "metric_facts.parquet"))
     with pytest.raises(SchemaMismatch):
         read_table(spark, scratch, "metric_facts")
+
+
+def test_changed_files_are_checked_again(spark, scratch, small):
+    table = os.path.join(scratch, "metric_facts.parquet")
+    full = spark.read.parquet(os.path.join(small, "metric_facts.parquet"))
+    full.write.parquet(table)
+    assert read_table(spark, scratch, "metric_facts").count() == full.count()
+    # The table is rewritten without a required column: the next bind checks the new files.
+    spark.createDataFrame(full.drop("numerator").limit(5).collect(), full.drop("numerator").schema) \
+        .write.mode("overwrite").parquet(table)
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, scratch, "metric_facts")
