@@ -20,6 +20,12 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    # Stream state on local disk instead of executor memory (box-level revenue state grows with
+    # the number of boxes), checkpointed as per-batch changelogs. A query resumed from older
+    # progress keeps the provider recorded in its checkpoint.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
