@@ -111,10 +111,21 @@ def inventory_waste(stock_events: DataFrame, po_lines: DataFrame, cfg: KpiConfig
     the lookback, cleaned); events without a known PO are 'Unmapped'. Events are summed per
     (site, week, sku, unit, po) before the supplier lookup, so the join sees one row per group.
     """
-    rows = stock_waste_rows(stock_events, cfg)
-    pre = rows.groupBy(F.upper("site_code").alias("site_code"), "week", "sku_code", "unit_id", "po_id").agg(
+    return stock_ledger(ledger_groups(stock_waste_rows(stock_events, cfg)), po_lines, cfg)
+
+
+LEDGER_GROUP_KEYS = ["site_code", "week", "sku_code", "unit_id", "po_id"]
+
+
+def ledger_groups(rows: DataFrame) -> DataFrame:
+    """Waste units of stock-waste rows summed per upper-cased site, week, SKU, handling unit and PO."""
+    return rows.groupBy(F.upper("site_code").alias("site_code"), "week", "sku_code", "unit_id", "po_id").agg(
         F.sum("qty").alias("waste_units")
     )
+
+
+def stock_ledger(pre: DataFrame, po_lines: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """Ledger rows of summed stock waste groups, with each PO's cleaned supplier attached."""
     suppliers = po_supplier(po_lines, cfg)
     # One row per group reaches the join, so null POs add at most one row per group.
     joined = pre.join(suppliers, "po_id", "left")

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from opskpi.config import DEFAULT, KpiConfig
 from opskpi.operators import metrics, revenue, waste
 from opskpi.operators.quality import validated_stock_events
+from opskpi.plans.pipeline import Pipeline
 from opskpi.session import job_folder
 from opskpi.sources import SCHEMAS, table_path
 from opskpi.sources.files import is_dir
@@ -45,6 +46,15 @@ BOX_SCHEMA = T.StructType([
     T.StructField("retail_value", T.DecimalType(28, 2)),
     T.StructField("retail_value_incl_shipping", T.DecimalType(29, 2)),
 ])
+LEDGER_GROUP_SCHEMA = T.StructType([
+    T.StructField("site_code", T.StringType()), T.StructField("week", T.StringType()),
+    T.StructField("sku_code", T.StringType()), T.StructField("unit_id", T.StringType()),
+    T.StructField("po_id", T.StringType()), T.StructField("waste_units", T.LongType()),
+])
+WASTE_COST_SCHEMA = T.StructType([
+    T.StructField("site_code", T.StringType()), T.StructField("week", T.StringType()),
+    T.StructField("source", T.StringType()), T.StructField("total_cost", T.DoubleType()),
+])
 SITE_REVENUE_SCHEMA = T.StructType([
     T.StructField("week", T.StringType()), T.StructField("site_code", T.StringType()),
     T.StructField("boxes", T.LongType()), T.StructField("revenue", T.DecimalType(38, 2)),
@@ -83,6 +93,7 @@ STATE_VERSIONS = {
     "stream_inventory_waste": 2,
     "stream_hourly_throughput": 2,
     "stream_site_revenue": 3,
+    "stream_weekly_waste_cost": 1,
     "load_stock_events": 2,
 }
 
@@ -185,6 +196,58 @@ def stream_site_revenue(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEF
     return site_log.read_latest(spark)
 
 
+def stream_weekly_waste_cost(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT, work_dir: str | None = None,
+                             trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Weekly waste cost per site and source, kept current as stock events arrive.
+
+    Stock events are summed per ledger group (site, week, SKU, handling unit, PO) in the state
+    store and logged partitioned by week. After each batch the weeks it touched (every week, on
+    the first batch) are valued again from the current groups of those weeks only, with the
+    surplus-kit waste of the same weeks, through the batch job's supplier lookup, price tiers and
+    dedupe; every step keys on the week, so one week's value never needs another week's rows.
+    A valuation replaces its weeks whole: each batch records which weeks it valued, and a week's
+    rows are those of the newest batch that valued it, so a row that vanishes (units netting to
+    zero) vanishes from the result as well. Purchase orders, catalog, prices and surplus kits are
+    read as tables when the job starts.
+    """
+    work = _work(spark, "stream_weekly_waste_cost", data_dir, work_dir)
+    groups_log = UpdateLog(os.path.join(work, "groups"), waste.LEDGER_GROUP_KEYS, LEDGER_GROUP_SCHEMA,
+                           partition_by="week")
+    result_path, valued_path = os.path.join(work, "result"), os.path.join(work, "valued")
+    static = Pipeline(spark, data_dir, cfg)
+    rows = waste.stock_waste_rows(read_stream(spark, data_dir, "stock_events", max_files_per_trigger), cfg)
+    groups = waste.ledger_groups(rows)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        groups_log.write(batch, batch_id)
+        current = groups_log.read_latest(spark)
+        kits = static.overproduction_waste
+        # Week labels only: at most one per week of history, whatever the batch size.
+        touched = batch.select("week") if batch_id > 0 else current.select("week").union(kits.select("week"))
+        weeks = sorted(r.week for r in touched.distinct().collect() if r.week is not None)
+        if weeks:
+            in_weeks = F.col("week").isin(weeks)
+            ledger = waste.waste_ledger(waste.stock_ledger(current.where(in_weeks), static.t.po_lines, cfg),
+                                        kits.where(in_weeks))
+            cost = waste.weekly_waste_cost(waste.priced_waste(ledger, static.sku_catalog, *static.tiers), cfg)
+            cost.select(*WASTE_COST_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
+                os.path.join(result_path, f"batch_id={batch_id}"))
+            # Written after the values: until this lands, readers keep the weeks' previous values.
+            spark.createDataFrame([(w,) for w in weeks], "week string").write.mode("overwrite").parquet(
+                os.path.join(valued_path, f"batch_id={batch_id}"))
+        batch.unpersist()
+
+    _run(groups.writeStream.outputMode("update").foreachBatch(write_batch), os.path.join(work, "progress"), trigger)
+    if not is_dir(spark, valued_path):
+        return spark.createDataFrame([], WASTE_COST_SCHEMA)
+    valued = spark.read.schema("week string, batch_id long").parquet(valued_path)
+    newest = valued.groupBy("week").agg(F.max("batch_id").alias("batch_id"))
+    logged = T.StructType([*WASTE_COST_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    values = spark.read.schema(logged).parquet(result_path)
+    return values.join(newest, ["week", "batch_id"], "inner").select(*WASTE_COST_SCHEMA.fieldNames())
+
+
 def load_stock_events(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT, work_dir: str | None = None,
                       trigger: dict | None = None) -> DataFrame:
     """Load raw stock events into a validated table partitioned by business week.

@@ -174,3 +174,49 @@ def test_stream_with_a_snapshot_after_every_batch(spark, data_root, scratch, mon
     assert os.path.isdir(os.path.join(work, "result_snapshots", "upto=3"))
     problems = compare(result, duck(src), load(job))
     assert not problems, problems
+
+
+def test_stream_weekly_waste_cost_equals_batch(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.01")
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    split_feed(src, "stock_events", feed)
+    link_tables(src, feed, ["po_lines", "skus", "sku_prices", "picklist", "overproduction"])
+    work = os.path.join(scratch, "work")
+    streaming_jobs.stream_weekly_waste_cost(spark, feed, work_dir=work, trigger={"once": True}, max_files_per_trigger=2)
+    result = streaming_jobs.stream_weekly_waste_cost(spark, feed, work_dir=work, max_files_per_trigger=1)
+    problems = compare(result, duck(src), load("weekly_waste_cost"))
+    assert not problems, problems
+
+
+def test_stream_weekly_waste_cost_drops_a_week_that_nets_to_zero(spark, small, scratch):
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(os.path.join(feed, "stock_events.parquet"))
+    link_tables(small, feed, ["po_lines", "skus", "sku_prices", "picklist", "overproduction"])
+    con = duck(small)
+    sku = con.execute(
+        "SELECT min(s.sku_code) FROM sku_prices p JOIN skus s USING (sku_id) WHERE p.price_type = 'split' "
+        "AND p.market = 'cen' AND s.market = 'cen' AND p.price > 0 AND p.week >= '2021-W01' "
+        "AND s.sku_code NOT LIKE 'CNS%' AND s.sku_code NOT LIKE 'OPM%' AND s.sku_code NOT LIKE 'XYZ%'"
+    ).fetchone()[0]
+    # Made-up deletions of one group: five units, then a correction of minus five.
+    at = 1709726400000  # 2024-03-06 12:00 UTC
+
+    def event(qty, i):
+        return pa.table({
+            "site_code": ["av"], "sku_code": [sku], "unit_id": ["U-1"], "po_id": [None], "qty": [qty],
+            "event_class": ["STOCK_DELETE"], "reason": ["DIS"], "event_ms": [at], "received_ms": [at + i],
+        }, schema=pa.schema([("site_code", pa.string()), ("sku_code", pa.string()), ("unit_id", pa.string()),
+                             ("po_id", pa.string()), ("qty", pa.int64()), ("event_class", pa.string()),
+                             ("reason", pa.string()), ("event_ms", pa.int64()), ("received_ms", pa.int64())]))
+
+    folder = os.path.join(feed, "stock_events.parquet")
+    work = os.path.join(scratch, "work")
+    pq.write_table(event(5, 1), os.path.join(folder, "part-000.parquet"))
+    first = streaming_jobs.stream_weekly_waste_cost(spark, feed, work_dir=work)
+    stock = first.where("source = 'Inventory'").collect()
+    assert len(stock) == 1 and stock[0].site_code == "AV" and stock[0].total_cost > 0
+    pq.write_table(event(-5, 2), os.path.join(folder, "part-001.parquet"))
+    second = streaming_jobs.stream_weekly_waste_cost(spark, feed, work_dir=work)
+    assert second.where("source = 'Inventory'").count() == 0
+    assert second.where("source = 'overkitting'").count() == first.where("source = 'overkitting'").count()
