@@ -36,10 +36,11 @@ class LineRules:
     max_repeat_percent: int = 30       # words inside repeated 8-word windows, of all words
     max_lost_share: float = 0.5        # characters on failed lines, of all characters on lines
     max_symbol_share: float = 0.08
-    max_separator_share: float = 0.15  # " | " separators per word
-    max_upper_share: float = 0.6
+    max_separator_share: float = 0.15  # words that are a lone "|"
+    max_upper_share: float = 0.5
     min_distinct_share: float = 0.2    # distinct words per word, on lines of 10 words or more
     fragment_words: int = 3            # shorter lines need closing punctuation
+    furniture_words: int = 40          # longer lines are prose even if they quote a boilerplate phrase
 
 
 def _tail(array: Column, start: int) -> Column:
@@ -48,27 +49,33 @@ def _tail(array: Column, start: int) -> Column:
 
 
 def _pair_hashes(hashes: Column, step: int) -> Column:
-    """Hash of each element with the one `step` places on; the last `step` elements have none."""
+    """Hash of each element with the one `step` places on; the last `step` elements get none."""
     return F.slice(
         F.zip_with(hashes, _tail(hashes, 1 + step), lambda a, b: F.xxhash64(a, b)),
         F.lit(1), F.greatest(F.size(hashes) - step, F.lit(0)),
     )
 
 
+def _let(value: Column, body) -> Column:
+    """`body` applied to a value that is computed once, however often `body` mentions it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _repeated_starts(windows: Column) -> Column:
     """Sorted start positions of the windows whose hash occurs more than once."""
     placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    return F.transform(F.array(placed), lambda s: F.sort_array(F.array_distinct(F.flatten(F.filter(
+    return _let(placed, lambda s: F.sort_array(F.array_distinct(F.flatten(F.filter(
         F.zip_with(s, _tail(s, 2), lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"]))),
         lambda pair: pair.isNotNull(),
-    )))))[0]
+    )))))
 
 
 def _covered(starts: Column) -> Column:
     """Words covered by windows at these sorted starts, each word once."""
-    steps = F.zip_with(starts, _tail(starts, 2),
-                       lambda a, b: F.least(F.lit(WINDOW), F.coalesce(b - a, F.lit(WINDOW))))
-    return F.aggregate(steps, F.lit(0).cast("long"), lambda total, step: total + step)
+    return _let(starts, lambda s: F.aggregate(
+        F.zip_with(s, _tail(s, 2), lambda a, b: F.least(F.lit(WINDOW), F.coalesce(b - a, F.lit(WINDOW)))),
+        F.lit(0).cast("long"), lambda total, step: total + step,
+    ))
 
 
 def _stripped(text: Column, keep: str) -> Column:
@@ -76,21 +83,17 @@ def _stripped(text: Column, keep: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{keep}]+", ""))
 
 
-def line_fails(line: Column, rules: LineRules) -> Column:
-    """Whether a line with at least one word breaks a rule."""
-    words = F.array_remove(F.split(line, GAP), "")
+def line_fails(line: Column, words: Column, rules: LineRules) -> Column:
+    """Whether a line with at least one word breaks a rule; `words` are the line's words."""
     n = F.size(words)
     length = F.length(line)
-    upper = _stripped(line, r"\p{Lu}")
-    letters = _stripped(line, r"\p{L}")
-    fragment = (n < rules.fragment_words) & ~line.rlike(r"[.!?:;…。\"')\]]\s*$")
     return (
         (_stripped(line, "#*$%&|<>") > rules.max_symbol_share * length)
-        | (F.size(F.split(line, r" \| ")) - 1 > rules.max_separator_share * n)
-        | ((letters >= 10) & (upper > rules.max_upper_share * letters))
+        | ((length >= 15) & (_stripped(line, r"\p{Lu}") > rules.max_upper_share * length))
+        | (F.size(F.filter(words, lambda w: w == "|")) > rules.max_separator_share * n)
         | ((n >= 10) & (F.size(F.array_distinct(words)) < rules.min_distinct_share * n))
-        | fragment
-        | F.lower(line).rlike("|".join(BOILERPLATE))
+        | ((n < rules.fragment_words) & ~line.rlike(r"[.!?:;…。\"')\]]\s*$"))
+        | ((n <= rules.furniture_words) & F.lower(line).rlike("|".join(BOILERPLATE)))
     )
 
 
@@ -101,35 +104,41 @@ def apply_rules(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     (the lines that pass, in order), lost_share (of characters on lines with a word) and kept.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    staged = docs.withColumn("_words", F.array_remove(F.split(text, GAP), ""))
-    staged = staged.withColumn("_lines", F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^ \t-\r]")))
-    staged = staged.withColumn("_good", F.filter("_lines", lambda x: ~line_fails(x, rules)))
+    # Lines are cut into words once; a line break is a gap, so the lines' words are the text's words.
+    cut = docs.withColumn("_cut", F.filter(
+        F.transform(F.split(text, "\n"), lambda x: F.struct(
+            x.alias("line"), F.array_remove(F.split(x, GAP), "").alias("words"))),
+        lambda x: F.size(x["words"]) > 0,
+    ))
+    words = F.flatten("_cut.words")
+    good = F.filter("_cut", lambda x: ~line_fails(x["line"], x["words"], rules))["line"]
+    counted = cut.select(
+        *docs.columns,
+        F.size(words).cast("long").alias("_n"),
+        _let(words, lambda w: _pair_hashes(w, 1)).alias("_hashes"),
+        F.array_join(good, "\n").alias("_clean"),
+        F.struct(
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            _stripped(text, "#*$%&|<>").cast("long").alias("n_symbols"),
+            (F.size("_cut") - F.size(F.array_distinct("_cut.line"))).cast("long").alias("n_dup_lines"),
+            F.length(F.array_join("_cut.line", "\n")).alias("on_lines"),
+        ).alias("_counts"),
+    )
     # An eight-word window is hashed as four pairs, two fours, then one eight.
-    staged = staged.withColumn("_w1", F.transform("_words", lambda w: F.xxhash64(w)))
-    staged = staged.withColumn("_w2", _pair_hashes(F.col("_w1"), 1))
-    staged = staged.withColumn("_w4", _pair_hashes(F.col("_w2"), 2))
-    staged = staged.withColumn("_w8", _pair_hashes(F.col("_w4"), 4))
-    windows = F.col("_w8")
-    repeats = F.when(
+    for step in (2, 4):
+        counted = counted.withColumn("_hashes", _pair_hashes(F.col("_hashes"), step))
+    windows = F.col("_hashes")
+    counted = counted.withColumn("_repeats", F.when(
         F.size(F.array_distinct(windows)) < F.size(windows), _covered(_repeated_starts(windows))
-    ).otherwise(F.lit(0).cast("long"))
-    staged = staged.withColumn("_repeats", repeats)
-    n_words = F.size("_words").cast("long")
-    on_lines = F.length(F.array_join("_lines", ""))
-    lost = F.when(on_lines > 0, 1 - F.length(F.array_join("_good", "")) / on_lines).otherwise(F.lit(0.0))
-    base_failed = (n_words < rules.min_words) | (100 * F.col("_repeats") > rules.max_repeat_percent * n_words)
-    report = F.struct(
-        n_words.alias("n_words"),
-        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-        _stripped(text, "#*$%&|<>").cast("long").alias("n_symbols"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.col("_repeats").alias("n_repeat_words"),
-        base_failed.alias("base_failed"),
-        F.array_join("_good", "\n").alias("clean_text"),
-        lost.alias("lost_share"),
+    ).otherwise(F.lit(0).cast("long")))
+    lost = F.when(F.col("_counts.on_lines") > 0, 1 - F.length("_clean") / F.col("_counts.on_lines")).otherwise(0.0)
+    base_failed = (F.col("_n") < rules.min_words) | (100 * F.col("_repeats") > rules.max_repeat_percent * F.col("_n"))
+    return counted.select(*docs.columns, F.struct(
+        F.col("_n").alias("n_words"), "_counts.word_chars", "_counts.n_symbols", "_counts.n_dup_lines",
+        F.col("_repeats").alias("n_repeat_words"), base_failed.alias("base_failed"),
+        F.col("_clean").alias("clean_text"), lost.alias("lost_share"),
         (~base_failed & (lost <= rules.max_lost_share)).alias("kept"),
-    )
-    return staged.withColumn("_rules", report).drop("_words", "_lines", "_good", "_w1", "_w2", "_w4", "_w8", "_repeats")
+    ).alias("_rules"))
 
 
 def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
