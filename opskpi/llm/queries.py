@@ -6,17 +6,57 @@ output (texts, spans, files) into small comparable columns.
 
 from __future__ import annotations
 
+import dataclasses
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from opskpi.llm import quality_rules
+from opskpi.llm import passage_quality, quality_rules, toxicity
+from opskpi.llm.supervised import fit_on_sample, labelled_sample
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def fold(doc_id: str | Column, folds: int) -> Column:
+    """Number of the fold that a document's labels belong to, from the CRC-32 of its id as text."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
+
+
+def _decided(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    return scores.select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score and verdict of every document; the labels of fold 1 of 3 are held out."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    settings = toxicity.FtrlSettings()
+    sample, shift = labelled_sample(docs, labels, "toxic", fold("doc_id", 3) != 1, settings.max_rows)
+    model = fit_on_sample(sample, lambda texts, y: toxicity.fit_ftrl(texts, y, settings))
+    model = dataclasses.replace(model, intercept=model.intercept + shift)
+    return _decided(toxicity.toxicity_scores(docs, model), fold("doc_id", 3) == 1, 0.7)
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> passage_quality.MilModel:
+    """Quality model learnt from all label folds but fold 0 of 5."""
+    settings = passage_quality.MilSettings()
+    labels = _table(spark, data_dir, "labels")
+    sample, shift = labelled_sample(docs, labels, "quality", fold("doc_id", 5) != 0, settings.max_rows)
+    model = fit_on_sample(sample, lambda texts, y: passage_quality.fit_mil(texts, y, settings))
+    return dataclasses.replace(model, bo=model.bo + shift)
+
+
+def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score and verdict of every document; the labels of fold 0 of 5 are held out."""
+    docs = _table(spark, data_dir, "documents")
+    scores = passage_quality.quality_scores(docs, quality_model(spark, docs, data_dir))
+    return _decided(scores, fold("doc_id", 5) == 0, 0.3)
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of line-first cleaning for every document."""
     judged = quality_rules.apply_rules(_table(spark, data_dir, "documents").select("doc_id", "text"))
