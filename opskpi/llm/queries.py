@@ -12,9 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opskpi.llm import passage_quality, quality_rules, toxicity
+from opskpi.llm import passage_quality, quality_rules, toxicity, url_filter
 from opskpi.llm.supervised import fit_on_sample, labelled_sample
 
+# Host and path prefixes with a settled verdict.
+URL_RULES = [
+    url_filter.UrlRule("com", "/", "allow"),
+    url_filter.UrlRule("example.com", "/en/", "block"),
+    url_filter.UrlRule("www.example.com", "/en/", "allow"),
+    url_filter.UrlRule("net", "/es/", "block"),
+    url_filter.UrlRule("net", "/fr/", "block"),
+]
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
@@ -62,3 +71,8 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality_rules.apply_rules(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return judged.select("doc_id", *(f"_rules.{c}" for c in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost_share")))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, matching rule and verdict of every page's address."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
