@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opskpi.llm import passage_quality, quality_rules, toxicity, url_filter
+from opskpi.llm import packing, passage_quality, quality_rules, token_shards, toxicity, url_filter
+from opskpi.llm.shared_files import new_folder
 from opskpi.llm.supervised import fit_on_sample, labelled_sample
 
 # Host and path prefixes with a settled verdict.
@@ -24,6 +25,12 @@ URL_RULES = [
     url_filter.UrlRule("net", "/fr/", "block"),
 ]
 
+SEQUENCE_LENGTH = 1024
+
+
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
@@ -76,3 +83,26 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, matching rule and verdict of every page's address."""
     return url_filter.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, number and checksum of every document's token ids, read back from indexed shards."""
+    shards = token_shards.write_shards(
+        _table(spark, data_dir, "documents"), new_folder(spark, "token-shards"), _vocabulary("byte_bpe_50k.json"), 0)
+    return token_shards.read_shards(shards).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def pack_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Place of every document piece in training sequences of `SEQUENCE_LENGTH` token ids."""
+    folder = new_folder(spark, "pieces")
+    packing.cut_pieces(docs, _vocabulary("byte_bpe_50k.json"), 2, SEQUENCE_LENGTH).write.option(
+        "compression", "zstd").parquet(folder)
+    pieces = spark.read.parquet(folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.assign_sequences(pieces, SEQUENCE_LENGTH).select(
+        "doc_id", "piece", "start", F.col("length").cast("long"), "ids_crc32", "sequence_id", "offset")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every piece of `documents` in packed training sequences."""
+    return pack_documents(spark, _table(spark, data_dir, "documents"))
