@@ -12,7 +12,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opskpi.llm import packing, passage_quality, quality_rules, token_shards, toxicity, url_filter
+from opskpi.llm import (
+    near_dedup,
+    packing,
+    passage_quality,
+    quality_rules,
+    token_shards,
+    toxicity,
+    url_filter,
+)
 from opskpi.llm.shared_files import new_folder
 from opskpi.llm.supervised import fit_on_sample, labelled_sample
 
@@ -106,3 +114,8 @@ def pack_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every piece of `documents` in packed training sequences."""
     return pack_documents(spark, _table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component of near-duplicates of every document, and whether it is the one to keep."""
+    return near_dedup.near_duplicates(_table(spark, data_dir, "documents"), new_folder(spark, "near-dedup"))
