@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opskpi.llm.arrow_text import text_slices
-from opskpi.llm.tokens import WordEncoder
+from opskpi.llm.tokens import library_encoder
 
 PIECES = "doc_id long, piece int, start long, length int, ids binary, part int, place long"
 Slot = tuple[int, int, int, int, int]
@@ -75,7 +75,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int) ->
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary)
+        encoder = library_encoder(vocabulary)
         part = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for rows, texts in text_slices(batches):

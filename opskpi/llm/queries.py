@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opskpi.llm import (
+    byte_pairs,
+    kd_search,
     near_dedup,
     packing,
     passage_quality,
@@ -119,3 +121,19 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component of near-duplicates of every document, and whether it is the one to keep."""
     return near_dedup.near_duplicates(_table(spark, data_dir, "documents"), new_folder(spark, "near-dedup"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all other vectors."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return kd_search.top_k(vectors, F.col("vec_id") % 50 == 0, 5, new_folder(spark, "kd-search"))
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-pair ids and of the text decoded from them."""
+    ranks = _vocabulary("byte_bpe_multi_50k.tiktoken")
+    encoded = byte_pairs.encode_documents(_table(spark, data_dir, "documents"), ranks)
+    return byte_pairs.decode_documents(encoded, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from opskpi.llm.arrow_text import text_slices
 from opskpi.llm.perfect_hash import PerfectHash, mix
 from opskpi.llm.shared_files import open_store
-from opskpi.llm.tokens import WordEncoder
+from opskpi.llm.tokens import library_encoder
 
 SHARDS = "shard int, payload string, index string, width int, documents long, ids long"
 READ_IDS = 1 << 20
@@ -56,7 +56,7 @@ def write_shards(docs: DataFrame, folder: str, vocabulary: str, end_id: int) ->
     """Write all documents below `folder`; returns the list of shards, itself kept in the folder."""
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary)
+        encoder = library_encoder(vocabulary)
         store, inner = open_store(folder)
         shard = TaskContext.get().partitionId()
         name = f"{inner}/shard-{shard:06d}-{uuid.uuid4().hex}"

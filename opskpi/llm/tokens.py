@@ -8,6 +8,7 @@ text where a space is followed by more white space, or ends it, is encoded whole
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -25,16 +26,36 @@ def take_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+Encoded = tuple[np.ndarray, np.ndarray]
+
+
+def library_encoder(vocabulary: str) -> WordEncoder:
+    """Encoder for a vocabulary file of the tokenizers library; special tokens count as text."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(vocabulary)
+    tokenizer.encode_special_tokens = True
+    id_type = np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+
+    def encode(texts: pa.Array) -> Encoded:
+        part = texts.to_numpy(zero_copy_only=False).tolist()
+        found = [e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), id_type, lengths.sum()), lengths
+
+    return WordEncoder(encode, id_type)
+
+
 class WordEncoder:
-    """Encodes Arrow arrays of texts; holds at most `MAX_WORDS` words besides those of one array."""
+    """Encodes Arrow arrays of texts; holds at most `MAX_WORDS` words besides those of one array.
 
-    def __init__(self, vocabulary: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+    `encode` gives the ids of all texts of an array and how many each text has.
+    """
 
-        self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.encode_special_tokens = True
-        self.id_type = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+    def __init__(self, encode: Callable[[pa.Array], Encoded], id_type: type):
+        self.encode_texts = encode
+        self.id_type = id_type
         self._forget()
 
     def _forget(self) -> None:
@@ -43,14 +64,9 @@ class WordEncoder:
         self.lengths = np.zeros(0, np.int64)
         self.ids = np.zeros(0, self.id_type)
 
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.zeros(0, self.id_type)], [np.zeros(0, np.int64)]
-        for start in range(0, len(texts), ENCODED_AT_ONCE):
-            part = texts.slice(start, ENCODED_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
-            ids.append(np.fromiter(chain.from_iterable(found), self.id_type, lengths[-1].sum()))
-        return np.concatenate(ids), np.concatenate(lengths)
+    def _encode_whole(self, texts: pa.Array) -> Encoded:
+        parts = [self.encode_texts(texts.slice(k, ENCODED_AT_ONCE)) for k in range(0, len(texts), ENCODED_AT_ONCE)]
+        return np.concatenate([ids for ids, _ in parts]), np.concatenate([lengths for _, lengths in parts])
 
     def _known(self, words: pa.Array) -> np.ndarray:
         """Number of each distinct word in the store, after encoding those that are new."""
@@ -67,7 +83,7 @@ class WordEncoder:
             self.ids = np.concatenate([self.ids, ids])
         return place.to_numpy(zero_copy_only=False)
 
-    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_by_word(self, texts: pa.Array) -> Encoded:
         split = pc.split_pattern(texts, " ")
         offsets = split.offsets.to_numpy().astype(np.int64)
         offsets -= offsets[0]
@@ -80,7 +96,7 @@ class WordEncoder:
         ids = take_runs(self.ids, self.starts[place], lengths)
         return ids, np.add.reduceat(lengths, offsets[:-1])
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Encoded:
         """Ids of all texts one after the other, and the number of ids of each text."""
         if len(self.words) > MAX_WORDS:
             self._forget()
@@ -95,7 +111,7 @@ class WordEncoder:
         starts = np.cumsum(lengths) - lengths
         return take_runs(np.concatenate([ids, rest_ids]), starts[order], lengths[order]), lengths[order]
 
-    def encode_closed(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def encode_closed(self, texts: pa.Array, end_id: int) -> Encoded:
         """As `encode`, with `end_id` after every text."""
         ids, lengths = self.encode(texts)
         return np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
