@@ -18,6 +18,7 @@ from opskpi.llm import (
     near_dedup,
     packing,
     passage_quality,
+    personal_data,
     quality_rules,
     token_shards,
     toxicity,
@@ -36,6 +37,8 @@ URL_RULES = [
 ]
 
 SEQUENCE_LENGTH = 1024
+MIN_TOXICITY = 0.7
+MIN_QUALITY = 0.3
 
 
 def _vocabulary(name: str) -> str:
@@ -64,7 +67,7 @@ def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     sample, shift = labelled_sample(docs, labels, "toxic", fold("doc_id", 3) != 1, settings.max_rows)
     model = fit_on_sample(sample, lambda texts, y: toxicity.fit_ftrl(texts, y, settings))
     model = dataclasses.replace(model, intercept=model.intercept + shift)
-    return _decided(toxicity.toxicity_scores(docs, model), fold("doc_id", 3) == 1, 0.7)
+    return _decided(toxicity.toxicity_scores(docs, model), fold("doc_id", 3) == 1, MIN_TOXICITY)
 
 
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> passage_quality.MilModel:
@@ -80,7 +83,7 @@ def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score and verdict of every document; the labels of fold 0 of 5 are held out."""
     docs = _table(spark, data_dir, "documents")
     scores = passage_quality.quality_scores(docs, quality_model(spark, docs, data_dir))
-    return _decided(scores, fold("doc_id", 5) == 0, 0.3)
+    return _decided(scores, fold("doc_id", 5) == 0, MIN_QUALITY)
 
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,3 +140,20 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    docs = _table(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(docs, ["doc_id"], new_folder(spark, "personal-data"))
+    fixed = F.filter("_spans", lambda s: s["kind"] != "term")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *map(count, personal_data.KINDS),
+        F.sha2(listed(fixed).cast("binary"), 256).alias("base_sha256"), listed(F.col("_spans")).alias("spans"))
