@@ -250,3 +250,16 @@ def near_duplicates(docs: DataFrame, folder: str, settings: DedupSettings = Dedu
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return result.select("doc_id", "n_shingles", component.alias("component_id"),
                          F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+
+
+def keep_one_of_each(docs: DataFrame, folder: str, settings: DedupSettings = DedupSettings()) -> DataFrame:
+    """One document of every group of near-duplicates; columns as in `docs`.
+
+    Rows are told apart by a number of their own, so repeated or missing ids lose no document.
+    """
+    spark = docs.sparkSession
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/numbered")
+    numbered = spark.read.parquet(f"{folder}/numbered")
+    groups = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), folder, settings)
+    copies = groups.filter("not kept").select(F.col("doc_id").alias("_row"))
+    return numbered.join(copies, "_row", "left_anti").select(*docs.columns)

@@ -167,9 +167,9 @@ def find_personal_data(docs: DataFrame, carried: list[str], folder: str, rules:
         "_row", "x.entity", F.lower("x.term").alias("term"), "x.start", "x.end")
     marked = near.join(revealing, ["entity", "term"]).select("_row", F.struct(
         F.lit("term").alias("kind"), "start", "end").alias("span")).groupBy("_row").agg(
-        F.sort_array(F.collect_set("span")).alias("terms"))
+        F.sort_array(F.collect_set("span")).alias("_terms"))
     marked.write.parquet(f"{folder}/marked")
-    spans = F.when(F.col("terms").isNull(), F.col("_spans")).otherwise(F.concat("_spans", "terms"))
+    spans = F.when(F.col("_terms").isNull(), F.col("_spans")).otherwise(F.concat("_spans", "_terms"))
     return found.join(spark.read.parquet(f"{folder}/marked"), "_row", "left").select(*carried, spans.alias("_spans"))
 
 

@@ -53,4 +53,7 @@ def fit_on_sample(sample: DataFrame, fit: Callable[[pa.Array, np.ndarray], Any])
         yield pa.record_batch([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
 
     rows = sample.select(F.col("doc_id").cast("long"), "text", "label").repartition(1)
-    return pickle.loads(rows.mapInArrow(train, "model binary").head()["model"])
+    fitted = rows.mapInArrow(train, "model binary").head()
+    if fitted is None:  # Spark runs no task for a sample that it knows to be empty
+        return fit(pa.array([], pa.string()), np.zeros(0, np.int32))
+    return pickle.loads(fitted["model"])
