@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -29,8 +30,12 @@ def take_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
 Encoded = tuple[np.ndarray, np.ndarray]
 
 
+@lru_cache(maxsize=1)
 def library_encoder(vocabulary: str) -> WordEncoder:
-    """Encoder for a vocabulary file of the tokenizers library; special tokens count as text."""
+    """Encoder for a vocabulary file of the tokenizers library; special tokens count as text.
+
+    A worker process keeps it, with the words it knows, from one task to the next.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
