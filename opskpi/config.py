@@ -138,13 +138,11 @@ TARGETED_KPIS: tuple[str, ...] = (
 )
 
 # Finance cost-site rules, tried in order: (column, values, site), or a nested rule on country
-# whose raw-site test picks between two names. The fourth rule repeats the second and is never
-# reached; it is kept so the rule list reads as finance maintains it.
+# whose raw-site test picks between two names.
 COST_SITE_RULES: tuple[tuple, ...] = (
     ("country_group", ("NORTH",), "Fjordby"),
     ("country", ("KQ",), "Auckmere"),
     ("country", ("UQ",), ("site_raw", ("GRV",), "Greyfield", "UQ-undefined")),
-    ("country", ("KQ",), "Auckmere"),
     ("site_raw", ("KX", "KY", "KY-unknown"), "Brenmoor"),
 )
 
@@ -238,5 +236,23 @@ class KpiConfig:
     def report_first_week(self) -> str:
         return f"{self.report_year}-W01"
 
+    @property
+    def report_last_week(self) -> str:
+        return f"{self.report_year}-W53"
+
+
+    @classmethod
+    def for_day(cls, day: dt.date, history_weeks: int = 83, **changes) -> KpiConfig:
+        """Parameters of a report run on `day`: every window moves with it.
+
+        The report year and the last week of the open-positions series are those of the business
+        week that holds the day; the series goes back `history_weeks` weeks.
+        """
+        from opskpi.functions.weeks import business_week_py  # it reads this module when it loads
+
+        last = business_week_py(day)
+        first = business_week_py(day - dt.timedelta(weeks=history_weeks - 1))
+        return cls(as_of=day, report_year=int(last[:4]), history_first_week=first, history_last_week=last, **changes)
+
 
 DEFAULT = KpiConfig()

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
@@ -87,3 +87,8 @@ def week_start_py(label: str) -> dt.date:
     """Python twin of `week_start`."""
     year, week = int(label[:4]), int(label[6:8])
     return dt.date.fromisocalendar(year, week, 1) - dt.timedelta(days=2)
+
+
+def calendar_weeks(date_dim: DataFrame, first_year: int = 2022) -> DataFrame:
+    """Month, quarter and year of each business week in a day calendar, from `first_year` on."""
+    return date_dim.where(F.col("year") >= first_year).select("week", "month", "quarter", "year").distinct()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from opskpi.config import DEFAULT, KpiConfig
 from opskpi.functions.weeks import business_week, utc_date_of_ms
 from opskpi.operators.revenue import in_scope_lines
+from opskpi.operators.waste import stock_waste_rows
 from opskpi.sources.schemas import SCHEMAS
 
 DAY_MS = 86_400_000
@@ -91,6 +92,11 @@ def approx_country_boxes(shipments: DataFrame, cfg: KpiConfig = DEFAULT, lg_conf
     )
 
 
-def approx_wasted_skus(inventory: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct wasted SKU codes per site code and week of the stock-waste ledger."""
-    return inventory.groupBy("site_code", "week").agg(approx_distinct(F.col("sku_code"), lg_config_k).alias("skus"))
+def approx_wasted_skus(stock_events: DataFrame, cfg: KpiConfig = DEFAULT, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct wasted SKU codes per site code and week of the stock waste.
+
+    Sketched straight from the waste events: only one small sketch per task and group is shuffled.
+    """
+    rows = stock_waste_rows(stock_events, cfg)
+    return rows.groupBy(F.upper("site_code").alias("site_code"), "week").agg(
+        approx_distinct(F.col("sku_code"), lg_config_k).alias("skus"))

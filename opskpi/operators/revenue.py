@@ -56,12 +56,17 @@ def site_revenue(boxes: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
 
 
 def revenue_by_country(shipments: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
-    """Distinct boxes, distinct meal boxes and retail revenue per week and delivery country."""
+    """Distinct boxes, distinct meal boxes and retail revenue per week and delivery country.
+
+    Lines are first gathered per box, so boxes are then counted as plain rows.
+    """
     lines = in_scope_lines(shipments, cfg, countries=False)
-    return lines.groupBy("week", "country").agg(
-        F.count_distinct("box_id").alias("boxes"),
-        F.count_distinct(F.when(F.col("is_mealbox"), F.col("box_id"))).alias("meal_boxes"),
-        F.sum("retail_price").alias("revenue"),
+    boxes = lines.groupBy("week", "country", "box_id").agg(
+        F.max(F.coalesce("is_mealbox", F.lit(False))).alias("_meal"), F.sum("retail_price").alias("_revenue"))
+    return boxes.groupBy("week", "country").agg(
+        F.count("box_id").alias("boxes"),
+        F.count(F.when(F.col("_meal"), F.col("box_id"))).alias("meal_boxes"),
+        F.sum("_revenue").cast("decimal(28,2)").alias("revenue"),
     )
 
 
@@ -72,7 +77,7 @@ def untracked_boxes(shipments: DataFrame, box_tracking: DataFrame, cfg: KpiConfi
     (week, meal-box) pairs, so the untracked boxes need no second read of the shipments.
     """
     lines = in_scope_lines(shipments, cfg).select("week", "box_id", "parent_box_id", "is_mealbox")
-    parents = box_tracking.select("parent_box_id").distinct().withColumn("_tracked", F.lit(1))
+    parents = box_tracking.where(F.col("site_code").isNotNull()).select("parent_box_id").distinct().withColumn("_tracked", F.lit(1))
     flagged = null_spread_join(lines, parents, "parent_box_id", ["box_id"])
     pair = F.struct(F.col("week"), F.coalesce(F.col("is_mealbox"), F.lit(False)).alias("meal"))
     boxes = flagged.groupBy("box_id").agg(F.max("_tracked").alias("_tracked"), F.collect_set(pair).alias("_weeks"))

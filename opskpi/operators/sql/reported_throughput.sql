@@ -1,6 +1 @@
-SELECT site, week, avg(boxes) AS reported_throughput FROM (SELECT site, CAST(minute_at AS DATE) AS date, week, CAST(hour(minute_at) AS INTEGER) AS hour,
-       CAST(sum(boxes) AS BIGINT) AS boxes
-FROM line_minutes
-WHERE minute_at >= TIMESTAMP '2024-01-01 00:00:00' AND minute_at < TIMESTAMP '2025-01-01 00:00:00'
-  AND hour(minute_at) NOT IN (0, 1, 2, 22, 23)
-GROUP BY 1, 2, 3, 4) h WHERE week >= '2024-W01' AND site = 'Brenmoor' GROUP BY site, week
+SELECT site, week, throughput AS reported_throughput FROM throughput_summary WHERE site = 'Brenmoor' AND week >= '2024-W01'

@@ -48,13 +48,10 @@ def weekly_throughput(hourly: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
     return boxes_per_hour(hourly, cfg, cfg.site_a.name)
 
 
-def reported_throughput(hourly: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
-    """Site B's weekly throughput figure, as `reported_throughput`.
-
-    Site B's figure used to arrive precomputed in a summary table; no such table is delivered,
-    so it is computed by the same mean-boxes-per-hour rule from site B's line minutes.
-    """
-    return boxes_per_hour(hourly, cfg, cfg.site_b.name).withColumnRenamed("boxes_per_hour", "reported_throughput")
+def reported_throughput(summary: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """Site B's weekly throughput figure as its own system publishes it, each delivery a row."""
+    return summary.where((F.col("site") == cfg.site_b.name) & (F.col("week") >= cfg.report_first_week)).select(
+        "site", "week", F.col("throughput").alias("reported_throughput"))
 
 
 def line_area_throughput(line_minutes: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opskpi.config import DEFAULT, KpiConfig
+from opskpi.functions.aggregates import null_spread_join
 from opskpi.functions.rules import clean_supplier, site_name_of_code
 from opskpi.functions.weeks import business_week_of_ms, week_calendar, week_index
 
@@ -126,9 +127,12 @@ def ledger_groups(rows: DataFrame) -> DataFrame:
 
 def stock_ledger(pre: DataFrame, po_lines: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
     """Ledger rows of summed stock waste groups, with each PO's cleaned supplier attached."""
-    suppliers = po_supplier(po_lines, cfg)
-    # One row per group reaches the join, so null POs add at most one row per group.
-    joined = pre.join(suppliers, "po_id", "left")
+    return supplied_ledger(pre, po_supplier(po_lines, cfg), cfg)
+
+
+def supplied_ledger(pre: DataFrame, suppliers: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """As `stock_ledger`, with the suppliers of `po_supplier` at hand."""
+    joined = null_spread_join(pre, suppliers, "po_id", ["unit_id", "sku_code"])
     # A PO has one supplier, so adding it to the group key changes no group.
     supplier = F.coalesce(clean_supplier("supplier", cfg), F.lit("Unmapped"))
     return joined.select(

@@ -81,9 +81,23 @@ class Pipeline:
     def priced_waste(self) -> DataFrame:
         return waste.priced_waste(self.waste_ledger, self.sku_catalog, *self.tiers)
 
+    @cached_property
+    def report_year_waste(self) -> DataFrame:
+        """Priced waste of the report year only.
+
+        The year of a week is the one in its label, so the filter is on the label itself: it
+        reaches the scans of surplus kits and prices. The average price still reads every week.
+        """
+        def in_year(frame: DataFrame) -> DataFrame:
+            return frame.where(F.col("week").between(self.cfg.report_first_week, self.cfg.report_last_week))
+
+        weekly, average, last_order, static = self.tiers
+        return waste.priced_waste(in_year(self.waste_ledger), self.sku_catalog, in_year(weekly), average, last_order,
+                                  in_year(static))
+
     @cached_property
     def weekly_waste_cost(self) -> DataFrame:
-        return waste.weekly_waste_cost(self.priced_waste, self.cfg)
+        return waste.weekly_waste_cost(self.report_year_waste, self.cfg)
 
     # Revenue and cost -----------------------------------------------------------------------
     @cached_property
@@ -113,7 +127,7 @@ class Pipeline:
 
     @cached_property
     def reported_throughput(self) -> DataFrame:
-        return throughput.reported_throughput(self.hourly_throughput, self.cfg)
+        return throughput.reported_throughput(self.t.throughput_summary, self.cfg)
 
     @cached_property
     def core_recipe_tokens(self) -> DataFrame:
@@ -131,23 +145,16 @@ class Pipeline:
     def site_scorecard(self) -> DataFrame:
         """Weekly scorecard of the two compared sites, one row per site and week of the KPIs.
 
-        Every block is aggregated to (site, week) before it is joined, so the five left joins
-        are joins of small weekly tables; only site-weeks of the labour KPIs appear.
+        Every block is aggregated to (site, week) before it is joined, so the six left joins
+        are joins of small weekly tables; only site-weeks of the labour KPIs appear. The published
+        throughput of site B is not aggregated: a figure that was delivered twice repeats its row.
         """
         keys = ["site", "week"]
-        a, b = self.cfg.site_a.name, self.cfg.site_b.name
-        # Both sites' throughput from one aggregate over the line minutes: site A's figure goes
-        # to boxes_per_hour and site B's to reported_throughput, as in their separate reports.
-        both = throughput.boxes_per_hour(self.hourly_throughput, self.cfg).where(F.col("site").isin(a, b))
-        rates = both.select(
-            "site", "week",
-            F.when(F.col("site") == a, F.col("boxes_per_hour")).alias("boxes_per_hour"),
-            F.when(F.col("site") == b, F.col("boxes_per_hour")).alias("reported_throughput"),
-        )
         card = (
             self.weekly_kpis.join(self.waste_ratios, keys, "left")
             .join(self.cost_per_box, keys, "left")
-            .join(rates, keys, "left")
+            .join(self.weekly_throughput, keys, "left")
+            .join(self.reported_throughput, keys, "left")
             .join(self.routes_and_complexity, keys, "left")
         )
         return card.select(*SCORECARD_COLUMNS).orderBy("site", "week")

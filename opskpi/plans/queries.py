@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opskpi.config import DEFAULT, KpiConfig
+from opskpi.functions.weeks import calendar_weeks
 from opskpi.operators import metrics, quality, recruiting, revenue, throughput, waste
 from opskpi.plans import publish
 from opskpi.plans.pipeline import Pipeline
@@ -223,7 +224,7 @@ def weekly_waste_cost(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAU
 
 def top_waste_skus(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
     """Ten costliest wasted SKUs per site and week."""
-    return waste.top_waste_skus(Pipeline(spark, data_dir, cfg).priced_waste, cfg)
+    return waste.top_waste_skus(Pipeline(spark, data_dir, cfg).report_year_waste, cfg)
 
 
 def rolling_waste_cost(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
@@ -233,12 +234,12 @@ def rolling_waste_cost(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFA
 
 def waste_by_supplier(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
     """Stock waste per site and supplier."""
-    return waste.waste_by_supplier(Pipeline(spark, data_dir, cfg).priced_waste, cfg)
+    return waste.waste_by_supplier(Pipeline(spark, data_dir, cfg).report_year_waste, cfg)
 
 
 def waste_by_category(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
     """Waste per site, week, source and SKU category."""
-    return waste.waste_by_category(Pipeline(spark, data_dir, cfg).priced_waste, cfg)
+    return waste.waste_by_category(Pipeline(spark, data_dir, cfg).report_year_waste, cfg)
 
 
 def unpriced_waste(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
@@ -317,6 +318,11 @@ def reported_throughput(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEF
     return Pipeline(spark, data_dir, cfg).reported_throughput
 
 
+def business_week_calendar(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """Month, quarter and year of every business week since 2022."""
+    return calendar_weeks(_t(spark, data_dir).date_dim)
+
+
 def network_boxes_per_hour(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
     """Mean boxes per producing hour for every site."""
     return throughput.boxes_per_hour(Pipeline(spark, data_dir, cfg).hourly_throughput, cfg)
@@ -382,7 +388,7 @@ def approx_country_boxes(spark: SparkSession, data_dir: str, cfg: KpiConfig = DE
 
 def approx_wasted_skus(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
     """Estimated distinct wasted SKUs per site and week."""
-    return quality.approx_wasted_skus(Pipeline(spark, data_dir, cfg).inventory_waste)
+    return quality.approx_wasted_skus(_t(spark, data_dir).stock_events, cfg)
 
 
 # Reports --------------------------------------------------------------------------------------

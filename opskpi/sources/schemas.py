@@ -1,8 +1,8 @@
 """Declared schemas of the raw source tables.
 
 Sources are read with these schemas rather than inferred ones, so a drifting file fails loudly
-instead of silently changing types. `REQUIRED` lists, per table, the columns the jobs cannot do
-without; a file lacking one of them is rejected when the table is bound.
+instead of silently changing types. A file that lacks a column which any job reads is rejected
+when the table is bound.
 """
 
 from __future__ import annotations
@@ -62,6 +62,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("cluster", S), ("country_group", S), ("country", S), ("site_raw", S), ("week", S),
         ("cost", MONEY), ("boxes", L),
     ),
+    "throughput_summary": _schema(("site", S), ("week", S), ("throughput", D)),
+    "date_dim": _schema(("date", T.DateType()), ("week", S), ("month", I), ("quarter", I), ("year", I)),
     "openings": _schema(
         ("subdivision", S), ("office", S), ("job_id", L), ("job_status", S), ("opening_id", L),
         ("opening_status", S), ("open_date", T.DateType()), ("closed_date", T.DateType()),
@@ -69,18 +71,11 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-# Columns a job cannot run without; the rest may be absent from a file and read as null.
+# Declared columns that no job reads: a file may lack them, and they then read as null.
+OPTIONAL: dict[str, tuple[str, ...]] = {"openings": ("start_date",), "shipments": ("product_id",)}
+
+# Columns a job cannot run without: all that any job reads.
 REQUIRED: dict[str, tuple[str, ...]] = {
-    "metric_facts": ("site", "week", "year", "metric_id", "metric", "numerator", "denominator"),
-    "po_lines": ("po_id", "supplier", "event_ms", "sku_code", "week"),
-    "stock_events": ("site_code", "sku_code", "qty", "event_class", "reason", "event_ms"),
-    "skus": ("sku_id", "sku_code", "market"),
-    "sku_prices": ("sku_id", "sku_code", "week", "price", "market", "price_type"),
-    "picklist": ("week", "region", "slot", "sku_code", "size", "picks"),
-    "overproduction": ("site_code", "week", "slot"),
-    "shipments": ("box_id", "week", "country", "retail_price", "parent_box_id"),
-    "box_tracking": ("parent_box_id", "site_code", "week"),
-    "line_minutes": ("site", "minute_at", "week", "boxes"),
-    "pack_costs": ("cluster", "country", "site_raw", "week", "cost", "boxes"),
-    "openings": ("subdivision", "office", "job_status", "opening_id", "opening_status"),
+    name: tuple(f.name for f in schema.fields if f.name not in OPTIONAL.get(name, ()))
+    for name, schema in SCHEMAS.items()
 }

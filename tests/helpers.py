@@ -11,6 +11,7 @@ import duckdb
 TABLES = (
     "metric_facts", "po_lines", "stock_events", "skus", "sku_prices", "picklist", "overproduction",
     "shipments", "box_tracking", "line_minutes", "pack_costs", "openings",
+    "throughput_summary", "date_dim",
 )
 
 

@@ -44,3 +44,23 @@ def test_metric_filters_reach_scan(spark, small):
 def test_scan_reads_only_needed_columns(spark, small):
     text = plan(batch_jobs.multi_tracked_parents(spark, small))
     assert "ReadSchema: struct<parent_box_id:bigint,site_code:string>" in text
+
+
+def test_report_year_reaches_the_scans_of_kits_and_prices(spark, small):
+    length = "spark.sql.maxMetadataStringLength"
+    before = spark.conf.get(length)
+    spark.conf.set(length, "5000")
+    text = plan(batch_jobs.weekly_waste_cost(spark, small))
+    spark.conf.set(length, before)
+    scans = [line for line in text.splitlines() if "FileScan" in line]
+    bounds = "GreaterThanOrEqual(week,2024-W01), LessThanOrEqual(week,2024-W53)"
+    assert any(bounds in line and "kits_2" in line for line in scans)
+    assert sum(bounds in line and "price" in line for line in scans) >= 2
+
+
+def test_country_revenue_counts_boxes_without_expanding_lines(spark, small):
+    assert "Expand" not in plan(batch_jobs.revenue_by_country(spark, small))
+
+
+def test_approximate_skus_shuffle_once(spark, small):
+    assert plan(batch_jobs.approx_wasted_skus(spark, small)).count("Exchange hashpartitioning") == 1
