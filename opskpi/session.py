@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from opskpi.sources.files import qualified
+
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -66,5 +68,5 @@ def job_folder(spark: SparkSession, job: str, data_dir: str, version: int = 1) -
     `version` names the layout of the job's saved state; a change to a streaming job's plan
     bumps it, because Spark cannot resume a changed query from old progress.
     """
-    digest = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(data_dir)).hex[:12]
+    digest = uuid.uuid5(uuid.NAMESPACE_URL, qualified(spark, data_dir)).hex[:12]
     return os.path.join(work_root(spark), "opskpi", f"{job}-v{version}", digest)

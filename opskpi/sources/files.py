@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and full folder, the same from every working directory."""
+    fs, p = _resolve(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the directories directly under `path`; empty when `path` does not exist."""
     fs, p = _resolve(spark, path)

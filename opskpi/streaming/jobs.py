@@ -12,6 +12,7 @@ schedule them, or pass another trigger for a continuously running query.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from opskpi.operators.quality import validated_stock_events
 from opskpi.plans.pipeline import Pipeline
 from opskpi.session import job_folder
 from opskpi.sources import SCHEMAS, table_path
-from opskpi.sources.files import is_dir
+from opskpi.sources.files import child_dirs, exists, fingerprint, is_dir
 from opskpi.sources.tables import stored_schema
 from opskpi.streaming.sinks import UpdateLog
 
@@ -87,25 +88,42 @@ def _run(query_writer, checkpoint: str, trigger: dict | None) -> None:
         raise query.exception()
 
 
+# Numbers that a batch leaves free for valuations made when a job starts.
+STARTS_PER_BATCH = 1_000_000
+
 # Layout version of each job's saved progress and result tables; bump it when the job's plan changes.
 STATE_VERSIONS = {
     "stream_metric_trend": 2,
     "stream_inventory_waste": 2,
-    "stream_hourly_throughput": 2,
+    "stream_hourly_throughput": 3,
     "stream_site_revenue": 3,
-    "stream_weekly_waste_cost": 1,
-    "load_stock_events": 2,
+    "stream_weekly_waste_cost": 2,
+    "load_stock_events": 3,
 }
 
 
-def _work(spark: SparkSession, job: str, data_dir: str, work_dir: str | None) -> str:
-    return work_dir or job_folder(spark, job, data_dir, STATE_VERSIONS[job])
+def _state_of(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """Short name for the present state of the tables' files."""
+    return uuid.uuid5(uuid.NAMESPACE_URL, repr([fingerprint(spark, table_path(data_dir, t)) for t in tables])).hex[:12]
+
+
+def _work(spark: SparkSession, job: str, data_dir: str, work_dir: str | None, streamed: str) -> str:
+    """Folder of the job's progress and results.
+
+    A table kept as a folder only gains files, which the stream picks up. A table that is one file
+    is delivered anew as a whole, and a stream never rereads a path it has seen: each delivery has
+    progress of its own, so the result is that of the newest file.
+    """
+    work = work_dir or job_folder(spark, job, data_dir, STATE_VERSIONS[job])
+    if is_dir(spark, table_path(data_dir, streamed)):
+        return work
+    return os.path.join(work, "file-" + _state_of(spark, data_dir, streamed))
 
 
 def stream_metric_trend(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT, work_dir: str | None = None,
                         trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The chart series of minutes per box and error rates, kept current as metric rows arrive."""
-    work = _work(spark, "stream_metric_trend", data_dir, work_dir)
+    work = _work(spark, "stream_metric_trend", data_dir, work_dir, "metric_facts")
     keys = ["site", "week", "metric"]
     log = UpdateLog(os.path.join(work, "result"), keys, TREND_SCHEMA)
     rows = metrics.trend_rows(read_stream(spark, data_dir, "metric_facts", max_files_per_trigger), cfg)
@@ -121,7 +139,7 @@ def stream_inventory_waste(spark: SparkSession, data_dir: str, cfg: KpiConfig =
     No watermark: a late deletion still changes its week's total, so the state keeps one small
     row per (site, week, SKU) group.
     """
-    work = _work(spark, "stream_inventory_waste", data_dir, work_dir)
+    work = _work(spark, "stream_inventory_waste", data_dir, work_dir, "stock_events")
     keys = ["site_code", "week", "sku_code"]
     log = UpdateLog(os.path.join(work, "result"), keys, WASTE_SCHEMA)
     rows = waste.stock_waste_rows(read_stream(spark, data_dir, "stock_events", max_files_per_trigger), cfg)
@@ -136,11 +154,11 @@ def stream_hourly_throughput(spark: SparkSession, data_dir: str, cfg: KpiConfig
                              trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Boxes per site, day and producing hour, kept current with a late-row allowance.
 
-    A row received more than `stream_late_days` after its minute is ignored. A watermark of the
-    same length on the minute lets the state store drop hours no admissible row can reach: rows
-    arrive in feed order, so an admitted row is never older than the watermark.
+    A row received more than `stream_late_days` after its minute is ignored; every other row
+    counts, in whatever order rows arrive. There is no watermark: one row dated ahead of its
+    arrival would move it forward and drop valid rows. The state is one small row per site and hour.
     """
-    work = _work(spark, "stream_hourly_throughput", data_dir, work_dir)
+    work = _work(spark, "stream_hourly_throughput", data_dir, work_dir, "line_minutes")
     keys = ["site", "date", "week", "hour"]
     log = UpdateLog(os.path.join(work, "result"), keys, HOURLY_SCHEMA)
     late = F.expr(f"INTERVAL {cfg.stream_late_days} DAYS")
@@ -149,16 +167,8 @@ def stream_hourly_throughput(spark: SparkSession, data_dir: str, cfg: KpiConfig
     start = F.lit(f"{cfg.report_year}-01-01 00:00:00").cast("timestamp_ntz")
     end = F.lit(f"{cfg.report_year + 1}-01-01 00:00:00").cast("timestamp_ntz")
     rows = rows.where((F.col("minute_at") >= start) & (F.col("minute_at") < end) & ~F.hour("minute_at").isin(*cfg.off_hours))
-    # Watermarks need an instant: read the UTC wall-clock minute as one, without the session zone.
-    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', minute_at)")
-    rows = rows.withColumn("_instant", F.timestamp_micros(micros))
-    rows = rows.withWatermark("_instant", f"{cfg.stream_late_days} days")
-    # The hour window carries the watermark; date and hour are the same groups in wall-clock terms.
-    agg = rows.groupBy(
-        "site", F.window("_instant", "1 hour").alias("_hour"), F.to_date("minute_at").alias("date"), "week",
-        F.hour("minute_at").alias("hour"),
-    ).agg(F.sum("boxes").alias("boxes"))
-    out = agg.select("site", "date", "week", "hour", "boxes")
+    out = rows.groupBy("site", F.to_date("minute_at").alias("date"), "week", F.hour("minute_at").alias("hour")).agg(
+        F.sum("boxes").alias("boxes"))
     _run(out.writeStream.outputMode("update").foreachBatch(log.write), os.path.join(work, "progress"), trigger)
     return log.read_latest(spark)
 
@@ -173,7 +183,7 @@ def stream_site_revenue(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEF
     only: the read is pruned to their folders, so a batch of new shipments rereads a few recent
     weeks, not the whole history.
     """
-    work = _work(spark, "stream_site_revenue", data_dir, work_dir)
+    work = _work(spark, "stream_site_revenue", data_dir, work_dir, "shipments")
     box_log = UpdateLog(os.path.join(work, "boxes"), ["week", "box_id", "mealbox", "site_code"], BOX_SCHEMA,
                         partition_by="week")
     site_log = UpdateLog(os.path.join(work, "result"), ["week", "site_code"], SITE_REVENUE_SCHEMA)
@@ -205,79 +215,113 @@ def stream_weekly_waste_cost(spark: SparkSession, data_dir: str, cfg: KpiConfig
     the first batch) are valued again from the current groups of those weeks only, with the
     surplus-kit waste of the same weeks, through the batch job's supplier lookup, price tiers and
     dedupe; every step keys on the week, so one week's value never needs another week's rows.
-    A valuation replaces its weeks whole: each batch records which weeks it valued, and a week's
-    rows are those of the newest batch that valued it, so a row that vanishes (units netting to
-    zero) vanishes from the result as well. Purchase orders, catalog, prices and surplus kits are
-    read as tables when the job starts.
+    A valuation replaces its weeks whole: each valuation records which weeks it covers, and a
+    week's rows are those of the newest valuation that covers it, so a row that vanishes (units
+    netting to zero) vanishes from the result as well. Purchase orders, catalog, prices and surplus
+    kits are read as tables when the job starts; suppliers and price tiers are worked out once for
+    each state of those tables. When they have changed since the last start, every week is valued
+    again, with or without new events.
     """
-    work = _work(spark, "stream_weekly_waste_cost", data_dir, work_dir)
+    work = _work(spark, "stream_weekly_waste_cost", data_dir, work_dir, "stock_events")
     groups_log = UpdateLog(os.path.join(work, "groups"), waste.LEDGER_GROUP_KEYS, LEDGER_GROUP_SCHEMA,
                            partition_by="week")
     result_path, valued_path = os.path.join(work, "result"), os.path.join(work, "valued")
+    state = _state_of(spark, data_dir, "po_lines", "skus", "sku_prices", "picklist", "overproduction")
+    lookups = os.path.join(work, "lookups", state)
     static = Pipeline(spark, data_dir, cfg)
-    rows = waste.stock_waste_rows(read_stream(spark, data_dir, "stock_events", max_files_per_trigger), cfg)
-    groups = waste.ledger_groups(rows)
+
+    def saved(name: str, table: DataFrame) -> DataFrame:
+        path = os.path.join(lookups, name)
+        if not exists(spark, os.path.join(path, "_SUCCESS")):
+            table.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    tiers = [saved(f"tier_{k}", tier) for k, tier in enumerate(static.tiers, 1)]
+    catalog, kits = saved("catalog", static.sku_catalog), saved("kits", static.overproduction_waste)
+    suppliers = saved("suppliers", waste.po_supplier(static.t.po_lines, cfg))
+
+    def value(weeks: DataFrame, number: int) -> None:
+        """Value the given weeks under `number`; the highest number of a week counts."""
+        # Week labels only: at most one per week of history, whatever the batch size.
+        labels = sorted(r.week for r in weeks.distinct().collect() if r.week is not None)
+        in_weeks = F.col("week").isin(labels)
+        ledger = waste.waste_ledger(
+            waste.supplied_ledger(groups_log.read_latest(spark).where(in_weeks), suppliers, cfg), kits.where(in_weeks))
+        cost = waste.weekly_waste_cost(waste.priced_waste(ledger, catalog, *tiers), cfg)
+        cost.select(*WASTE_COST_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
+            os.path.join(result_path, f"valuation={number}"))
+        # Written after the values: until this lands, readers keep the weeks' previous values.
+        spark.createDataFrame([(w, state) for w in labels], "week string, lookups string").write.mode(
+            "overwrite").parquet(os.path.join(valued_path, f"valuation={number}"))
+
+    def last_valuation() -> int | None:
+        names = [n for n in child_dirs(spark, valued_path) if exists(spark, os.path.join(valued_path, n, "_SUCCESS"))]
+        return max((int(n.removeprefix("valuation=")) for n in names), default=None)
+
+    def all_weeks() -> DataFrame:
+        return groups_log.read_latest(spark).select("week").union(kits.select("week"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         groups_log.write(batch, batch_id)
-        current = groups_log.read_latest(spark)
-        kits = static.overproduction_waste
-        # Week labels only: at most one per week of history, whatever the batch size.
-        touched = batch.select("week") if batch_id > 0 else current.select("week").union(kits.select("week"))
-        weeks = sorted(r.week for r in touched.distinct().collect() if r.week is not None)
-        if weeks:
-            in_weeks = F.col("week").isin(weeks)
-            ledger = waste.waste_ledger(waste.stock_ledger(current.where(in_weeks), static.t.po_lines, cfg),
-                                        kits.where(in_weeks))
-            cost = waste.weekly_waste_cost(waste.priced_waste(ledger, static.sku_catalog, *static.tiers), cfg)
-            cost.select(*WASTE_COST_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-                os.path.join(result_path, f"batch_id={batch_id}"))
-            # Written after the values: until this lands, readers keep the weeks' previous values.
-            spark.createDataFrame([(w,) for w in weeks], "week string").write.mode("overwrite").parquet(
-                os.path.join(valued_path, f"batch_id={batch_id}"))
+        # Numbers between two batches are left for valuations at a start.
+        value(batch.select("week") if batch_id > 0 else all_weeks(), batch_id * STARTS_PER_BATCH)
         batch.unpersist()
 
-    _run(groups.writeStream.outputMode("update").foreachBatch(write_batch), os.path.join(work, "progress"), trigger)
-    if not is_dir(spark, valued_path):
+    valued_schema = "week string, lookups string, valuation long"
+    last = last_valuation()
+    if last is not None:
+        done = spark.read.schema(valued_schema).parquet(valued_path)
+        newest = done.groupBy("week").agg(F.max_by("lookups", "valuation").alias("lookups"))
+        if not newest.where(F.col("lookups") != state).isEmpty():
+            value(all_weeks().union(done.select("week")), last + 1)
+    rows = waste.stock_waste_rows(read_stream(spark, data_dir, "stock_events", max_files_per_trigger), cfg)
+    _run(waste.ledger_groups(rows).writeStream.outputMode("update").foreachBatch(write_batch),
+         os.path.join(work, "progress"), trigger)
+    if last_valuation() is None:
         return spark.createDataFrame([], WASTE_COST_SCHEMA)
-    valued = spark.read.schema("week string, batch_id long").parquet(valued_path)
-    newest = valued.groupBy("week").agg(F.max("batch_id").alias("batch_id"))
-    logged = T.StructType([*WASTE_COST_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    valued = spark.read.schema(valued_schema).parquet(valued_path)
+    newest = valued.groupBy("week").agg(F.max("valuation").alias("valuation"))
+    logged = T.StructType([*WASTE_COST_SCHEMA.fields, T.StructField("valuation", T.LongType())])
     values = spark.read.schema(logged).parquet(result_path)
-    return values.join(newest, ["week", "batch_id"], "inner").select(*WASTE_COST_SCHEMA.fieldNames())
+    return values.join(newest, ["week", "valuation"], "inner").select(*WASTE_COST_SCHEMA.fieldNames())
+
+
+EVENT_SCHEMA = T.StructType([
+    *SCHEMAS["stock_events"].fields, T.StructField("event_date", T.DateType()),
+    T.StructField("invalid_column", T.StringType()), T.StructField("valid", T.BooleanType()),
+    T.StructField("week", T.StringType()),
+])
+
+
+def _loaded_stock_events(spark: SparkSession, data_dir: str, work_dir: str | None, trigger: dict | None) -> DataFrame:
+    """Load what has arrived; returns all loaded rows, valid or not."""
+    work = _work(spark, "load_stock_events", data_dir, work_dir, "stock_events")
+    checked = validated_stock_events(read_stream(spark, data_dir, "stock_events")).withColumn(
+        "valid", F.col("invalid_column").isNull())
+    loaded = os.path.join(work, "loaded")
+    _run(checked.writeStream.format("parquet").partitionBy("valid", "week").option("path", loaded),
+         os.path.join(work, "progress"), trigger)
+    return spark.read.schema(EVENT_SCHEMA).parquet(loaded)
 
 
 def load_stock_events(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT, work_dir: str | None = None,
                       trigger: dict | None = None) -> DataFrame:
-    """Load raw stock events into a validated table partitioned by business week.
+    """Load raw stock events into a table partitioned by validity and business week.
 
-    Rows missing a site, SKU, class, quantity or time go to a quarantine table with the first
-    failing column. Both tables are written by file sinks, whose commit log makes a rerun or a
-    restart after a stop write each input file exactly once. Returns the valid table.
+    Rows missing a site, SKU, class, quantity or time are set aside with the first failing column.
+    One stream reads every file once and commits both parts together, so valid and quarantined
+    rows always add up to the rows read. Returns the valid ones.
     """
-    work = _work(spark, "load_stock_events", data_dir, work_dir)
-    checked = validated_stock_events(read_stream(spark, data_dir, "stock_events"))
-    valid_path, quarantine_path = os.path.join(work, "valid"), os.path.join(work, "quarantine")
-    valid = checked.where(F.col("invalid_column").isNull()).drop("invalid_column")
-    invalid = checked.where(F.col("invalid_column").isNotNull())
-    _run(valid.writeStream.format("parquet").partitionBy("week").option("path", valid_path),
-         os.path.join(work, "progress", "valid"), trigger)
-    _run(invalid.writeStream.format("parquet").option("path", quarantine_path),
-         os.path.join(work, "progress", "quarantine"), trigger)
-    schema = T.StructType([*SCHEMAS["stock_events"].fields, T.StructField("event_date", T.DateType()),
-                           T.StructField("week", T.StringType())])
-    return spark.read.schema(schema).parquet(valid_path)
-
-
-def stock_event_quarantine(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT,
-                           work_dir: str | None = None) -> DataFrame:
+    loaded = _loaded_stock_events(spark, data_dir, work_dir, trigger).where("valid")
+    return loaded.select(*SCHEMAS["stock_events"].fieldNames(), "event_date", "week")
+
+
+def stock_event_quarantine(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT, work_dir: str | None = None,
+                           trigger: dict | None = None) -> DataFrame:
     """Stock events `load_stock_events` set aside, with the first column that failed.
 
     Runs the loader first; it only processes files it has not seen, so this is cheap after a load.
     """
-    load_stock_events(spark, data_dir, cfg, work_dir)
-    work = _work(spark, "load_stock_events", data_dir, work_dir)
-    schema = T.StructType([*SCHEMAS["stock_events"].fields, T.StructField("event_date", T.DateType()),
-                           T.StructField("week", T.StringType()), T.StructField("invalid_column", T.StringType())])
-    return spark.read.schema(schema).parquet(os.path.join(work, "quarantine"))
+    loaded = _loaded_stock_events(spark, data_dir, work_dir, trigger).where("not valid")
+    return loaded.select(*SCHEMAS["stock_events"].fieldNames(), "event_date", "week", "invalid_column")

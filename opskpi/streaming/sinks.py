@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +25,7 @@ from pyspark.sql import types as T
 from opskpi.sources.files import child_dirs, exists
 
 SNAPSHOT_EVERY = 20
+FILES_PER_FOLDER = 4
 
 
 class UpdateLog:
@@ -45,6 +45,9 @@ class UpdateLog:
         self.snapshot_root = path.rstrip("/") + "_snapshots"
 
     def _write(self, df: DataFrame, path: str) -> None:
+        if self.partition_by:
+            # Rows of a folder meet in a few tasks, so a folder gets a few files, not one per task.
+            df = df.repartition(self.partition_by, F.pmod(F.xxhash64(*self.keys), F.lit(FILES_PER_FOLDER)))
         writer = df.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
@@ -73,10 +76,9 @@ class UpdateLog:
 
     def _current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         logged = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
-        try:
-            log = spark.read.schema(logged).parquet(self.path)
-        except AnalysisException:
+        if not exists(spark, self.path):
             return spark.createDataFrame([], self.schema)
+        log = spark.read.schema(logged).parquet(self.path)
         if upto is not None:
             log = log.where(F.col("batch_id") <= upto)
         base = self.newest_snapshot(spark, below=upto)

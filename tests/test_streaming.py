@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from helpers import compare, duck, rows_of_spark
 from opskpi.operators import metrics, waste
 from opskpi.plans import queries as batch_jobs
 from opskpi.reference_sql import load
+from opskpi.session import job_folder
 from opskpi.streaming import jobs as streaming_jobs
 from opskpi.streaming import sinks
 from opskpi.streaming.sinks import UpdateLog
@@ -38,6 +40,12 @@ def link_tables(src_dir, dest_dir, tables):
         os.symlink(os.path.join(src_dir, f"{t}.parquet"), os.path.join(dest_dir, f"{t}.parquet"))
 
 
+def loaded_folder(work, *inner):
+    """The one folder of a job that loaded a table kept as a single file."""
+    name, = [n for n in os.listdir(work) if n.startswith("file-")]
+    return os.path.join(work, name, "loaded", *inner)
+
+
 @pytest.mark.parametrize("job,table,static", [
     ("stream_inventory_waste", "stock_events", []),
     ("stream_hourly_throughput", "line_minutes", []),
@@ -83,7 +91,7 @@ def test_load_stock_events_quarantines_and_reruns_once(spark, data_root, scratch
     assert bad == 0
     first_missing = quarantine.where("invalid_column = 'site_code'").where("site_code IS NOT NULL").count()
     assert first_missing == 0
-    weeks = set(os.listdir(os.path.join(scratch, "valid")))
+    weeks = set(os.listdir(loaded_folder(scratch, "valid=true")))
     assert any(w.startswith("week=") for w in weeks)
 
 
@@ -220,3 +228,72 @@ def test_stream_weekly_waste_cost_drops_a_week_that_nets_to_zero(spark, small, s
     second = streaming_jobs.stream_weekly_waste_cost(spark, feed, work_dir=work)
     assert second.where("source = 'Inventory'").count() == 0
     assert second.where("source = 'overkitting'").count() == first.where("source = 'overkitting'").count()
+
+
+LOOKUPS = ["po_lines", "skus", "sku_prices", "picklist", "overproduction"]
+
+
+@pytest.mark.parametrize("job,table,static,statement", [
+    ("stream_inventory_waste", "stock_events", [], "stream_inventory_waste"),
+    ("stream_hourly_throughput", "line_minutes", [], "stream_hourly_throughput"),
+    ("stream_metric_trend", "metric_facts", [], "stream_metric_trend"),
+    ("stream_site_revenue", "shipments", ["box_tracking"], "stream_site_revenue"),
+    ("stream_weekly_waste_cost", "stock_events", LOOKUPS, "weekly_waste_cost"),
+    ("load_stock_events", "stock_events", [], "load_stock_events"),
+])
+def test_stream_follows_a_rewritten_file(spark, small, scratch, job, table, static, statement):
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    link_tables(small, feed, static)
+    whole = pq.read_table(os.path.join(small, f"{table}.parquet"))
+    work = os.path.join(scratch, "work")
+    for rows in (whole.num_rows // 2, whole.num_rows):
+        pq.write_table(whole.slice(0, rows), os.path.join(feed, f"{table}.parquet"))
+        result = getattr(streaming_jobs, job)(spark, feed, work_dir=work)
+    problems = compare(result, duck(small), load(statement))
+    assert not problems, problems
+
+
+def test_hourly_stream_counts_rows_after_one_dated_ahead(spark, scratch):
+    # Made-up minutes: one row is dated half a year after its arrival, then a normal one comes.
+    folder = os.path.join(scratch, "line_minutes.parquet")
+    os.makedirs(folder)
+    june, december = dt.datetime(2024, 6, 3, 10), dt.datetime(2024, 12, 3, 10)
+    for k, at in enumerate((june, december, june)):
+        pq.write_table(pa.table({
+            "site": ["Ashby Vale"], "line_area": ["A"], "minute_at": [at], "week": ["2024-W23"], "boxes": [k + 1],
+            "received_at": [june]}), os.path.join(folder, f"part-{k}.parquet"))
+    result = streaming_jobs.stream_hourly_throughput(
+        spark, scratch, work_dir=os.path.join(scratch, "work"), max_files_per_trigger=1)
+    assert sorted((r.date.month, r.boxes) for r in result.collect()) == [(6, 4), (12, 2)]
+
+
+def test_waste_cost_follows_changed_lookups_without_new_events(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.01")
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    split_feed(src, "stock_events", feed, parts=1)
+    link_tables(src, feed, [t for t in LOOKUPS if t != "overproduction"])
+    kits = pq.read_table(os.path.join(src, "overproduction.parquet"))
+    work = os.path.join(scratch, "work")
+    for rows in (kits.num_rows // 2, kits.num_rows):
+        pq.write_table(kits.slice(0, rows), os.path.join(feed, "overproduction.parquet"))
+        result = streaming_jobs.stream_weekly_waste_cost(spark, feed, work_dir=work)
+    problems = compare(result, duck(src), load("weekly_waste_cost"))
+    assert not problems, problems
+
+
+def test_partitioned_log_writes_few_files(spark, scratch):
+    log = UpdateLog(os.path.join(scratch, "log"), ["week", "site"], LOG_SCHEMA, "week")
+    rows = [(f"2024-W{w:02d}", f"S{k}", k) for w in range(1, 4) for k in range(200)]
+    log.write(spark.createDataFrame(rows, LOG_SCHEMA).repartition(64), 0)
+    for week in os.listdir(os.path.join(log.path, "batch_id=0")):
+        if week.startswith("week="):
+            files = [f for f in os.listdir(os.path.join(log.path, "batch_id=0", week)) if f.endswith(".parquet")]
+            assert len(files) <= sinks.FILES_PER_FOLDER
+
+
+def test_progress_folder_does_not_depend_on_the_working_directory(spark, scratch, monkeypatch):
+    before = job_folder(spark, "job", "file:/data/ops")
+    monkeypatch.chdir(scratch)
+    assert job_folder(spark, "job", "file:/data/ops") == before == job_folder(spark, "job", "/data/ops")
