@@ -200,6 +200,8 @@ class KpiConfig:
     # Kit size -> overproduction column.
     kit_columns: tuple[tuple[int, str], ...] = ((2, "kits_2"), (3, "kits_3"), (4, "kits_4"))
 
+    # Shortest span without output that counts as a stop of a line area.
+    stop_minutes: int = 30
     off_hours: tuple[int, ...] = (0, 1, 2, 22, 23)
     # Add-on token length -> class column.
     mealkit_addon_length: int = 3

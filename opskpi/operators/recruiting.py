@@ -132,3 +132,25 @@ __all__ = [
     "open_positions_history", "opening_sites", "opening_weeks", "running_vacancies",
     "unmapped_recruiting_pairs", "vacancy_report", "weekly_openings",
 ]
+
+
+def time_to_fill(openings: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """Days that each site took to fill its openings, per quarter of closing: median and 90th percentile.
+
+    Openings are counted per number of days, so the window runs over a few hundred counts at most.
+    """
+    status = fold_text("opening_status")
+    filled = _eligible(openings, cfg).where(
+        F.col("site").isNotNull() & (status != "open") & (F.col("closed_date") >= F.col("open_date"))
+    ).select("site", "opening_id", "open_date", "closed_date").distinct()
+    quarter = ["site", "year", "quarter"]
+    counts = filled.groupBy(
+        "site", F.year("closed_date").alias("year"), F.quarter("closed_date").alias("quarter"),
+        F.datediff("closed_date", "open_date").alias("days")).agg(F.count("*").alias("n"))
+    so_far = F.sum("n").over(Window.partitionBy(*quarter).orderBy("days"))
+    total = F.sum("n").over(Window.partitionBy(*quarter))
+    ranked = counts.select(*quarter, "days", "n", so_far.alias("_so_far"), total.alias("_total"))
+    return ranked.groupBy(*quarter).agg(
+        F.sum("n").alias("filled"),
+        F.min(F.when(2 * F.col("_so_far") >= F.col("_total"), F.col("days"))).alias("median_days"),
+        F.min(F.when(10 * F.col("_so_far") >= 9 * F.col("_total"), F.col("days"))).alias("p90_days"))

@@ -171,3 +171,17 @@ def routes_and_complexity(box_tracking: DataFrame, cfg: KpiConfig = DEFAULT,
         F.lit(cfg.site_a.name).alias("site"), "week", F.col("routes").cast("long").alias("routes"),
         complexity.cast("long").alias("product_complexity"),
     )
+
+
+def line_stops(line_minutes: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """Spans of at least `stop_minutes` without output between a line area's first and last of a day.
+
+    Times are made distinct first, so a window holds at most the minutes of one day.
+    """
+    producing = _report_year_minutes(line_minutes, cfg).where(F.col("line_area").isNotNull() & (F.col("boxes") > 0))
+    times = producing.select("site", "line_area", "minute_at").distinct()
+    day = Window.partitionBy("site", "line_area", F.to_date("minute_at")).orderBy("minute_at")
+    spans = times.withColumn("resumed_at", F.lead("minute_at").over(day))
+    idle = F.expr("timestampdiff(MINUTE, minute_at, resumed_at)")
+    return spans.where(idle >= cfg.stop_minutes).select(
+        "site", "line_area", F.col("minute_at").alias("stopped_at"), "resumed_at", idle.alias("idle_minutes"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from opskpi.config import DEFAULT, KpiConfig
 from opskpi.functions.aggregates import null_spread_join
 from opskpi.functions.rules import clean_supplier, site_name_of_code
-from opskpi.functions.weeks import business_week_of_ms, week_calendar, week_index
+from opskpi.functions.weeks import MS_PER_DAY, business_week_of_ms, week_calendar, week_index, week_start
 
 LEDGER_COLUMNS = [
     "site_code", "week", "supplier", "sku_code", "source", "sku_category", "unit_id", "po_id", "waste_units",
@@ -341,3 +341,52 @@ def waste_ratios(weekly_cost: DataFrame, site_revenue: DataFrame, cfg: KpiConfig
         F.max(F.when(F.col("source") == INVENTORY, per_box)).alias("stock_waste_cost_per_box"),
         F.sum(per_box).alias("waste_cost_per_box"),
     )
+
+
+def waste_restatement(stock_events: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """Stock waste units of each site and week as known at its close, one and two weeks later, and now."""
+    rows = stock_waste_rows(stock_events, cfg)
+    close_ms = (F.unix_date(week_start("week")) + 7).cast("long") * MS_PER_DAY
+
+    def known(days: int) -> Column:
+        in_time = F.col("received_ms") < close_ms + days * MS_PER_DAY
+        return F.coalesce(F.sum(F.when(in_time, F.col("qty"))), F.lit(0))
+
+    sums = rows.groupBy(F.upper("site_code").alias("site_code"), "week").agg(
+        known(0).alias("units_at_close"), known(7).alias("units_after_1w"), known(14).alias("units_after_2w"),
+        F.coalesce(F.sum("qty"), F.lit(0)).alias("units_final"))
+    changed = (F.col("units_final") - F.col("units_at_close")).cast("double")
+    return sums.withColumn("restated_share", F.try_divide(changed, F.col("units_final").cast("double")))
+
+
+def waste_cost_change(priced: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """Why each site's waste cost moved since the week before: volume, price, new and gone SKUs.
+
+    Every SKU's week stands once as this week and once as the week before of the next, so one
+    aggregate pairs the two without a join.
+    """
+    skus = priced.where((F.col("year") == cfg.report_year) & F.col("price").isNotNull()).groupBy(
+        "site_code", "week", "sku_code").agg(F.sum("waste_units").cast("double").alias("u"), F.sum(_cost()).alias("c"))
+    numbered = skus.withColumn("_i", week_index("week"))
+    as_now = numbered.select("site_code", "_i", "sku_code", "week", F.col("u").alias("u1"), F.col("c").alias("c1"),
+                             F.lit(None).cast("double").alias("u0"), F.lit(None).cast("double").alias("c0"))
+    as_before = numbered.select("site_code", (F.col("_i") + 1).alias("_i"), "sku_code", F.lit(None).cast("string").alias(
+        "week"), F.lit(None).cast("double").alias("u1"), F.lit(None).cast("double").alias("c1"),
+        F.col("u").alias("u0"), F.col("c").alias("c0"))
+    pairs = as_now.unionByName(as_before).groupBy("site_code", "_i", "sku_code").agg(
+        *[F.max(c).alias(c) for c in ("week", "u1", "c1", "u0", "c0")])
+    both = F.col("u1").isNotNull() & F.col("u0").isNotNull()
+    old_price, new_price = F.col("c0") / F.col("u0"), F.col("c1") / F.col("u1")
+
+    def effect(of: Column, when: Column, name: str) -> Column:
+        total = F.coalesce(F.sum(F.when(when, of)), F.lit(0.0))
+        return F.when(F.abs(total) < 0.001, F.lit(0.0)).otherwise(total).alias(name)
+
+    return pairs.groupBy("site_code", "_i").agg(
+        F.max("week").alias("week"), F.sum("c0").alias("cost_before"),
+        effect((F.col("u1") - F.col("u0")) * old_price, both, "volume_effect"),
+        effect(F.col("u1") * (new_price - old_price), both, "price_effect"),
+        effect(F.col("c1"), F.col("u0").isNull(), "new_skus"), effect(-F.col("c0"), F.col("u1").isNull(), "gone_skus"),
+        F.sum("c1").alias("cost"),
+    ).where(F.col("cost").isNotNull() & F.col("cost_before").isNotNull()).select(
+        "site_code", "week", "cost_before", "volume_effect", "price_effect", "new_skus", "gone_skus", "cost")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opskpi.config import DEFAULT, KpiConfig
 from opskpi.functions.weeks import calendar_weeks
-from opskpi.operators import metrics, quality, recruiting, revenue, throughput, waste
+from opskpi.operators import metrics, pricing, quality, recruiting, revenue, throughput, waste
 from opskpi.plans import publish
 from opskpi.plans.pipeline import Pipeline
 from opskpi.sources import Tables
@@ -391,6 +391,33 @@ def approx_wasted_skus(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFA
     return quality.approx_wasted_skus(_t(spark, data_dir).stock_events, cfg)
 
 
+# Follow-up of single figures -------------------------------------------------------------------
+
+def line_stops(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """Stops of each production line area during the working day."""
+    return throughput.line_stops(_t(spark, data_dir).line_minutes, cfg)
+
+
+def waste_restatement(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """How much late events still change each week's stock waste."""
+    return waste.waste_restatement(_t(spark, data_dir).stock_events, cfg)
+
+
+def waste_cost_change(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """Why each site's waste cost moved since the week before."""
+    return waste.waste_cost_change(Pipeline(spark, data_dir, cfg).report_year_waste, cfg)
+
+
+def purchase_price_variance(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """What the two sites paid each supplier above or below the average agreed price."""
+    return pricing.purchase_price_variance(_t(spark, data_dir).po_lines, Pipeline(spark, data_dir, cfg).average_price, cfg)
+
+
+def time_to_fill(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """Days that each site took to fill its job openings, per quarter of closing."""
+    return recruiting.time_to_fill(_t(spark, data_dir).openings, cfg)
+
+
 # Reports --------------------------------------------------------------------------------------
 
 def site_scorecard(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:

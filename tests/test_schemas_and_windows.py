@@ -34,6 +34,12 @@ TYPES = {
     "weekly_waste_cost": "site_code string, week string, source string, total_cost double",
     "rolling_waste_cost": "site_code string, week string, weekly_cost double, cost_4w double",
     "reported_throughput": "site string, week string, reported_throughput double",
+    "line_stops": "site string, line_area string, stopped_at timestamp_ntz, resumed_at timestamp_ntz, idle_minutes bigint",
+    "waste_restatement": "site_code string, week string, units_at_close bigint, units_after_1w bigint, "
+                         "units_after_2w bigint, units_final bigint, restated_share double",
+    "time_to_fill": "site string, year int, quarter int, filled bigint, median_days int, p90_days int",
+    "purchase_price_variance": "site string, supplier string, order_lines bigint, paid double, at_agreed_price double, "
+                               "variance double",
     "overproduction_waste": "site_code string, week string, sku_code string, waste_units bigint",
 }
 
@@ -74,3 +80,14 @@ def test_rolling_and_top_waste_by_hand(spark):
         "site_code string, week string, sku_code string, waste_units long, price double, year int")
     top = waste.top_waste_skus(priced, top=2).orderBy("rank").collect()
     assert [(r.rank, r.sku_code, r.waste_cost) for r in top] == [(1, "C", 10.0), (2, "A", 6.0)]
+
+
+def test_waste_cost_change_by_hand(spark, small):
+    rows = [("AV", "2024-W01", "A", 10, 2.0), ("AV", "2024-W01", "B", 1, 5.0), ("AV", "2024-W02", "A", 12, 3.0),
+            ("AV", "2024-W02", None, 1, 4.0), ("AV", "2024-W04", "A", 1, 1.0), ("AV", "2024-W02", "C", 9, None)]
+    priced = spark.createDataFrame([(*r, 2024) for r in rows],
+                                   "site_code string, week string, sku_code string, waste_units long, price double, year int")
+    assert [tuple(r) for r in waste.waste_cost_change(priced).collect()] == [
+        ("AV", "2024-W02", 25.0, 4.0, 12.0, 4.0, -5.0, 40.0)]
+    for r in batch_jobs.waste_cost_change(spark, small).collect():
+        assert abs(r.cost_before + r.volume_effect + r.price_effect + r.new_skus + r.gone_skus - r.cost) < 0.01
