@@ -32,6 +32,8 @@ from opskpi.llm.arrow_text import text_slices
 from opskpi.llm.components import smallest_reachable
 from opskpi.llm.minhash import least_matches, promising, shingle_sets, signatures
 
+FILTER_BITS = 1 << 24
+BITMAP_BITS = 1 << 15  # of each of Spark's bitmaps
 SIGNED = "doc_id long, n_shingles long, set_id binary, signature binary"
 
 
@@ -128,18 +130,32 @@ def _worth_checking(pairs: DataFrame, settings: DedupSettings) -> DataFrame:
 
 
 def _shingle_table(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(node, shingles): the full shingle sets of the wanted documents."""
+    """(node, shingles): the full shingle sets of the wanted documents, and of a few others.
+
+    A bitmap of fixed size tells the tasks which documents can be wanted, so texts stay where they
+    are read; documents that share a bit with a wanted one fall away in the next join.
+    """
+    bit = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
+    rows = wanted.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    bits = np.zeros(FILTER_BITS + 2 * BITMAP_BITS, bool)
+    for row in rows:
+        start = row["bucket"] * BITMAP_BITS
+        bits[start:start + BITMAP_BITS] = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")
+    packed = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
+        held = np.unpackbits(packed.value).astype(bool)
+        chosen = (batch.filter(pa.array(held[batch.column("at").to_numpy()])) for batch in batches)
+        for rows, texts in text_slices(chosen):
             shingles, offsets = shingle_sets(texts)
             yield pa.record_batch([rows.column("node"), pa.array(
                 [shingles[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary())],
                 ["node", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-    return texts.join(wanted.select("node").distinct(), "node", "left_semi").mapInArrow(
-        cut, "node long, shingles binary")
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").filter("node is not null")
+    at = F.bitmap_bucket_number(bit) * BITMAP_BITS + F.bitmap_bit_position(bit)
+    return texts.withColumn("at", at).mapInArrow(cut, "node long, shingles binary")
 
 
 def link_sets(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
