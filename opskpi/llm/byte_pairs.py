@@ -28,7 +28,8 @@ from opskpi.llm.tokens import Encoded, WordEncoder, take_runs
 
 # Where texts are cut before merging: the split pattern that belongs to the rank files.
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-DECODED_AT_ONCE = 1 << 19
+DECODED_AT_ONCE = 1 << 17
+MERGED_AT_ONCE = 5_000
 
 # `bytes(word, place, id)` holds the single bytes. A word takes part in a step only while its last
 # step merged something, so its rows of the highest step are its tokens. A pair's rank and place
@@ -70,7 +71,7 @@ class BytePairs:
 
     def __init__(self, path: str):
         self.ranks = read_ranks(path)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         merges = [(self.ranks[t[:k]], self.ranks[t[k:]], rank) for t, rank in self.ranks.items()
                   for k in range(1, len(t)) if t[:k] in self.ranks and t[k:] in self.ranks]
         first, second, merged = (pa.array(x, pa.int32()) for x in zip(*merges, strict=True))
@@ -88,18 +89,21 @@ class BytePairs:
         """Ids of distinct non-empty words, and how many each has."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         whole = np.fromiter((self.ranks.get(w, -1) for w in words), np.int64, len(words))
-        merged = np.flatnonzero(whole < 0)
-        data = np.frombuffer(b"".join(words[k] for k in merged), np.uint8)
-        owner = np.repeat(merged, sizes[merged])
-        starts = np.cumsum(sizes[merged]) - sizes[merged]
-        place = np.arange(len(data)) - np.repeat(starts, sizes[merged])
-        self._table("bytes", word=pa.array(owner, pa.int32()), place=pa.array(place, pa.int32()),
-                    id=pa.array(self.single[data]))
-        found = self.db.execute(ENCODE).fetchnumpy()
-        owners = np.concatenate([np.flatnonzero(whole >= 0), found["word"].astype(np.int64)])
-        ids = np.concatenate([whole[whole >= 0], found["id"].astype(np.int64)])
-        order = np.argsort(owners, kind="stable")
-        return ids[order].astype(np.uint32), np.bincount(owners, minlength=len(words))
+        owners, ids = [np.flatnonzero(whole >= 0)], [whole[whole >= 0]]
+        rest = np.flatnonzero(whole < 0)
+        for start in range(0, len(rest), MERGED_AT_ONCE):
+            part = rest[start:start + MERGED_AT_ONCE]
+            data = np.frombuffer(b"".join(words[k] for k in part), np.uint8)
+            starts = np.cumsum(sizes[part]) - sizes[part]
+            place = np.arange(len(data)) - np.repeat(starts, sizes[part])
+            self._table("bytes", word=pa.array(np.repeat(part, sizes[part]), pa.int32()),
+                        place=pa.array(place, pa.int32()), id=pa.array(self.single[data]))
+            found = self.db.execute(ENCODE).fetchnumpy()
+            owners.append(found["word"].astype(np.int64))
+            ids.append(found["id"].astype(np.int64))
+        owner = np.concatenate(owners)
+        order = np.argsort(owner, kind="stable")
+        return np.concatenate(ids)[order].astype(np.uint32), np.bincount(owner, minlength=len(words))
 
     def encode_texts(self, texts: pa.Array) -> Encoded:
         """Ids of all texts: cut by the split pattern, each distinct piece merged once."""
