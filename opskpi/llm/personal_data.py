@@ -146,10 +146,9 @@ def revealing_terms(found: DataFrame, docs: DataFrame, rules: Disclosure, folder
     together.write.parquet(f"{folder}/together")
     together = spark.read.parquet(f"{folder}/together")
     entities = near.select("_row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    # Only terms in question are counted over the corpus; the written table gives the planner their size.
-    terms = together.select("term").distinct()
+    # Words are counted before any join, so a common word is one row however many documents have it.
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("term"))
-    spread = words.join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term"))
+    spread = words.groupBy("term").agg(F.count("*").alias("with_term"))
     total = F.lit(found.count()).cast("double")
     information = F.log2(total / F.col("with_entity"))
     shared = F.log2(F.col("both") * total / (F.col("with_term") * F.col("with_entity")))
