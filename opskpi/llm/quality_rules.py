@@ -143,7 +143,9 @@ def apply_rules(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
 
 def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """The documents that pass, with their failed lines removed; columns as in `docs`."""
-    judged = apply_rules(docs, rules).filter("_rules.kept")
+    # The filter reads a row number so that Spark cannot move it below the rules and work out all
+    # of their nested expressions again.
+    judged = apply_rules(docs, rules).withColumn("_row", F.monotonically_increasing_id()).filter("_rules.kept and _row >= 0")
     text = F.col("_rules.clean_text")
     judged = judged.withColumn("text", text)
     if "n_chars" in docs.columns:
