@@ -1,12 +1,14 @@
 """Personal data in texts: fixed formats, and terms that give protected entities away.
 
-E-mail addresses, IP addresses, card and phone numbers are found by their formats. Around each of
-them the words nearby are weighed by what the corpus says: how much of the entity's information
-content a word carries (their pointwise mutual information over the entity's own information). A
-word that occurs with an entity in several different contexts and hardly anywhere else reveals
-it, so it is marked too and can be generalised together with the entity.
+E-mail addresses, IP addresses, card and phone numbers are found by their formats. All words of the
+documents that hold one of them are weighed by what the corpus says: how much of the entity's
+information content a word carries (their pointwise mutual information over the entity's own
+information). A word that occurs with an entity in several different contexts and hardly anywhere
+else reveals it, so it is marked wherever it stands in a document with the entity, and can be
+generalised together with it.
 
-Copies of a passage are one context. The counts cover all documents.
+A context is told by the characters around the entity and around the word, so copies of a passage
+are one context. The counts cover all documents.
 
 Odd input: a null text is read as empty and has no spans; an empty corpus gives an empty result;
 repeated rows each get their own result; every other column is carried along untouched.
@@ -15,8 +17,10 @@ repeated rows each get their own result; every other column is carried along unt
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,18 +38,20 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")  # a number is tried from its first digit only
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-WORD = regex.compile(r"\p{L}+")
+WORD, NO_WORD = regex.compile(r"\p{L}+"), r"\P{L}+"
 
 SPAN = "array<struct<kind: string, start: int, end: int>>"
-NEARBY = "array<struct<entity: bigint, context: bigint, term: string, start: int, end: int>>"
+SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+HELD = "array<struct<entity: bigint, text: bigint, mentions: bigint>>"
+PAIRS = 1 << 16  # rows of entities and terms that a task holds at a time
 Span = tuple[str, int, int]
 
 
 @dataclass(frozen=True)
 class Disclosure:
-    """When a nearby term counts as revealing: `share` of the entity's information, in `contexts`."""
+    """When a term counts as revealing: `share` of the entity's information, in `contexts`."""
 
-    reach: int = 60          # characters on each side of an entity
+    reach: int = 60          # a word so many characters from several mentions has a context for each
     context_reach: int = 15  # characters on each side that tell two contexts apart
     letters: int = 4
     contexts: int = 3
@@ -95,79 +101,155 @@ def fixed_formats(text: str) -> list[Span]:
     return found
 
 
-def _nearby(text: str, spans: list[Span], rules: Disclosure) -> Iterator[tuple[int, int, str, int, int]]:
-    """(entity, context, term, start, end) of the words near each span that lie in no span."""
+def _mentions(text: str, spans: list[Span]) -> dict[int, list[tuple[int, int]]]:
+    """The places of every entity in a text, by the entity's hash."""
+    found: dict[int, list[tuple[int, int]]] = {}
     for _, start, end in spans:
-        entity = xxhash.xxh3_64_intdigest(text[start:end]) - 2**63
-        edge = text[max(0, start - rules.context_reach):start] + "\0" + text[end:end + rules.context_reach]
-        context = xxhash.xxh3_64_intdigest(edge) - 2**63
-        for m in WORD.finditer(text, max(0, start - rules.reach), end + rules.reach):
-            whole = (m.start() == 0 or not text[m.start() - 1].isalpha()) and not text[m.end():m.end() + 1].isalpha()
-            if whole and m.end() - m.start() >= rules.letters and not any(
-                    a < m.end() and m.start() < b for _, a, b in spans):
-                yield entity, context, m[0], *m.span()
+        found.setdefault(xxhash.xxh3_64_intdigest(text[start:end]) - 2**63, []).append((start, end))
+    return found
+
+
+def _words(text: str, spans: list[Span], rules: Disclosure) -> Iterator[tuple[str, int, int, bool]]:
+    """(term, start, end, free) of every word in order; free words touch no span."""
+    covered, k = sorted((a, b) for _, a, b in spans), 0
+    for m in WORD.finditer(text):
+        start, end = m.span()
+        while k < len(covered) and covered[k][1] <= start:
+            k += 1
+        if end - start >= rules.letters:
+            yield m[0].lower(), start, end, k == len(covered) or end <= covered[k][0]
+
 
+def _together(text: str, spans: list[Span], wanted: Iterable[int], rules: Disclosure,
+              ) -> Iterator[tuple[int, str, int | None, int | None, int]]:
+    """(entity, term, around_entity, around_term, documents) for all words of a text with each wanted entity.
 
-def scan(docs: DataFrame, carried: list[str], rules: Disclosure) -> DataFrame:
-    """The `carried` columns with `_spans` (fixed formats) and `_nearby` (words around them)."""
+    A word next to several mentions has a context for each of them, any other word has one. Just one
+    row of an entity and a term counts the document; words found only inside spans have no context.
+    """
+    def around(start: int, end: int) -> int:
+        edge = text[max(0, start - rules.context_reach):start] + "\0" + text[end:end + rules.context_reach]
+        return xxhash.xxh3_64_intdigest(edge) - 2**63
+
+    words = list(_words(text, spans, rules))
+    free = [(start, end, term) for term, start, end, outside in words if outside]
+    first = {term: around(start, end) for start, end, term in reversed(free)}
+    terms = dict.fromkeys(term for term, *_ in words)
+    mentions = _mentions(text, spans)
+    for entity in wanted:
+        near = set()
+        for start, end in mentions[entity]:
+            edge, here = around(start, end), set()
+            for a, b, term in free[bisect_left(free, (start - rules.reach,)):bisect_left(free, (end + rules.reach,))]:
+                if b <= end + rules.reach and term not in here:
+                    here.add(term)
+                    yield entity, term, edge, around(a, b), int(term not in near)
+            near |= here
+        edge = around(*mentions[entity][0])
+        for term in terms:
+            if term not in near:
+                yield entity, term, edge if term in first else None, first.get(term), 1
+
+
+def scan(docs: DataFrame, carried: list[str]) -> DataFrame:
+    """The `carried` columns with `_spans` (fixed formats), `_held` (entities) and `_text` where there are any."""
     kept = docs.select(*carried).schema
     schema = T.StructType([*kept.fields, T.StructField("_spans", T.DataType.fromDDL(SPAN)),
-                           T.StructField("_nearby", T.DataType.fromDDL(NEARBY))])
-    span_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-    near_type = pa.list_(pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("term", pa.string()),
-                                    ("start", pa.int32()), ("end", pa.int32())]))
+                           T.StructField("_held", T.DataType.fromDDL(HELD)), T.StructField("_text", T.StringType())])
+    held_type = pa.list_(pa.struct([("entity", pa.int64()), ("text", pa.int64()), ("mentions", pa.int64())]))
 
     def look(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
             spans: list[list[dict]] = [[] for _ in range(len(texts))]
-            near: list[list[dict]] = [[] for _ in range(len(texts))]
+            held: list[list[dict]] = [[] for _ in range(len(texts))]
+            kept_texts: list[str | None] = [None] * len(texts)
             possible = pc.indices_nonzero(pc.match_substring_regex(texts, "[0-9@]")).to_pylist()
             for k, text in zip(possible, texts.take(pa.array(possible, pa.int32())).to_pylist(), strict=True):
                 found = fixed_formats(text)
-                spans[k] = [dict(zip(("kind", "start", "end"), s, strict=True)) for s in found]
-                near[k] = [dict(zip(("entity", "context", "term", "start", "end"), s, strict=True))
-                           for s in _nearby(text, found, rules)]
-            yield pa.record_batch([*(rows.column(c) for c in carried), pa.array(spans, span_type),
-                                   pa.array(near, near_type)], [*carried, "_spans", "_nearby"])
+                if found:
+                    spans[k] = [dict(zip(("kind", "start", "end"), s, strict=True)) for s in found]
+                    same = xxhash.xxh3_64_intdigest(text) - 2**63
+                    held[k] = [{"entity": e, "text": same, "mentions": len(at)} for e, at in _mentions(text, found).items()]
+                    kept_texts[k] = text
+            yield pa.record_batch([*(rows.column(c) for c in carried), pa.array(spans, SPAN_TYPE), pa.array(held, held_type),
+                                   pa.array(kept_texts, pa.string())], [*carried, "_spans", "_held", "_text"])
 
     source = docs.select(*carried, *([] if "text" in carried else ["text"]))
     return source.mapInArrow(look, schema)
 
 
-def revealing_terms(found: DataFrame, docs: DataFrame, rules: Disclosure, folder: str) -> DataFrame:
+def _span_tuples(spans: list[dict]) -> list[Span]:
+    return [(s["kind"], s["start"], s["end"]) for s in spans]
+
+
+def count_together(texts: DataFrame, rules: Disclosure) -> DataFrame:
+    """(entity, with_entity, term, both, contexts) over whole documents, from `_text`, `_spans` and `_wanted`."""
+    names = ("entity", "with_entity", "term", "around_entity", "around_term", "documents")
+    types = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64())
+
+    def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for rows, _ in text_slices(batches, column="_text"):
+            for row in rows.to_pylist():
+                spread = {w["entity"]: w["with_entity"] for w in row["_wanted"]}
+                for entity, *rest in _together(row["_text"], _span_tuples(row["_spans"]), spread, rules):
+                    yield entity, spread[entity], *rest
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = pairs(batches)
+        while some := list(islice(found, PAIRS)):
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*some, strict=True), types, strict=True)], names)
+
+    rows = texts.select("_text", "_spans", "_wanted").mapInArrow(
+        count, "entity long, with_entity long, term string, around_entity long, around_term long, documents long")
+    return rows.groupBy(*names[:5]).agg(F.sum("documents").alias("documents")).groupBy(*names[:3]).agg(
+        F.sum("documents").alias("both"), F.count("around_term").alias("contexts"))
+
+
+def revealing_terms(texts: DataFrame, docs: DataFrame, total: int, rules: Disclosure) -> DataFrame:
     """(entity, term) where the term gives away at least `share` of the entity's information."""
-    spark = docs.sparkSession
-    near = found.select("_row", F.explode("_nearby").alias("x")).select(
-        "_row", "x.entity", "x.context", F.lower("x.term").alias("term"))
-    repeated = near.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(
-        F.count("*").alias("contexts")).filter(F.col("contexts") >= rules.contexts)
-    together = near.select("_row", "entity", "term").distinct().groupBy("entity", "term").agg(
-        F.count("*").alias("both")).join(repeated, ["entity", "term"])
-    together.write.parquet(f"{folder}/together")
-    together = spark.read.parquet(f"{folder}/together")
-    entities = near.select("_row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
+    together = count_together(texts, rules).filter(F.col("contexts") >= rules.contexts)
     # Words are counted before any join, so a common word is one row however many documents have it.
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("term"))
-    spread = words.groupBy("term").agg(F.count("*").alias("with_term"))
-    total = F.lit(found.count()).cast("double")
-    information = F.log2(total / F.col("with_entity"))
-    shared = F.log2(F.col("both") * total / (F.col("with_term") * F.col("with_entity")))
-    return together.join(entities, "entity").join(spread, "term").filter(
-        (information > 0) & (shared >= rules.share * information)).select("entity", "term")
+    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), NO_WORD))).alias("word"))
+    spread = words.groupBy("word").agg(F.count("*").alias("with_term"))
+    information = F.log2(F.lit(float(total)) / F.col("with_entity"))
+    shared = F.log2(F.col("both") * F.lit(float(total)) / (F.col("with_term") * F.col("with_entity")))
+    return together.join(spread, (F.col("term") == F.col("word")) & (shared >= rules.share * information)).select(
+        "entity", "term")
+
+
+def mark_terms(texts: DataFrame, rules: Disclosure) -> DataFrame:
+    """`_row` with `_terms`, the places of all words of `_text` that are among its `_revealing` terms."""
+    def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, _ in text_slices(batches, column="_text"):
+            marked = []
+            for row in rows.to_pylist():
+                terms = set(row["_revealing"])
+                marked.append([{"kind": "term", "start": start, "end": end} for term, start, end, free in _words(
+                    row["_text"], _span_tuples(row["_spans"]), rules) if free and term in terms])
+            yield pa.record_batch([rows.column("_row"), pa.array(marked, SPAN_TYPE)], ["_row", "_terms"])
+
+    return texts.select("_row", "_text", "_spans", "_revealing").mapInArrow(mark, f"_row long, _terms {SPAN}")
 
 
 def find_personal_data(docs: DataFrame, carried: list[str], folder: str, rules: Disclosure = Disclosure()) -> DataFrame:
     """The `carried` columns of every document with `_spans`: fixed formats first, then terms."""
     spark = docs.sparkSession
-    scan(docs, carried, rules).withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/found")
+    scan(docs, carried).withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
-    revealing = revealing_terms(found, docs, rules, folder)
-    near = found.select("_row", F.explode("_nearby").alias("x")).select(
-        "_row", "x.entity", F.lower("x.term").alias("term"), "x.start", "x.end")
-    marked = near.join(revealing, ["entity", "term"]).select("_row", F.struct(
-        F.lit("term").alias("kind"), "start", "end").alias("span")).groupBy("_row").agg(
-        F.sort_array(F.collect_set("span")).alias("_terms"))
-    marked.write.parquet(f"{folder}/marked")
+    total = found.count()
+    texts = found.filter(F.col("_text").isNotNull()).select("_row", "_text", "_spans")
+    held = found.select("_row", F.explode("_held").alias("x")).select("_row", "x.*")
+    # Only an entity with enough mentions in different texts can have a term in enough contexts.
+    wanted = held.groupBy("entity", "text").agg(F.count("*").alias("n"), F.first("mentions").alias("mentions")).groupBy(
+        "entity").agg(F.sum("n").alias("with_entity"), F.sum("mentions").alias("mentions")).filter(
+        (F.col("mentions") >= rules.contexts) & (F.col("with_entity") < total)).select("entity", "with_entity")
+    held.select("_row", "entity").join(wanted, "entity").write.parquet(f"{folder}/wanted")
+    held = spark.read.parquet(f"{folder}/wanted")
+    by_row = held.groupBy("_row").agg(F.collect_list(F.struct("entity", "with_entity")).alias("_wanted"))
+    revealing_terms(texts.join(by_row, "_row"), docs, total, rules).write.parquet(f"{folder}/revealing")
+    revealing = held.join(spark.read.parquet(f"{folder}/revealing"), "entity").groupBy("_row").agg(
+        F.collect_set("term").alias("_revealing"))
+    mark_terms(texts.join(revealing, "_row"), rules).write.parquet(f"{folder}/marked")
     spans = F.when(F.col("_terms").isNull(), F.col("_spans")).otherwise(F.concat("_spans", "_terms"))
     return found.join(spark.read.parquet(f"{folder}/marked"), "_row", "left").select(*carried, spans.alias("_spans"))
 

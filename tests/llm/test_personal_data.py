@@ -57,6 +57,19 @@ def test_terms_that_reveal_an_entity_are_marked(make_docs, scratch):
     assert texts[10] == "People wrote that this was used again by number 10"
 
 
+def test_terms_are_found_and_marked_in_whole_documents(make_docs, scratch):
+    # A made-up name in the heading, far from the made-up address in the footer.
+    def page(k, heading, footer):
+        lines = "\n".join(f"Line {n} of page {k} says that nothing much happened on day {n * k}." for n in range(9))
+        return f"{k} notes by {heading} for everyone\n{lines}\nAsked on day {k}, {heading} agreed.\n{lines}\n{footer} {k}"
+
+    rows = [(k, page(k, "Quillfeather", "Write to q@x.example.com")) for k in range(4)]
+    rows += [(k, page(k, "somebody", "Write to nobody")) for k in range(10, 60)]
+    found = find_personal_data(make_docs(rows), ["doc_id", "text"], scratch + "/a").collect()
+    marked = {r.doc_id: [r.text[s.start:s.end] for s in r._spans] for r in found if r._spans}
+    assert marked == {k: ["q@x.example.com", "Quillfeather", "Quillfeather"] for k in range(4)}
+
+
 def test_odd_rows(make_docs, scratch):
     rows = [*enumerate(ODD_TEXTS), (None, "a@b.example"), (1, None)]
     out = sanitise(make_docs(rows), scratch + "/a").collect()
