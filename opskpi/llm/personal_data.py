@@ -38,7 +38,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")  # a number is tried from its first digit only
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-WORD, NO_WORD = regex.compile(r"\p{L}+"), r"\P{L}+"
+WORD, NO_WORD = regex.compile(r"[\p{L}\p{Nd}]+"), r"[^\p{L}\p{Nd}]+"
 
 SPAN = "array<struct<kind: string, start: int, end: int>>"
 SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -53,7 +53,6 @@ class Disclosure:
 
     reach: int = 60          # a word so many characters from several mentions has a context for each
     context_reach: int = 15  # characters on each side that tell two contexts apart
-    letters: int = 4
     contexts: int = 3
     share: float = 0.8
 
@@ -109,15 +108,14 @@ def _mentions(text: str, spans: list[Span]) -> dict[int, list[tuple[int, int]]]:
     return found
 
 
-def _words(text: str, spans: list[Span], rules: Disclosure) -> Iterator[tuple[str, int, int, bool]]:
+def _words(text: str, spans: list[Span]) -> Iterator[tuple[str, int, int, bool]]:
     """(term, start, end, free) of every word in order; free words touch no span."""
     covered, k = sorted((a, b) for _, a, b in spans), 0
     for m in WORD.finditer(text):
         start, end = m.span()
         while k < len(covered) and covered[k][1] <= start:
             k += 1
-        if end - start >= rules.letters:
-            yield m[0].lower(), start, end, k == len(covered) or end <= covered[k][0]
+        yield m[0].lower(), start, end, k == len(covered) or end <= covered[k][0]
 
 
 def _together(text: str, spans: list[Span], wanted: Iterable[int], rules: Disclosure,
@@ -131,7 +129,7 @@ def _together(text: str, spans: list[Span], wanted: Iterable[int], rules: Disclo
         edge = text[max(0, start - rules.context_reach):start] + "\0" + text[end:end + rules.context_reach]
         return xxhash.xxh3_64_intdigest(edge) - 2**63
 
-    words = list(_words(text, spans, rules))
+    words = list(_words(text, spans))
     free = [(start, end, term) for term, start, end, outside in words if outside]
     first = {term: around(start, end) for start, end, term in reversed(free)}
     terms = dict.fromkeys(term for term, *_ in words)
@@ -217,7 +215,7 @@ def revealing_terms(texts: DataFrame, docs: DataFrame, total: int, rules: Disclo
         "entity", "term")
 
 
-def mark_terms(texts: DataFrame, rules: Disclosure) -> DataFrame:
+def mark_terms(texts: DataFrame) -> DataFrame:
     """`_row` with `_terms`, the places of all words of `_text` that are among its `_revealing` terms."""
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _ in text_slices(batches, column="_text"):
@@ -225,7 +223,7 @@ def mark_terms(texts: DataFrame, rules: Disclosure) -> DataFrame:
             for row in rows.to_pylist():
                 terms = set(row["_revealing"])
                 marked.append([{"kind": "term", "start": start, "end": end} for term, start, end, free in _words(
-                    row["_text"], _span_tuples(row["_spans"]), rules) if free and term in terms])
+                    row["_text"], _span_tuples(row["_spans"])) if free and term in terms])
             yield pa.record_batch([rows.column("_row"), pa.array(marked, SPAN_TYPE)], ["_row", "_terms"])
 
     return texts.select("_row", "_text", "_spans", "_revealing").mapInArrow(mark, f"_row long, _terms {SPAN}")
@@ -249,7 +247,7 @@ def find_personal_data(docs: DataFrame, carried: list[str], folder: str, rules:
     revealing_terms(texts.join(by_row, "_row"), docs, total, rules).write.parquet(f"{folder}/revealing")
     revealing = held.join(spark.read.parquet(f"{folder}/revealing"), "entity").groupBy("_row").agg(
         F.collect_set("term").alias("_revealing"))
-    mark_terms(texts.join(revealing, "_row"), rules).write.parquet(f"{folder}/marked")
+    mark_terms(texts.join(revealing, "_row")).write.parquet(f"{folder}/marked")
     spans = F.when(F.col("_terms").isNull(), F.col("_spans")).otherwise(F.concat("_spans", "_terms"))
     return found.join(spark.read.parquet(f"{folder}/marked"), "_row", "left").select(*carried, spans.alias("_spans"))
 

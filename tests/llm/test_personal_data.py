@@ -70,6 +70,17 @@ def test_terms_are_found_and_marked_in_whole_documents(make_docs, scratch):
     assert marked == {k: ["q@x.example.com", "Quillfeather", "Quillfeather"] for k in range(4)}
 
 
+def test_short_names_and_identifiers_are_terms(make_docs, scratch):
+    # A made-up short name and customer number that go with one made-up address.
+    rows = [(k, f"On day {k} we heard {w} that Kim with number c48x213 has q@x.example.com {w} on day {k}")
+            for k, w in enumerate(["today", "often", "never", "later"])]
+    rows += [(k, f"On day {k} we heard today often never later that somebody with a number has it on day {k}")
+             for k in range(60)]
+    found = find_personal_data(make_docs(rows), ["doc_id", "text"], scratch + "/a").collect()
+    assert [sorted(r.text[s.start:s.end] for s in r._spans) for r in found if r._spans] == [
+        ["Kim", "c48x213", "q@x.example.com"]] * 4
+
+
 def test_odd_rows(make_docs, scratch):
     rows = [*enumerate(ODD_TEXTS), (None, "a@b.example"), (1, None)]
     out = sanitise(make_docs(rows), scratch + "/a").collect()
