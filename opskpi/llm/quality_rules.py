@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 GAP = r"[ \t-\r]+"
 WINDOW = 8
+STRETCH = 1000  # words of a line whose variety is measured together
 
 # Phrases that mark a line as site furniture rather than prose.
 BOILERPLATE = (
@@ -38,7 +39,7 @@ class LineRules:
     max_symbol_share: float = 0.08
     max_separator_share: float = 0.15  # words that are a lone "|"
     max_upper_share: float = 0.5
-    min_distinct_share: float = 0.2    # distinct words per word, on lines of 10 words or more
+    min_distinct_share: float = 0.2    # distinct words of each stretch per word, on lines of 10 words or more
     fragment_words: int = 3            # shorter lines need closing punctuation
     furniture_words: int = 40          # longer lines are prose even if they quote a boilerplate phrase
 
@@ -83,6 +84,13 @@ def _stripped(text: Column, keep: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{keep}]+", ""))
 
 
+def _distinct_words(words: Column) -> Column:
+    """Distinct words of each stretch, summed: unlike those of the whole, they keep pace with its length."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(STRETCH))
+    return F.aggregate(starts, F.lit(0), lambda total, start: total + F.size(
+        F.array_distinct(F.slice(words, start, F.lit(STRETCH)))))
+
+
 def line_fails(line: Column, words: Column, rules: LineRules) -> Column:
     """Whether a line with at least one word breaks a rule; `words` are the line's words."""
     n = F.size(words)
@@ -91,7 +99,7 @@ def line_fails(line: Column, words: Column, rules: LineRules) -> Column:
         (_stripped(line, "#*$%&|<>") > rules.max_symbol_share * length)
         | ((length >= 15) & (_stripped(line, r"\p{Lu}") > rules.max_upper_share * length))
         | (F.size(F.filter(words, lambda w: w == "|")) > rules.max_separator_share * n)
-        | ((n >= 10) & (F.size(F.array_distinct(words)) < rules.min_distinct_share * n))
+        | ((n >= 10) & (_distinct_words(words) < rules.min_distinct_share * n))
         | ((n < rules.fragment_words) & ~line.rlike(r"[.!?:;…。\"')\]]\s*$"))
         | ((n <= rules.furniture_words) & F.lower(line).rlike("|".join(BOILERPLATE)))
     )

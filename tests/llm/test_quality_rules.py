@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 
@@ -51,5 +52,13 @@ def test_lines_are_removed_before_the_document_is_judged(make_docs):
     assert [(r.doc_id, r.text, r.n_chars, r.kept) for r in out] == [(1, PROSE, len(PROSE), "mine")]
 
 
+def test_variety_of_a_line_does_not_depend_on_its_length(make_docs):
+    some = random.Random(5)
+    prose = " ".join(some.choices([f"word{k}" for k in range(3000)], k=30_000)) + "."
+    dull = " ".join(some.choices([f"word{k}" for k in range(50)], k=30_000)) + "."
+    got = judged(make_docs([(1, prose), (2, dull), (3, "again " * 1500)]))
+    assert [(got[k].kept, got[k].lost_share) for k in (1, 2, 3)] == [(True, 0.0), (False, 1.0), (False, 1.0)]
+
+
 def test_empty_table(make_docs):
     assert apply_rules(make_docs([])).count() == 0
