@@ -22,11 +22,14 @@ GAP = r"[ \t-\r]+"
 WINDOW = 8
 STRETCH = 1000  # words of a line whose variety is measured together
 
-# Phrases that mark a line as site furniture rather than prose.
+# Phrases that mark a line as site furniture rather than prose when they make up most of it.
 BOILERPLATE = (
     "all rights reserved", "cookie policy", "privacy policy", "terms of service", "terms of use",
     "subscribe to our newsletter", "accept cookies", "sign up", "log in", "click here", "lorem ipsum",
 )
+# Whole words only; a copyright notice belongs to the phrase that ends it.
+PHRASE = (r"(?<![\p{L}\p{Nd}])(?:(?:^\s*(?:copyright|©|\(c\))[^.!?]*\.?\s*)?all rights reserved|"
+          + "|".join(BOILERPLATE) + r")(?![\p{L}\p{Nd}])")
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,7 @@ class LineRules:
     min_distinct_share: float = 0.2    # distinct words of each stretch per word, on lines of 10 words or more
     fragment_words: int = 3            # shorter lines need closing punctuation
     furniture_words: int = 40          # longer lines are prose even if they quote a boilerplate phrase
+    min_phrase_share: float = 0.5      # characters in boilerplate phrases, on lines that fail for them
 
 
 def _tail(array: Column, start: int) -> Column:
@@ -101,7 +105,8 @@ def line_fails(line: Column, words: Column, rules: LineRules) -> Column:
         | (F.size(F.filter(words, lambda w: w == "|")) > rules.max_separator_share * n)
         | ((n >= 10) & (_distinct_words(words) < rules.min_distinct_share * n))
         | ((n < rules.fragment_words) & ~line.rlike(r"[.!?:;…。\"')\]]\s*$"))
-        | ((n <= rules.furniture_words) & F.lower(line).rlike("|".join(BOILERPLATE)))
+        | ((n <= rules.furniture_words) & F.lower(line).rlike(PHRASE)
+           & (length - F.length(F.regexp_replace(F.lower(line), PHRASE, "")) > rules.min_phrase_share * length))
     )
 
 

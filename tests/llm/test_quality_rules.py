@@ -60,5 +60,15 @@ def test_variety_of_a_line_does_not_depend_on_its_length(make_docs):
     assert [(got[k].kept, got[k].lost_share) for k in (1, 2, 3)] == [(True, 0.0), (False, 1.0), (False, 1.0)]
 
 
+def test_boilerplate_phrases_fail_only_lines_they_make_up(make_docs):
+    clean = ["You will find the catalog in the hall.", "It showed a dialog in French.", "We kept the design up to now.",
+             "The guide explains how visitors log in at the desk before the tour starts."]
+    furniture = ["All rights reserved.", "Log in / Sign up", "Copyright 2020 Example Ltd. All rights reserved.",
+                 "© 2020 Example Ltd, all rights reserved", "Privacy policy, terms of use"]
+    got = judged(make_docs([(1, "\n".join([*clean, *furniture])), (2, " ".join(clean))]))
+    assert got[1].clean_text.split("\n") == clean
+    assert (got[2].kept, got[2].lost_share) == (True, 0.0)
+
+
 def test_empty_table(make_docs):
     assert apply_rules(make_docs([])).count() == 0
