@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-SUFFIX_BUCKETS = 256
 
 
 @dataclass(frozen=True)
@@ -84,29 +83,26 @@ def _share(text: Column, character: Column, size: Column) -> Column:
 def judge_urls(pages: DataFrame, rules: list[UrlRule], settings: TreeSettings = TreeSettings()) -> DataFrame:
     """page_id, host, path, rule and verdict (`allow` or `block`) of every page.
 
-    The suffix statistic is kept in a fixed number of hash buckets, so it has the same bounded
-    size for any number of suffixes.
+    The suffix statistic covers the suffixes of labelled URLs. Those are suffixes of the rules'
+    hosts, so it is no larger than the list of rules for any number of suffixes.
     """
     host, path = host_and_path(F.col("url"))
     cut = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     verdicts = F.create_map(*[F.lit(x) for r in rules for x in (r.name, r.verdict)])
     features = lexical_features(F.col("url"), F.col("host"), F.col("path"))
-    bucket = F.pmod(F.xxhash64(F.regexp_extract("host", r"[^.]*$", 0)), F.lit(SUFFIX_BUCKETS)).cast("int")
     known = cut.withColumn("rule", matched_rule(F.col("host"), F.col("path"), rules)).select(
         "page_id", "host", "path", "rule", F.when(F.col("rule").isNotNull(), verdicts[F.col("rule")]).alias("ruled"),
-        bucket.alias("bucket"), *(c.cast("double").alias(n) for n, c in features.items()))
+        F.regexp_extract("host", r"[^.]*$", 0).alias("suffix"), *(c.cast("double").alias(n) for n, c in features.items()))
     labelled = known.filter(F.col("ruled").isNotNull()).withColumn("label", (F.col("ruled") == "allow").cast("double"))
 
-    counts = labelled.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("label").alias("allowed")).collect()
+    counts = labelled.groupBy("suffix").agg(F.count("*").alias("n"), F.sum("label").alias("allowed")).collect()
     total, allowed = sum(r["n"] for r in counts), sum(r["allowed"] for r in counts)
     result = ["page_id", "host", "path", "rule"]
     if not 0 < allowed < total:
         return known.select(*result, F.coalesce("ruled", F.lit("allow")).alias("verdict"))
     prior = allowed / total
-    shares = [prior] * SUFFIX_BUCKETS
-    for r in counts:
-        shares[r["bucket"]] = (r["allowed"] + 20 * prior) / (r["n"] + 20)
-    suffix = F.lit(shares)[F.col("bucket")].alias("suffix_allowed")
+    shares = F.create_map(*[F.lit(x) for r in counts for x in (r["suffix"], (r["allowed"] + 20 * prior) / (r["n"] + 20))])
+    suffix = F.coalesce(shares[F.col("suffix")], F.lit(prior)).alias("suffix_allowed")
 
     assembler = VectorAssembler(inputCols=[*features, "suffix_allowed"], outputCol="features")
     trees = GBTClassifier(maxIter=settings.trees, maxDepth=settings.depth, seed=settings.seed, stepSize=0.3)

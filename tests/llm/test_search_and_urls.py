@@ -58,6 +58,16 @@ def test_rules_and_learnt_verdicts(spark):
     assert (out[900][3], out[901][3]) == ("block", "allow")
 
 
+def test_suffixes_without_examples_are_judged_alike(spark):
+    # Both unknown suffixes have the same letters, so only a statistic of another suffix could part them.
+    urls = [f"http://page.com/{k * k}" for k in range(40)] + [f"http://page.net/{k * k}" for k in range(80)]
+    pages = spark.createDataFrame([*enumerate(urls), (900, "http://page.support/81"), (901, "http://page.troppus/81")],
+                                  "page_id long, url string")
+    rules = [UrlRule("com", "/", "allow"), UrlRule("net", "/", "block")]
+    out = {r.page_id: r.verdict for r in judge_urls(pages, rules).collect()}
+    assert (out[0], out[40], out[900], out[901]) == ("allow", "block", "block", "block")
+
+
 def test_without_examples_everything_is_allowed(spark):
     pages = spark.createDataFrame([(1, "http://a.org/"), (2, None)], "page_id long, url string")
     assert {r.verdict for r in judge_urls(pages, RULES).collect()} == {"allow"}
