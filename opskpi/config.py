@@ -8,7 +8,7 @@ object, so the same operators serve any pair of sites, any report year and any m
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
@@ -242,6 +242,9 @@ class KpiConfig:
     def report_last_week(self) -> str:
         return f"{self.report_year}-W53"
 
+    def year_earlier(self) -> KpiConfig:
+        """Parameters of the same report 52 weeks before: every window moves, fixed floors and caps stay."""
+        return replace(self, as_of=self.as_of - dt.timedelta(weeks=52), report_year=self.report_year - 1)
 
     @classmethod
     def for_day(cls, day: dt.date, history_weeks: int = 83, **changes) -> KpiConfig:

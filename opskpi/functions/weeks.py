@@ -89,6 +89,13 @@ def week_start_py(label: str) -> dt.date:
     return dt.date.fromisocalendar(year, week, 1) - dt.timedelta(days=2)
 
 
+def weeks_between(first: str, last: str, further: int = 0) -> list[str]:
+    """Labels of all business weeks from `first` to `last`, and of the `further` weeks after it."""
+    start = week_start_py(first)
+    count = (week_start_py(last) - start).days // 7 + 1 + further
+    return [business_week_py(start + dt.timedelta(weeks=k)) for k in range(count)]
+
+
 def calendar_weeks(date_dim: DataFrame, first_year: int = 2022) -> DataFrame:
     """Month, quarter and year of each business week in a day calendar, from `first_year` on."""
     return date_dim.where(F.col("year") >= first_year).select("week", "month", "quarter", "year").distinct()

@@ -9,7 +9,7 @@ have always done.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opskpi.config import DEFAULT, KpiConfig
@@ -32,18 +32,35 @@ def in_scope_lines(shipments: DataFrame, cfg: KpiConfig = DEFAULT, countries: bo
     return shipments.where(cond)
 
 
+def _mealbox() -> Column:
+    return F.when(F.col("is_mealbox"), 1).otherwise(0).alias("mealbox")
+
+
+def _values() -> list[Column]:
+    return [F.sum("retail_price").alias("retail_value"),
+            F.sum(F.col("retail_price") + F.col("shipping_fee")).alias("retail_value_incl_shipping")]
+
+
 def box_revenue(shipments: DataFrame, box_tracking: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
     """Retail value with and without shipping per (week, box, meal-box flag, tracked site code)."""
     lines = in_scope_lines(shipments, cfg).select(
-        "week", "box_id", "parent_box_id", F.when(F.col("is_mealbox"), 1).otherwise(0).alias("mealbox"),
-        "retail_price", "shipping_fee",
-    )
+        "week", "box_id", "parent_box_id", _mealbox(), "retail_price", "shipping_fee")
     tracked = box_tracking.select("parent_box_id", "site_code")
     joined = null_spread_join(lines, tracked, "parent_box_id", ["box_id"])
+    return joined.groupBy("week", "box_id", "mealbox", "site_code").agg(*_values())
+
+
+def shipped_boxes(shipments: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """Retail value per (week, box, meal-box flag, parent box), before any sequencing record is looked up."""
+    return in_scope_lines(shipments, cfg).groupBy("week", "box_id", _mealbox(), "parent_box_id").agg(*_values())
+
+
+def tracked_boxes(shipped: DataFrame, box_tracking: DataFrame) -> DataFrame:
+    """As `box_revenue`, from the sums of `shipped_boxes`."""
+    tracked = box_tracking.select("parent_box_id", "site_code")
+    joined = null_spread_join(shipped, tracked, "parent_box_id", ["box_id"])
     return joined.groupBy("week", "box_id", "mealbox", "site_code").agg(
-        F.sum("retail_price").alias("retail_value"),
-        F.sum(F.col("retail_price") + F.col("shipping_fee")).alias("retail_value_incl_shipping"),
-    )
+        *[F.sum(v).alias(v) for v in ("retail_value", "retail_value_incl_shipping")])
 
 
 def site_revenue(boxes: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
@@ -103,8 +120,8 @@ def cost_sites(pack_costs: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
     return keys.withColumn("site", cost_site("country_group", "country", "site_raw", cfg))
 
 
-def cost_per_box(pack_costs: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
-    """Pick-and-pack cost per box (a ratio of sums) per mapped site and week.
+def site_cost_rows(pack_costs: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """Finance cost rows that count towards the cost per box: mapped site, week, cost and boxes.
 
     Exclusions test the raw site before mapping, so an excluded name can come back through a rule.
     """
@@ -113,8 +130,12 @@ def cost_per_box(pack_costs: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
         & (F.col("week") >= cfg.cost_floor_week)
         & ~F.col("site_raw").isin(*cfg.excluded_cost_sites)
     )
-    site = cost_site("country_group", "country", "site_raw", cfg)
-    return kept.groupBy(site.alias("site"), "week").agg(
+    return kept.select(cost_site("country_group", "country", "site_raw", cfg).alias("site"), "week", "cost", "boxes")
+
+
+def cost_per_box(pack_costs: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """Pick-and-pack cost per box (a ratio of sums) per mapped site and week."""
+    return site_cost_rows(pack_costs, cfg).groupBy("site", "week").agg(
         ratio_of_sums(F.sum("cost"), F.sum("boxes")).alias("pack_cost_per_box")
     )
 

@@ -86,6 +86,27 @@ def core_recipe_tokens(box_tracking: DataFrame, cfg: KpiConfig = DEFAULT) -> Dat
     )
 
 
+def meal_pairs(box_tracking: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """Pairs of different meals that share boxes of site A in a week, and their share of those boxes.
+
+    The distinct meals of a box are gathered in one sorted list, and its pairs come from the list
+    itself, so no table is joined with itself. A meal paired with itself counts the boxes that hold
+    it. `share` is the boxes with both meals over those with either.
+    """
+    boxes = _site_a_records(box_tracking, cfg).groupBy("week", "parent_box_id").agg(F.collect_set("meals").alias("_texts"))
+    tokens = F.flatten(F.transform("_texts", lambda text: F.transform(F.split(text, " "), lambda t: F.trim(t))))
+    listed = boxes.select("week", F.sort_array(F.array_remove(F.array_distinct(tokens), "")).alias("_meals"))
+    pairs = F.flatten(F.transform("_meals", lambda a, i: F.transform(
+        F.slice("_meals", i + 1, F.size("_meals")), lambda b: F.struct(a.alias("meal_a"), b.alias("meal_b")))))
+    counts = listed.select("week", F.inline(pairs)).groupBy("week", "meal_a", "meal_b").agg(F.count("*").alias("boxes"))
+    single = counts.where(F.col("meal_a") == F.col("meal_b"))
+    with_a = single.select("week", "meal_a", F.col("boxes").alias("_a"))
+    with_b = single.select("week", "meal_b", F.col("boxes").alias("_b"))
+    both = counts.where(F.col("meal_a") != F.col("meal_b")).join(with_a, ["week", "meal_a"]).join(with_b, ["week", "meal_b"])
+    return both.select("week", "meal_a", "meal_b", "boxes", (
+        F.col("boxes") / (F.col("_a") + F.col("_b") - F.col("boxes"))).alias("share"))
+
+
 def addon_tokens(box_tracking: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
     """Site A's add-ons, one trimmed token per row (empty tokens kept), with week."""
     rows = _site_a_records(box_tracking, cfg)

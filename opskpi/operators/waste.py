@@ -19,6 +19,7 @@ from opskpi.config import DEFAULT, KpiConfig
 from opskpi.functions.aggregates import null_spread_join
 from opskpi.functions.rules import clean_supplier, site_name_of_code
 from opskpi.functions.weeks import MS_PER_DAY, business_week_of_ms, week_calendar, week_index, week_start
+from opskpi.operators.pricing import valid_order_lines
 
 LEDGER_COLUMNS = [
     "site_code", "week", "supplier", "sku_code", "source", "sku_category", "unit_id", "po_id", "waste_units",
@@ -221,18 +222,15 @@ def priced_waste(ledger: DataFrame, catalog: DataFrame, tier1: DataFrame, tier2:
     a lookup gives its own row; the PO is dropped before the final distinct, so rows differing
     only by PO collapse.
     """
-    rows = ledger.where(F.col("waste_units") > 0).join(catalog, "sku_code", "left")
-    rows = rows.where((F.col("source") != OVERKITTING) | (F.col("in_meal_kit") == "YES"))
-    p1 = tier1.select("sku_code", "site_code", "week", F.col("price").alias("p1"))
+    # All that depends on the SKU alone is one lookup, so the ledger is shuffled for it once.
     p2 = tier2.select("sku_code", F.col("price").alias("p2"))
     p3 = tier3.select("sku_code", F.col("price").alias("p3"))
+    by_sku = catalog.join(p2, "sku_code", "full").join(p3, "sku_code", "full")
+    rows = ledger.where(F.col("waste_units") > 0).join(by_sku, "sku_code", "left")
+    rows = rows.where((F.col("source") != OVERKITTING) | (F.col("in_meal_kit") == "YES"))
+    p1 = tier1.select("sku_code", "site_code", "week", F.col("price").alias("p1"))
     p4 = tier4.select("sku_code", "week", F.col("price").alias("p4"))
-    rows = (
-        rows.join(p1, ["sku_code", "site_code", "week"], "left")
-        .join(p2, "sku_code", "left")
-        .join(p3, "sku_code", "left")
-        .join(p4, ["sku_code", "week"], "left")
-    )
+    rows = rows.join(p1, ["sku_code", "site_code", "week"], "left").join(p4, ["sku_code", "week"], "left")
     cal = week_calendar("week")
     return rows.select(
         "site_code", "week", "supplier", "sku_code", "waste_units", "source", "sku_category", "unit_id",
@@ -390,3 +388,53 @@ def waste_cost_change(priced: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
         F.sum("c1").alias("cost"),
     ).where(F.col("cost").isNotNull() & F.col("cost_before").isNotNull()).select(
         "site_code", "week", "cost_before", "volume_effect", "price_effect", "new_skus", "gone_skus", "cost")
+
+
+def waste_price_as_of(ledger: DataFrame, catalog: DataFrame, po_lines: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """Waste per site, week, source and SKU at the price last paid by the end of that week.
+
+    Order lines are first reduced to the newest of each SKU and week. Those and the waste are laid
+    out together per SKU in order of weeks, and each waste row takes the newest line up to its week
+    from a running maximum: one shuffle, and no row is paired with lines it does not use.
+    """
+    in_kits = catalog.where(F.col("in_meal_kit") == "YES").select("sku_code").distinct().withColumn("_kit", F.lit(True))
+    keys = ["site_code", "week", "source", "sku_code"]
+    wasted = ledger.where(F.col("waste_units") > 0).groupBy(*keys).agg(F.sum("waste_units").alias("waste_units"))
+    wasted = wasted.join(in_kits, "sku_code", "left").where((F.col("source") != OVERKITTING) | F.col("_kit"))
+    # A greater struct is a newer line, then a dearer one; a null price sorts below any other.
+    line = F.struct(F.col("event_ms").alias("priced_ms"), F.col("unit_price").alias("price"))
+    newest = valid_order_lines(po_lines, cfg).groupBy("sku_code", week_index(business_week_of_ms("event_ms")).alias("_i")).agg(
+        F.max(line).alias("_line"))
+    timeline = wasted.select("sku_code", week_index("week").alias("_i"), F.struct(*keys, "waste_units").alias("_waste")).unionByName(
+        newest, allowMissingColumns=True)
+    by_then = Window.partitionBy("sku_code").orderBy("_i").rangeBetween(Window.unboundedPreceding, 0)
+    priced = timeline.withColumn("_line", F.max("_line").over(by_then)).where(F.col("_waste").isNotNull())
+    return priced.select("_waste.*", "_line.*").withColumn("cost", _cost())
+
+
+def quantity_limits(stock_events: DataFrame, cfg: KpiConfig = DEFAULT, weeks: int = 13, factor: float = 10.0,
+                    sketch_size: int = 2048) -> DataFrame:
+    """Highest plausible waste quantity per SKU category and week, learned from the `weeks` weeks before.
+
+    The limit is `factor` times the 99th percentile of the preceding weeks' quantities. Each
+    category and week is read once into a quantile sketch, and the sketches of the preceding weeks
+    are merged, so no quantity is sorted or held again for later weeks. At this sketch size the
+    percentile's rank is off by less than 0.2 percent of the quantities, and exact for small ones.
+    """
+    codes = tuple(s.code.lower() for s in cfg.compared_sites)
+    rows = stock_events.where(_stock_rule_conditions(cfg, codes) & (F.col("qty") > 0)).select(
+        F.substring("sku_code", 1, 3).alias("sku_category"), business_week_of_ms("event_ms").alias("week"), "qty")
+    sketches = rows.groupBy("sku_category", "week").agg(F.kll_sketch_agg_bigint("qty", sketch_size).alias("_sketch"))
+    later = F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("_later")
+    baselines = sketches.select("sku_category", week_index("week").alias("_i"), "_sketch", later).groupBy(
+        "sku_category", (F.col("_i") + F.col("_later")).alias("_i")).agg(
+        F.kll_merge_agg_bigint("_sketch", sketch_size).alias("_sketch"))
+    limits = baselines.select(
+        "sku_category", "_i", F.kll_sketch_get_quantile_bigint("_sketch", F.lit(0.99)).cast("double").alias("usual_high"))
+    # Equal quantities are counted before they meet their limit.
+    own = rows.groupBy("sku_category", "week", "qty").agg(F.count("*").alias("_n")).withColumn("_i", week_index("week"))
+    judged = own.join(limits, ["sku_category", "_i"]).withColumn("quantity_limit", factor * F.col("usual_high"))
+    over = F.when(F.col("qty") > F.col("quantity_limit"), F.col("_n")).otherwise(0)
+    return judged.groupBy("sku_category", "week", "usual_high", "quantity_limit").agg(
+        F.sum("_n").alias("events"), F.sum(over).alias("over_limit")).select(
+        "sku_category", "week", "events", "usual_high", "quantity_limit", "over_limit")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opskpi.config import DEFAULT, KPI_COLUMNS, KpiConfig
@@ -28,6 +28,7 @@ class Pipeline:
 
     def __init__(self, spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT):
         self.spark = spark
+        self.data_dir = data_dir
         self.cfg = cfg
         self.t = Tables(spark, data_dir)
 
@@ -142,23 +143,49 @@ class Pipeline:
         return throughput.routes_and_complexity(self.t.box_tracking, self.cfg)
 
     # Scorecard ------------------------------------------------------------------------------
-    def site_scorecard(self) -> DataFrame:
-        """Weekly scorecard of the two compared sites, one row per site and week of the KPIs.
+    @cached_property
+    def own_measures(self) -> DataFrame:
+        """Every scorecard column that the library works out itself, one row per site and week of the KPIs.
 
-        Every block is aggregated to (site, week) before it is joined, so the six left joins
-        are joins of small weekly tables; only site-weeks of the labour KPIs appear. The published
-        throughput of site B is not aggregated: a figure that was delivered twice repeats its row.
+        Every block is aggregated to (site, week) before it is joined, so the left joins are joins
+        of small weekly tables; only site-weeks of the labour KPIs appear.
         """
         keys = ["site", "week"]
-        card = (
+        return (
             self.weekly_kpis.join(self.waste_ratios, keys, "left")
             .join(self.cost_per_box, keys, "left")
             .join(self.weekly_throughput, keys, "left")
-            .join(self.reported_throughput, keys, "left")
             .join(self.routes_and_complexity, keys, "left")
         )
+
+    def site_scorecard(self) -> DataFrame:
+        """Weekly scorecard of the two compared sites.
+
+        The published throughput of site B is not aggregated: a figure that was delivered twice
+        repeats its row.
+        """
+        card = self.own_measures.join(self.reported_throughput, ["site", "week"], "left")
         return card.select(*SCORECARD_COLUMNS).orderBy("site", "week")
 
+    def scorecard_year_on_year(self) -> DataFrame:
+        """Every scorecard measure beside its value in the same business week a year earlier.
+
+        The earlier side is the same report with all its windows moved back a year. Published
+        throughput is left out, as it may hold several figures for a week.
+        """
+        measures = [c for c in SCORECARD_COLUMNS if c not in ("site", "week", "reported_throughput")]
+
+        def listed(run: Pipeline, week: Column, value: str) -> DataFrame:
+            card = run.own_measures.where(F.col("week").isNotNull()).select(
+                "site", week.alias("week"), *[F.col(m).cast("double").alias(m) for m in measures])
+            return card.unpivot(["site", "week"], measures, "measure", value)
+
+        earlier = Pipeline(self.spark, self.data_dir, self.cfg.year_earlier())
+        year_later = F.concat((F.substring("week", 1, 4).cast("int") + 1).cast("string"), F.substring("week", 5, 4))
+        both = listed(self, F.col("week"), "value").join(
+            listed(earlier, year_later, "value_last_year"), ["site", "week", "measure"], "left")
+        return both.withColumn("change", F.col("value") - F.col("value_last_year"))
+
 
 def scorecard_columns_all_null(card: DataFrame) -> list[str]:
     """Columns of a scorecard that hold no value at all (a sign of a broken input)."""

@@ -6,13 +6,17 @@ DataFrame for the caller to write or display; nothing is collected to the driver
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from opskpi.config import DEFAULT, KpiConfig
-from opskpi.functions.weeks import calendar_weeks
-from opskpi.operators import metrics, pricing, quality, recruiting, revenue, throughput, waste
+from opskpi.functions.weeks import business_week_of_ms, calendar_weeks
+from opskpi.operators import metrics, monitoring, pricing, quality, recruiting, revenue, suppliers, throughput, waste
 from opskpi.plans import publish
 from opskpi.plans.pipeline import Pipeline
+from opskpi.session import work_root
 from opskpi.sources import Tables
 
 
@@ -152,6 +156,12 @@ def supplier_name_variants(spark: SparkSession, data_dir: str, cfg: KpiConfig =
     return waste.supplier_name_variants(_t(spark, data_dir).po_lines)
 
 
+def supplier_matches(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """One supplier name for all its spellings on purchase orders, misspellings included."""
+    t = _t(spark, data_dir)
+    return suppliers.supplier_matches(t.po_lines, t.sku_prices, os.path.join(work_root(spark), "supplier-matches", uuid.uuid4().hex))
+
+
 def inventory_waste(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
     """Stock waste units of the compared sites per ledger key."""
     return Pipeline(spark, data_dir, cfg).inventory_waste
@@ -418,8 +428,64 @@ def time_to_fill(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -
     return recruiting.time_to_fill(_t(spark, data_dir).openings, cfg)
 
 
+def waste_price_as_of(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """Waste of each SKU at the price last paid by the end of its week."""
+    p = Pipeline(spark, data_dir, cfg)
+    return waste.waste_price_as_of(p.waste_ledger, p.sku_catalog, p.t.po_lines, cfg)
+
+
+def quantity_limits(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """Weekly limit for plausible waste quantities per SKU category, learned from recent weeks."""
+    return waste.quantity_limits(_t(spark, data_dir).stock_events, cfg)
+
+
+def meal_pairs(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """Meals packed together in site A's boxes each week."""
+    return throughput.meal_pairs(_t(spark, data_dir).box_tracking, cfg)
+
+
+def box_forecast(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """Meal boxes each packing site should expect next week, forecast week by week."""
+    first, last = revenue.revenue_weeks(cfg)
+    return monitoring.box_forecast(Pipeline(spark, data_dir, cfg).site_revenue, first, last, cfg.report_first_week)
+
+
+# Watching the figures --------------------------------------------------------------------------
+
+def kpi_alerts(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """Weekly KPI values of every site checked against the site's own recent range."""
+    return monitoring.kpi_alerts(weekly_kpis_all_sites(spark, data_dir, cfg))
+
+
+def kpi_level_shifts(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """Weeks in which a site's KPI moved to a lasting new level."""
+    return monitoring.kpi_level_shifts(weekly_kpis_all_sites(spark, data_dir, cfg))
+
+
+def feed_completeness(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """Rows each weekly feed delivered per business week beside its usual volume."""
+    t = _t(spark, data_dir)
+    feeds = {name: getattr(t, name) for name in (
+        "metric_facts", "po_lines", "sku_prices", "picklist", "overproduction", "shipments", "box_tracking", "line_minutes",
+        "pack_costs", "throughput_summary")}
+    feeds["stock_events"] = t.stock_events.select(business_week_of_ms("event_ms").alias("week"))
+    return monitoring.feed_completeness(feeds, cfg)
+
+
+def box_count_reconciliation(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """Boxes per site and week as five feeds count them."""
+    p = Pipeline(spark, data_dir, cfg)
+    return monitoring.box_count_reconciliation(
+        p.weekly_kpis, p.site_revenue, p.t.line_minutes, revenue.site_cost_rows(p.t.pack_costs, cfg), cfg)
+
+
 # Reports --------------------------------------------------------------------------------------
 
 def site_scorecard(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
     """Weekly scorecard of the two compared sites."""
     return Pipeline(spark, data_dir, cfg).site_scorecard()
+
+
+def scorecard_year_on_year(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT) -> DataFrame:
+    """Every scorecard measure beside its value a year earlier."""
+    return Pipeline(spark, data_dir, cfg).scorecard_year_on_year()

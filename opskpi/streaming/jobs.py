@@ -13,20 +13,22 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opskpi.config import DEFAULT, KpiConfig
+from opskpi.functions.weeks import business_week_of_ms
 from opskpi.operators import metrics, revenue, waste
 from opskpi.operators.quality import validated_stock_events
 from opskpi.plans.pipeline import Pipeline
 from opskpi.session import job_folder
 from opskpi.sources import SCHEMAS, table_path
-from opskpi.sources.files import child_dirs, exists, fingerprint, is_dir
+from opskpi.sources.files import exists, fingerprint, is_dir
 from opskpi.sources.tables import stored_schema
-from opskpi.streaming.sinks import UpdateLog
+from opskpi.streaming.sinks import UpdateLog, WeekTable
 
 TREND_SCHEMA = T.StructType([
     T.StructField("site", T.StringType()), T.StructField("week", T.StringType()),
@@ -41,9 +43,9 @@ HOURLY_SCHEMA = T.StructType([
     T.StructField("week", T.StringType()), T.StructField("hour", T.IntegerType()),
     T.StructField("boxes", T.LongType()),
 ])
-BOX_SCHEMA = T.StructType([
+SHIPPED_SCHEMA = T.StructType([
     T.StructField("week", T.StringType()), T.StructField("box_id", T.LongType()),
-    T.StructField("mealbox", T.IntegerType()), T.StructField("site_code", T.StringType()),
+    T.StructField("mealbox", T.IntegerType()), T.StructField("parent_box_id", T.LongType()),
     T.StructField("retail_value", T.DecimalType(28, 2)),
     T.StructField("retail_value_incl_shipping", T.DecimalType(29, 2)),
 ])
@@ -96,8 +98,9 @@ STATE_VERSIONS = {
     "stream_metric_trend": 2,
     "stream_inventory_waste": 2,
     "stream_hourly_throughput": 3,
-    "stream_site_revenue": 3,
-    "stream_weekly_waste_cost": 2,
+    "stream_site_revenue": 4,
+    "stream_weekly_waste_cost": 3,
+    "stock_events_once": 1,
     "load_stock_events": 3,
 }
 
@@ -173,37 +176,51 @@ def stream_hourly_throughput(spark: SparkSession, data_dir: str, cfg: KpiConfig
     return log.read_latest(spark)
 
 
+def _revalue_if_changed(spark: SparkSession, table: WeekTable, state: str, value: Callable[[list[str], int], None]) -> None:
+    """Value all weeks again if the lookup tables' state is not the one that their rows were worked out from."""
+    last = table.last_number(spark)
+    if last is not None:
+        # Week labels only: at most one per week of history.
+        weeks = table.weeks(spark).collect()
+        if any(w.note != state for w in weeks):
+            value([w.week for w in weeks], last + 1)  # between the last batch's number and the next one's
+
+
 def stream_site_revenue(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT, work_dir: str | None = None,
                         trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Weekly meal boxes and revenue per packing site, kept current as shipment lines arrive.
+    """Weekly meal boxes and revenue per packing site, kept current as lines and sequencing records arrive.
 
-    Lines are matched to the sequencing records (read as a table) and aggregated per box in the
-    state store. After each batch the changed boxes are logged, partitioned by week, and the site
-    totals of the weeks those boxes belong to are recomputed from the current rows of those weeks
-    only: the read is pruned to their folders, so a batch of new shipments rereads a few recent
-    weeks, not the whole history.
+    Shipment lines are summed per box and parent in the state store and logged partitioned by week.
+    After each batch the weeks it touched are matched with the sequencing records and replaced
+    whole; the read is pruned to those weeks' folders. The records are a table that may grow or
+    change: when it has since the last start, every week is matched again, with or without new
+    shipments, so a box whose record came late moves to its site.
     """
     work = _work(spark, "stream_site_revenue", data_dir, work_dir, "shipments")
-    box_log = UpdateLog(os.path.join(work, "boxes"), ["week", "box_id", "mealbox", "site_code"], BOX_SCHEMA,
-                        partition_by="week")
-    site_log = UpdateLog(os.path.join(work, "result"), ["week", "site_code"], SITE_REVENUE_SCHEMA)
-    tracking = spark.read.schema(SCHEMAS["box_tracking"]).parquet(table_path(data_dir, "box_tracking"))
-    lines = read_stream(spark, data_dir, "shipments", max_files_per_trigger)
-    boxes = revenue.box_revenue(lines, tracking, cfg)
+    shipped_log = UpdateLog(os.path.join(work, "boxes"), ["week", "box_id", "mealbox", "parent_box_id"], SHIPPED_SCHEMA,
+                            partition_by="week")
+    result = WeekTable(os.path.join(work, "result"), SITE_REVENUE_SCHEMA)
+    state = _state_of(spark, data_dir, "box_tracking")
+    tracking = Pipeline(spark, data_dir, cfg).t.box_tracking
+
+    def value(weeks: list[str], number: int) -> None:
+        shipped = shipped_log.read_latest(spark).where(F.col("week").isin(weeks))
+        result.write(revenue.site_revenue(revenue.tracked_boxes(shipped, tracking), cfg), weeks, number, state)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        box_log.write(batch, batch_id)
-        # Week labels of the revenue window only (box_revenue keeps no other weeks), so this
-        # list holds a few dozen values at most, whatever the batch size.
+        shipped_log.write(batch, batch_id)
+        # Week labels of the revenue window only, so this list holds a few dozen values at most.
         weeks = [r.week for r in batch.select("week").distinct().collect()]
         if weeks:
-            current = box_log.read_latest(spark).where(F.col("week").isin(weeks))
-            site_log.write(revenue.site_revenue(current, cfg), batch_id)
+            value(weeks, batch_id * STARTS_PER_BATCH)
         batch.unpersist()
 
-    _run(boxes.writeStream.outputMode("update").foreachBatch(write_batch), os.path.join(work, "progress"), trigger)
-    return site_log.read_latest(spark)
+    _revalue_if_changed(spark, result, state, value)
+    lines = read_stream(spark, data_dir, "shipments", max_files_per_trigger)
+    _run(revenue.shipped_boxes(lines, cfg).writeStream.outputMode("update").foreachBatch(write_batch),
+         os.path.join(work, "progress"), trigger)
+    return result.read(spark)
 
 
 def stream_weekly_waste_cost(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT, work_dir: str | None = None,
@@ -225,7 +242,7 @@ def stream_weekly_waste_cost(spark: SparkSession, data_dir: str, cfg: KpiConfig
     work = _work(spark, "stream_weekly_waste_cost", data_dir, work_dir, "stock_events")
     groups_log = UpdateLog(os.path.join(work, "groups"), waste.LEDGER_GROUP_KEYS, LEDGER_GROUP_SCHEMA,
                            partition_by="week")
-    result_path, valued_path = os.path.join(work, "result"), os.path.join(work, "valued")
+    result = WeekTable(os.path.join(work, "result"), WASTE_COST_SCHEMA)
     state = _state_of(spark, data_dir, "po_lines", "skus", "sku_prices", "picklist", "overproduction")
     lookups = os.path.join(work, "lookups", state)
     static = Pipeline(spark, data_dir, cfg)
@@ -240,51 +257,71 @@ def stream_weekly_waste_cost(spark: SparkSession, data_dir: str, cfg: KpiConfig
     catalog, kits = saved("catalog", static.sku_catalog), saved("kits", static.overproduction_waste)
     suppliers = saved("suppliers", waste.po_supplier(static.t.po_lines, cfg))
 
-    def value(weeks: DataFrame, number: int) -> None:
-        """Value the given weeks under `number`; the highest number of a week counts."""
-        # Week labels only: at most one per week of history, whatever the batch size.
-        labels = sorted(r.week for r in weeks.distinct().collect() if r.week is not None)
-        in_weeks = F.col("week").isin(labels)
+    def value(weeks: list[str], number: int) -> None:
+        in_weeks = F.col("week").isin(weeks)
         ledger = waste.waste_ledger(
             waste.supplied_ledger(groups_log.read_latest(spark).where(in_weeks), suppliers, cfg), kits.where(in_weeks))
         cost = waste.weekly_waste_cost(waste.priced_waste(ledger, catalog, *tiers), cfg)
-        cost.select(*WASTE_COST_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-            os.path.join(result_path, f"valuation={number}"))
-        # Written after the values: until this lands, readers keep the weeks' previous values.
-        spark.createDataFrame([(w, state) for w in labels], "week string, lookups string").write.mode(
-            "overwrite").parquet(os.path.join(valued_path, f"valuation={number}"))
-
-    def last_valuation() -> int | None:
-        names = [n for n in child_dirs(spark, valued_path) if exists(spark, os.path.join(valued_path, n, "_SUCCESS"))]
-        return max((int(n.removeprefix("valuation=")) for n in names), default=None)
+        result.write(cost, weeks, number, state)
 
-    def all_weeks() -> DataFrame:
-        return groups_log.read_latest(spark).select("week").union(kits.select("week"))
+    def labels(weeks: DataFrame) -> list[str]:
+        """Week labels only: at most one per week of history, whatever the batch size."""
+        return sorted(r.week for r in weeks.distinct().collect() if r.week is not None)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         groups_log.write(batch, batch_id)
-        # Numbers between two batches are left for valuations at a start.
-        value(batch.select("week") if batch_id > 0 else all_weeks(), batch_id * STARTS_PER_BATCH)
+        touched = batch.select("week") if batch_id > 0 else batch.select("week").union(kits.select("week"))
+        value(labels(touched), batch_id * STARTS_PER_BATCH)
         batch.unpersist()
 
-    valued_schema = "week string, lookups string, valuation long"
-    last = last_valuation()
-    if last is not None:
-        done = spark.read.schema(valued_schema).parquet(valued_path)
-        newest = done.groupBy("week").agg(F.max_by("lookups", "valuation").alias("lookups"))
-        if not newest.where(F.col("lookups") != state).isEmpty():
-            value(all_weeks().union(done.select("week")), last + 1)
+    def value_all(weeks: list[str], number: int) -> None:
+        """Value known weeks, and those that only the changed surplus kits have."""
+        value(sorted({*weeks, *labels(kits.select("week"))}), number)
+
+    _revalue_if_changed(spark, result, state, value_all)
     rows = waste.stock_waste_rows(read_stream(spark, data_dir, "stock_events", max_files_per_trigger), cfg)
     _run(waste.ledger_groups(rows).writeStream.outputMode("update").foreachBatch(write_batch),
          os.path.join(work, "progress"), trigger)
-    if last_valuation() is None:
-        return spark.createDataFrame([], WASTE_COST_SCHEMA)
-    valued = spark.read.schema(valued_schema).parquet(valued_path)
-    newest = valued.groupBy("week").agg(F.max("valuation").alias("valuation"))
-    logged = T.StructType([*WASTE_COST_SCHEMA.fields, T.StructField("valuation", T.LongType())])
-    values = spark.read.schema(logged).parquet(result_path)
-    return values.join(newest, ["week", "valuation"], "inner").select(*WASTE_COST_SCHEMA.fieldNames())
+    return result.read(spark)
+
+
+def stock_events_once(spark: SparkSession, data_dir: str, cfg: KpiConfig = DEFAULT, work_dir: str | None = None,
+                      trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stock event feed without retried deliveries, kept current as files arrive.
+
+    Rows that agree in all but their time of receipt are one event, received when first delivered.
+    Each batch is compared with the events already written for the weeks it touches, and only new
+    events, or known ones with an earlier receipt, are added to the table. What was seen before is
+    looked up in the table itself, so nothing is kept in memory or in a state store, and a retry is
+    recognised however late it comes.
+    """
+    work = _work(spark, "stock_events_once", data_dir, work_dir, "stock_events")
+    columns = SCHEMAS["stock_events"].fieldNames()
+    keys = [*(c for c in columns if c != "received_ms"), "week"]
+    log = UpdateLog(os.path.join(work, "events"), keys, T.StructType([
+        *SCHEMAS["stock_events"].fields, T.StructField("week", T.StringType())]), partition_by="week")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.groupBy(*keys).agg(F.min("received_ms").alias("received_ms")).persist()
+        # Week labels only: at most one per week of history, whatever the batch size.
+        weeks = [r.week for r in batch.select("week").distinct().collect()]
+        touched = F.col("week").isin([w for w in weeks if w is not None])
+        if None in weeks:
+            touched = touched | F.col("week").isNull()
+        # Earlier batches only: a batch that is replayed must not take its own first try for known.
+        known = log.read_latest(spark, upto=batch_id - 1).where(touched).withColumnRenamed("received_ms", "_known_ms")
+        merged = batch.unionByName(known, allowMissingColumns=True).groupBy(*keys).agg(
+            F.min("received_ms").alias("received_ms"), F.min("_known_ms").alias("_known_ms"), F.max(
+                F.col("_known_ms").isNotNull()).alias("_is_known"))
+        log.write(merged.where(~F.col("_is_known") | (F.col("received_ms") < F.col("_known_ms"))).select(
+            *log.schema.fieldNames()), batch_id)
+        batch.unpersist()
+
+    events = read_stream(spark, data_dir, "stock_events", max_files_per_trigger).withColumn(
+        "week", business_week_of_ms("event_ms"))
+    _run(events.writeStream.foreachBatch(write_batch), os.path.join(work, "progress"), trigger)
+    return log.read_latest(spark).select(*columns)
 
 
 EVENT_SCHEMA = T.StructType([

@@ -93,6 +93,45 @@ class UpdateLog:
         )
         return current.select(*self.schema.fieldNames())
 
-    def read_latest(self, spark: SparkSession) -> DataFrame:
-        """Current value of every key: its row from the newest batch that updated it."""
-        return self._current(spark)
+    def read_latest(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """Value of every key from the newest batch that updated it, of all batches or those up to `upto`."""
+        return self._current(spark, upto)
+
+
+class WeekTable:
+    """Table whose weeks are replaced whole by numbered writes.
+
+    Each write says which weeks it covers, and a week's rows are those of the highest number that
+    covers it, so rows that a newer write no longer has vanish from the table as well. The covered
+    weeks are written after the rows: until they land, readers keep the weeks' previous rows, and a
+    write repeated under its number replaces itself. A note (of the inputs' state) goes with each week.
+    """
+
+    def __init__(self, path: str, schema: T.StructType):
+        self.path = os.path.join(path, "rows")
+        self.covered = os.path.join(path, "covered")
+        self.schema = schema
+
+    def write(self, rows: DataFrame, weeks: list[str], number: int, note: str) -> None:
+        """Replace `weeks` by `rows`, which hold no other weeks."""
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(os.path.join(self.path, f"number={number}"))
+        rows.sparkSession.createDataFrame([(w, note) for w in weeks], "week string, note string").write.mode(
+            "overwrite").parquet(os.path.join(self.covered, f"number={number}"))
+
+    def last_number(self, spark: SparkSession) -> int | None:
+        """Highest number of a complete write, or None."""
+        names = [n for n in child_dirs(spark, self.covered) if exists(spark, os.path.join(self.covered, n, "_SUCCESS"))]
+        return max((int(n.removeprefix("number=")) for n in names), default=None)
+
+    def weeks(self, spark: SparkSession) -> DataFrame:
+        """(week, number, note) of the write that each week's rows come from."""
+        done = spark.read.schema("week string, note string, number long").parquet(self.covered)
+        return done.groupBy("week").agg(F.max(F.struct("number", "note")).alias("_last")).select("week", "_last.*")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Current rows of all weeks."""
+        if self.last_number(spark) is None:
+            return spark.createDataFrame([], self.schema)
+        logged = T.StructType([*self.schema.fields, T.StructField("number", T.LongType())])
+        rows = spark.read.schema(logged).parquet(self.path)
+        return rows.join(self.weeks(spark).drop("note"), ["week", "number"]).select(*self.schema.fieldNames())

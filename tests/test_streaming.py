@@ -19,7 +19,7 @@ from opskpi.streaming import jobs as streaming_jobs
 from opskpi.streaming import sinks
 from opskpi.streaming.sinks import UpdateLog
 
-ARRIVAL = {"stock_events": "received_ms", "line_minutes": "received_at", "metric_facts": None, "shipments": None}
+ARRIVAL = {"box_tracking": None, "stock_events": "received_ms", "line_minutes": "received_at", "metric_facts": None, "shipments": None}
 
 
 def split_feed(src_dir, table, dest_dir, parts=4):
@@ -51,6 +51,7 @@ def loaded_folder(work, *inner):
     ("stream_hourly_throughput", "line_minutes", []),
     ("stream_metric_trend", "metric_facts", []),
     ("stream_site_revenue", "shipments", ["box_tracking"]),
+    ("stock_events_once", "stock_events", []),
 ])
 def test_stream_resumes_and_counts_each_row_once(spark, data_root, scratch, job, table, static):
     src = os.path.join(data_root, "sf0.01")
@@ -179,7 +180,7 @@ def test_stream_with_a_snapshot_after_every_batch(spark, data_root, scratch, mon
     link_tables(src, feed, static)
     work = os.path.join(scratch, "work")
     result = getattr(streaming_jobs, job)(spark, feed, work_dir=work, max_files_per_trigger=1)
-    assert os.path.isdir(os.path.join(work, "result_snapshots", "upto=3"))
+    assert any(os.path.isdir(os.path.join(work, n, "upto=3")) for n in os.listdir(work) if n.endswith("_snapshots"))
     problems = compare(result, duck(src), load(job))
     assert not problems, problems
 
@@ -283,6 +284,45 @@ def test_waste_cost_follows_changed_lookups_without_new_events(spark, data_root,
     assert not problems, problems
 
 
+@pytest.mark.parametrize("more_shipments", [False, True])
+def test_site_revenue_follows_late_sequencing_records(spark, data_root, scratch, more_shipments):
+    src = os.path.join(data_root, "sf0.01")
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    held_back = []
+    for table, later in (("shipments", more_shipments), ("box_tracking", True)):
+        folder = split_feed(src, table, feed, parts=3)
+        if later:
+            held_back.append(os.path.join(folder, "part-002.parquet"))
+    for path in held_back:
+        os.rename(path, os.path.join(scratch, os.path.basename(os.path.dirname(path))))
+    work = os.path.join(scratch, "work")
+    first = rows_of_spark(streaming_jobs.stream_site_revenue(spark, feed, work_dir=work))
+    for path in held_back:
+        os.rename(os.path.join(scratch, os.path.basename(os.path.dirname(path))), path)
+    result = streaming_jobs.stream_site_revenue(spark, feed, work_dir=work)
+    assert rows_of_spark(result) != first
+    problems = compare(result, duck(src), load("stream_site_revenue"))
+    assert not problems, problems
+
+
+def test_a_retried_event_is_kept_once_whenever_it_comes(spark, scratch):
+    # Made-up deliveries of one event without a time and of one with, each file a batch of its own.
+    folder = os.path.join(scratch, "feed", "stock_events.parquet")
+    os.makedirs(folder)
+    work = os.path.join(scratch, "work")
+    for k, received in enumerate((1000, 1000, 900, 1200)):
+        pq.write_table(pa.table({
+            "site_code": ["av", "av"], "sku_code": ["S", "S"], "unit_id": pa.array([None, None], pa.string()), "po_id": ["P", "P"],
+            "qty": [1, 1], "event_class": ["STOCK_DELETE"] * 2, "reason": ["DIS"] * 2, "event_ms": pa.array([500, None], pa.int64()),
+            "received_ms": [received, received]}), os.path.join(folder, f"part-{k}.parquet"))
+        result = streaming_jobs.stock_events_once(spark, os.path.dirname(folder), work_dir=work)
+    assert sorted((r.event_ms or 0, r.received_ms) for r in result.collect()) == [(0, 900), (500, 900)]
+    # Later deliveries added nothing to the table.
+    logged = spark.read.parquet(os.path.join(work, "events")).groupBy("batch_id").count().collect()
+    assert sorted(map(tuple, logged)) == [(0, 2), (2, 2)]
+
+
 def test_partitioned_log_writes_few_files(spark, scratch):
     log = UpdateLog(os.path.join(scratch, "log"), ["week", "site"], LOG_SCHEMA, "week")
     rows = [(f"2024-W{w:02d}", f"S{k}", k) for w in range(1, 4) for k in range(200)]
