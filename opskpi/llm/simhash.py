@@ -118,17 +118,21 @@ def edit_documents(docs: DataFrame, folder: str) -> DataFrame:
     ids, it is the least text. Without an id there is no next document, and the last quarter is only
     dropped. Texts are found by joins on ids, so whole texts are never put in order.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    lengths = texts.filter("doc_id is not null").groupBy("doc_id").agg(F.max(F.length("text")).alias("n"))
+    # A struct is never null, so Spark reads and shuffles the texts alike for both joins, that is once.
+    texts = docs.select(F.struct("doc_id").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    lengths = docs.filter("doc_id is not null").groupBy("doc_id").agg(F.max(F.length(F.coalesce("text", F.lit("")))).alias("n"))
     placed = number_rows(lengths, ["doc_id"], folder)
     total = max(placed.count(), 1)
     before = placed.select(F.col("doc_id").alias("next_id"), F.pmod(F.col("position") - 1, F.lit(total)).alias("position"))
-    following = placed.join(before, "position").select(F.col("doc_id").alias("for_id"), "next_id", F.floor(F.col("n") / 4).alias("take"))
-    heads = texts.join(following, F.col("doc_id") == F.col("next_id")).groupBy("for_id", "next_id").agg(
+    following = placed.join(before, "position").select(
+        F.struct("doc_id").alias("for_key"), F.struct(F.col("next_id").alias("doc_id")).alias("next_key"),
+        F.floor(F.col("n") / 4).alias("take"))
+    heads = texts.join(following, F.col("key") == F.col("next_key")).groupBy("for_key", "next_key").agg(
         F.min(F.left("text", F.col("take"))).alias("head"))
     quarter = F.floor(F.length("text") / 4)
     edited = F.concat(F.left("text", F.length("text") - quarter), F.left(F.coalesce("head", F.lit("")), quarter))
-    return texts.join(heads, F.col("doc_id") == F.col("for_id"), "left").select("doc_id", "next_id", "text", edited.alias("edited"))
+    return texts.join(heads, F.col("key") == F.col("for_key"), "left").select(
+        "key.doc_id", F.col("next_key.doc_id").alias("next_id"), "text", edited.alias("edited"))
 
 
 def likeness(a: tuple[str, str], b: tuple[str, str]) -> Column:
