@@ -1,8 +1,7 @@
 """Byte-level byte-pair encoding and decoding by recursive DuckDB queries inside every task.
 
 A word starts as one row per byte. The query joins neighbouring rows with the merge table and, in
-each word, contracts the pair of lowest rank (the leftmost of equals), until no word has a pair
-left. Decoding joins ids with the vocabulary and strings their bytes together in order.
+each word, contracts the pair of lowest rank from left to right, until no word has a pair left. Decoding joins ids with the vocabulary and strings their bytes together in order.
 
 Odd input: a null text is read as empty and has no ids; every text decodes to its own UTF-8 bytes;
 other columns are ignored.
@@ -29,28 +28,31 @@ from opskpi.llm.tokens import Encoded, WordEncoder, take_runs
 # Where texts are cut before merging: the split pattern that belongs to the rank files.
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 DECODED_AT_ONCE = 1 << 17
-MERGED_AT_ONCE = 5_000
+MERGED_AT_ONCE = 1 << 17  # bytes of words, or one longer word
 
-# `bytes(word, place, id)` holds the single bytes. A word takes part in a step only while its last
-# step merged something, so its rows of the highest step are its tokens. A pair's rank and place
-# are one number, so the smallest number of a word is the leftmost pair of lowest rank.
+# `bytes(word, place, id)` holds the single bytes. The recursion keeps one row for each of them and
+# updates it in place; a byte that a merge took up has id -1. In each step, every word that changed in
+# the last one contracts its pair of lowest rank wherever it stands, from left to right. That is the
+# same as contracting the leftmost one again and again, as a longer token always has a higher rank
+# than its parts. Pairs overlap only in a run of one token, where every other one is taken.
 ENCODE = """
-WITH RECURSIVE state(step, word, place, id) AS (
-    SELECT 0, word, place, id FROM bytes
-  UNION ALL
-    SELECT s.step + 1, s.word, s.place, CASE WHEN s.place = b.best % 1099511627776 THEN b.merged ELSE s.id END
-    FROM state s JOIN (
-        SELECT word, min(m.merged * 1099511627776 + place) AS best, min(m.merged) AS merged,
-               arg_min(next_place, m.merged * 1099511627776 + place) AS gone
-        FROM (
-            SELECT word, place, id, lead(id) OVER w AS next_id, lead(place) OVER w AS next_place
-            FROM state WINDOW w AS (PARTITION BY word ORDER BY place)
-        ) p JOIN merges m ON m.first = p.id AND m.second = p.next_id
-        GROUP BY word
-    ) b ON b.word = s.word AND b.gone <> s.place
+WITH RECURSIVE state(word, place, id) USING KEY (word, place) AS (
+    SELECT word, place, id FROM bytes
+  UNION
+    SELECT word, unnest([place, next_place]), unnest([merged, -1]) FROM (
+        SELECT *, row_number() OVER (PARTITION BY word, run ORDER BY place) AS turn FROM (
+            SELECT *, n - row_number() OVER (PARTITION BY word ORDER BY place) AS run FROM (
+                SELECT p.word, p.place, p.next_place, p.n, m.merged, min(m.merged) OVER (PARTITION BY p.word) AS least
+                FROM (
+                    SELECT word, place, id, lead(id) OVER w AS next_id, lead(place) OVER w AS next_place, row_number() OVER w AS n
+                    FROM recurring.state WHERE id >= 0 AND word IN (SELECT word FROM state)
+                    WINDOW w AS (PARTITION BY word ORDER BY place)
+                ) p JOIN merges m ON m.first = p.id AND m.second = p.next_id
+            ) WHERE merged = least
+        )
+    ) WHERE turn % 2 = 1
 )
-SELECT word, id FROM state JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING (word, step)
-ORDER BY word, place
+SELECT word, id FROM state WHERE id >= 0 ORDER BY word, place
 """
 
 DECODE = """
@@ -71,11 +73,11 @@ class BytePairs:
 
     def __init__(self, path: str):
         self.ranks = read_ranks(path)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB", "temp_directory": ""})
         merges = [(self.ranks[t[:k]], self.ranks[t[k:]], rank) for t, rank in self.ranks.items()
                   for k in range(1, len(t)) if t[:k] in self.ranks and t[k:] in self.ranks]
         first, second, merged = (pa.array(x, pa.int32()) for x in zip(*merges, strict=True))
-        self._table("merges", first=first, second=second, merged=merged.cast(pa.int64()))
+        self._table("merges", first=first, second=second, merged=merged)
         self._table("vocabulary", id=pa.array(list(self.ranks.values()), pa.int32()),
                     hex=pa.array([t.hex() for t in self.ranks]))
         self.single = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
@@ -91,8 +93,11 @@ class BytePairs:
         whole = np.fromiter((self.ranks.get(w, -1) for w in words), np.int64, len(words))
         owners, ids = [np.flatnonzero(whole >= 0)], [whole[whole >= 0]]
         rest = np.flatnonzero(whole < 0)
-        for start in range(0, len(rest), MERGED_AT_ONCE):
-            part = rest[start:start + MERGED_AT_ONCE]
+        ends, start = np.cumsum(sizes[rest]), 0
+        while start < len(rest):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + MERGED_AT_ONCE, side="right")))
+            part, start = rest[start:stop], stop
             data = np.frombuffer(b"".join(words[k] for k in part), np.uint8)
             starts = np.cumsum(sizes[part]) - sizes[part]
             place = np.arange(len(data)) - np.repeat(starts, sizes[part])

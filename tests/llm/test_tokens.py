@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import random
+import resource
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,7 +10,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from opskpi.llm.byte_pairs import PATTERN, decode_documents, encode_documents, read_ranks
+from opskpi.llm.byte_pairs import PATTERN, BytePairs, decode_documents, encode_documents, read_ranks
 from opskpi.llm.packing import assign_sequences, cut_pieces, plan_slots
 from opskpi.llm.perfect_hash import PerfectHash
 from opskpi.llm.token_shards import read_document, read_shards, write_shards
@@ -100,3 +103,14 @@ def test_byte_pairs_equal_tiktoken_and_decode_back(make_docs, ranks):
     for i, text in rows:
         assert out[i].ids == coder.encode_ordinary(text or "")
         assert bytes(out[i].decoded) == (text or "").encode()
+
+
+def test_long_words_are_merged_in_little_memory(ranks):
+    pairs = BytePairs(ranks)
+    coder = tiktoken.Encoding("test", pat_str=PATTERN.pattern, mergeable_ranks=pairs.ranks, special_tokens={})
+    some = random.Random(2)
+    words = ["".join(some.choices("abcdefghijklmnopqrstuvwxyz", k=20_000)), "a" * 777, "ab" * 400 + "b", "漢字" * 300]
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+    ids, lengths = pairs.encode_words([w.encode() for w in words])
+    assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == [coder.encode_ordinary(w) for w in words]
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 100 << 10  # kilobytes
