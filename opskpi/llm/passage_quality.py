@@ -80,8 +80,10 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     passage = np.repeat(np.arange(len(begins)), sizes)
     kinds = len(CLASSES) + 1
     classes = np.bincount(passage * kinds + _class_table()[data], minlength=len(begins) * kinds)
-    pairs = (data[:-1].astype(np.int64) * 31 + data[1:]) % PAIR_BUCKETS if len(data) else np.zeros(0, np.int64)
-    hist = np.bincount(passage[:-1] * PAIR_BUCKETS + pairs, minlength=len(begins) * PAIR_BUCKETS)
+    # Both letters of a pair lie in one passage, so no text's features depend on the next one.
+    first = np.flatnonzero(passage[1:] == passage[:-1])
+    pairs = (data[first].astype(np.int64) * 31 + data[first + 1]) % PAIR_BUCKETS
+    hist = np.bincount(passage[first] * PAIR_BUCKETS + pairs, minlength=len(begins) * PAIR_BUCKETS)
     size = np.maximum(sizes, 1)[:, None]
     hist = hist.reshape(-1, PAIR_BUCKETS)
     features = np.hstack([

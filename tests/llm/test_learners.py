@@ -52,6 +52,15 @@ def test_passages_cover_the_whole_text():
     assert np.isfinite(features).all()
 
 
+def test_a_score_depends_on_its_text_alone():
+    rng = random.Random(6)
+    texts = [prose(rng, rng.randrange(1, 200)) + rng.choice(["", "$$$", "é"]) for _ in range(120)] + ["", "x"]
+    model = passage_quality.fit_mil(pa.array(texts), np.arange(len(texts)) % 2)
+    together = passage_quality.score_texts(pa.array(texts), model)
+    assert np.allclose(together[::-1], passage_quality.score_texts(pa.array(texts[::-1]), model), atol=1e-5)
+    assert np.allclose(together, [passage_quality.score_texts(pa.array([t]), model)[0] for t in texts], atol=1e-5)
+
+
 def test_sample_is_bounded_and_odd_rows_are_scored(spark, make_docs):
     docs = make_docs([(k, f"text {k}") for k in range(40)] + [(None, None), (40, None), (41, ""), (3, "text 3")],
                      extra=["score", "label"])
