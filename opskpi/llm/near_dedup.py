@@ -28,9 +28,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opskpi.functions.components import smallest_reachable
 from opskpi.llm.arrow_text import text_slices
-from opskpi.llm.components import smallest_reachable
 from opskpi.llm.minhash import least_matches, promising, shingle_sets, signatures
+from opskpi.llm.own_columns import keeps_columns
 
 FILTER_BITS = 1 << 24
 BITMAP_BITS = 1 << 15  # of each of Spark's bitmaps
@@ -268,6 +269,7 @@ def near_duplicates(docs: DataFrame, folder: str, settings: DedupSettings = Dedu
                          F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
+@keeps_columns
 def keep_one_of_each(docs: DataFrame, folder: str, settings: DedupSettings = DedupSettings()) -> DataFrame:
     """One document of every group of near-duplicates; columns as in `docs`.
 

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opskpi.llm.arrow_text import text_slices
+from opskpi.llm.own_columns import keeps_columns
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -38,7 +39,8 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")  # a number is tried from its first digit only
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-WORD, NO_WORD = regex.compile(r"[\p{L}\p{Nd}]+"), r"[^\p{L}\p{Nd}]+"
+# With combining marks, which many scripts write inside words and lower-casing can add to them.
+WORD, NO_WORD = regex.compile(r"[\p{L}\p{M}\p{Nd}]+"), r"[^\p{L}\p{M}\p{Nd}]+"
 
 SPAN = "array<struct<kind: string, start: int, end: int>>"
 SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -252,6 +254,7 @@ def find_personal_data(docs: DataFrame, carried: list[str], folder: str, rules:
     return found.join(spark.read.parquet(f"{folder}/marked"), "_row", "left").select(*carried, spans.alias("_spans"))
 
 
+@keeps_columns
 def sanitise(docs: DataFrame, folder: str, rules: Disclosure = Disclosure()) -> DataFrame:
     """The documents with every span generalised to its kind, as in `<email>`; columns as in `docs`."""
     carried = docs.columns

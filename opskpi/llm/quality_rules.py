@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opskpi.llm.own_columns import keeps_columns
+
 GAP = r"[ \t-\r]+"
 WINDOW = 8
 STRETCH = 1000  # words of a line whose variety is measured together
@@ -32,6 +34,12 @@ PHRASE = (r"(?<![\p{L}\p{Nd}])(?:(?:^\s*(?:copyright|©|\(c\))[^.!?]*\.?\s*)?all
           + "|".join(BOILERPLATE) + r")(?![\p{L}\p{Nd}])")
 
 
+# A heading, list item or quotation starts with a mark of its own; a table row stands between bars.
+STRUCTURE = r"^\s*(?:#{1,6}|[-*+>]|\d+[.)])\s+"
+TABLE_ROW = r"^\s*\|.*\|\s*$"
+CLOSED = r"[.!?:;…。！？：；؟۔।॥։\p{Pe}\p{Pf}\"']\s*$"
+
+
 @dataclass(frozen=True)
 class LineRules:
     """Limits of the rules; shares are of a line's characters or words unless said otherwise."""
@@ -40,10 +48,12 @@ class LineRules:
     max_repeat_percent: int = 30       # words inside repeated 8-word windows, of all words
     max_lost_share: float = 0.5        # characters on failed lines, of all characters on lines
     max_symbol_share: float = 0.08
+    max_symbols: int = 2               # fewer symbols are no litter, whatever their share
     max_separator_share: float = 0.15  # words that are a lone "|"
     max_upper_share: float = 0.5
     min_distinct_share: float = 0.2    # distinct words of each stretch per word, on lines of 10 words or more
-    fragment_words: int = 3            # shorter lines need closing punctuation
+    fragment_words: int = 3            # shorter lines need closing punctuation, or to be a heading
+    prose_words: int = 8               # a short line before one of so many words is its heading
     furniture_words: int = 40          # longer lines are prose even if they quote a boilerplate phrase
     min_phrase_share: float = 0.5      # characters in boilerplate phrases, on lines that fail for them
 
@@ -95,16 +105,25 @@ def _distinct_words(words: Column) -> Column:
         F.array_distinct(F.slice(words, start, F.lit(STRETCH)))))
 
 
-def line_fails(line: Column, words: Column, rules: LineRules) -> Column:
-    """Whether a line with at least one word breaks a rule; `words` are the line's words."""
+def line_fails(line: Column, words: Column, following: Column, rules: LineRules) -> Column:
+    """Whether a line with at least one word breaks a rule.
+
+    `words` are the line's words and `following` is how many the next line has. Marks that structure a
+    text (of headings, lists, quotations and tables) are no symbol litter.
+    """
     n = F.size(words)
     length = F.length(line)
+    in_table = line.rlike(TABLE_ROW)
+    inner = F.when(in_table, F.replace(line, F.lit("|"), F.lit(""))).otherwise(F.regexp_replace(line, STRUCTURE, ""))
+    symbols = _stripped(inner, "#*$%&|<>")
     return (
-        (_stripped(line, "#*$%&|<>") > rules.max_symbol_share * length)
+        # The first test is the cheap one, and few lines pass it.
+        ((_stripped(line, "#*$%&|<>") > rules.max_symbol_share * length) & (symbols > rules.max_symbols)
+         & (symbols > rules.max_symbol_share * length))
         | ((length >= 15) & (_stripped(line, r"\p{Lu}") > rules.max_upper_share * length))
-        | (F.size(F.filter(words, lambda w: w == "|")) > rules.max_separator_share * n)
+        | ((F.size(F.filter(words, lambda w: w == "|")) > rules.max_separator_share * n) & ~in_table)
         | ((n >= 10) & (_distinct_words(words) < rules.min_distinct_share * n))
-        | ((n < rules.fragment_words) & ~line.rlike(r"[.!?:;…。\"')\]]\s*$"))
+        | ((n < rules.fragment_words) & (following < rules.prose_words) & ~line.rlike(CLOSED) & ~line.rlike(STRUCTURE))
         | ((n <= rules.furniture_words) & F.lower(line).rlike(PHRASE)
            & (length - F.length(F.regexp_replace(F.lower(line), PHRASE, "")) > rules.min_phrase_share * length))
     )
@@ -124,7 +143,11 @@ def apply_rules(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
         lambda x: F.size(x["words"]) > 0,
     ))
     words = F.flatten("_cut.words")
-    good = F.filter("_cut", lambda x: ~line_fails(x["line"], x["words"], rules))["line"]
+
+    def following(i: Column) -> Column:
+        return F.coalesce(F.size(F.try_element_at(F.col("_cut"), i + 2)["words"]), F.lit(0))
+
+    good = F.filter("_cut", lambda x, i: ~line_fails(x["line"], x["words"], following(i), rules))["line"]
     counted = cut.select(
         *docs.columns,
         F.size(words).cast("long").alias("_n"),
@@ -154,6 +177,7 @@ def apply_rules(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     ).alias("_rules"))
 
 
+@keeps_columns
 def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """The documents that pass, with their failed lines removed; columns as in `docs`."""
     # The filter reads a row number so that Spark cannot move it below the rules and work out all

@@ -81,6 +81,16 @@ def test_short_names_and_identifiers_are_terms(make_docs, scratch):
         ["Kim", "c48x213", "q@x.example.com"]] * 4
 
 
+def test_names_with_combining_marks_are_whole_terms(make_docs, scratch):
+    # Made-up names that go with made-up addresses, in scripts that write marks inside words.
+    names = ["हिन्दीराम", "Jose\u0301lito", "İbrahimoğlu"]
+    rows = [(10 * n + k, f"On day {k} we heard {w} that {name} has u{n}@x.example.com {w} on day {k}")
+            for n, name in enumerate(names) for k, w in enumerate(["today", "often", "never", "later"])]
+    rows += [(100 + k, f"On day {k} we heard today often never later that somebody has it on day {k}") for k in range(90)]
+    out = {r.doc_id: r.text for r in sanitise(make_docs(rows), scratch + "/a").collect()}
+    assert {out[10 * n] for n in range(3)} == {"On day 0 we heard today that <term> has <email> today on day 0"}
+
+
 def test_odd_rows(make_docs, scratch):
     rows = [*enumerate(ODD_TEXTS), (None, "a@b.example"), (1, None)]
     out = sanitise(make_docs(rows), scratch + "/a").collect()

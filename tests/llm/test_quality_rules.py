@@ -70,5 +70,13 @@ def test_boilerplate_phrases_fail_only_lines_they_make_up(make_docs):
     assert (got[2].kept, got[2].lost_share) == (True, 0.0)
 
 
+def test_structure_of_a_clean_page_is_kept(make_docs):
+    page = ["## Usage", "* First item", "| name | age |", "Introduction", SENTENCE.strip(), "Chapter One", SENTENCE.strip() * 2,
+            "x = a[i] & b", "你好吗？", "- two words", "1. Mix well"]
+    litter = ["Home | News | Sport | Contact | Help", "$$$ ### &&& %%%", "* * * # # # | | |", "Read more"]
+    got = judged(make_docs([(1, "\n".join([*page, *litter]))]))
+    assert got[1].clean_text.split("\n") == page
+
+
 def test_empty_table(make_docs):
     assert apply_rules(make_docs([])).count() == 0
