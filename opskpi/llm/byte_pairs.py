@@ -93,6 +93,8 @@ class BytePairs:
         whole = np.fromiter((self.ranks.get(w, -1) for w in words), np.int64, len(words))
         owners, ids = [np.flatnonzero(whole >= 0)], [whole[whole >= 0]]
         rest = np.flatnonzero(whole < 0)
+        # Words of like length go together: a batch takes as many steps as its slowest word.
+        rest = rest[np.argsort(sizes[rest], kind="stable")]
         ends, start = np.cumsum(sizes[rest]), 0
         while start < len(rest):
             before = ends[start - 1] if start else 0
