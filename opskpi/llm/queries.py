@@ -167,11 +167,11 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version of it, compared with each other and the next document's."""
     folder = new_folder(spark, "fingerprints")
     edited = simhash.edit_documents(_table(spark, data_dir, "documents"), f"{folder}/order")
-    keys = ["doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias(
+    keys = ["key", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias(
         "edited_sha256"), F.xxhash64("text").alias("same")]
     both = edited.select(*keys, F.inline(F.array(
         F.struct(F.lit(False).alias("is_edited"), "text"), F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))))
-    names = ["doc_id", "next_id", "n_chars", "edited_sha256", "same"]
+    names = ["key", "next_id", "n_chars", "edited_sha256", "same"]
     simhash.fingerprints(both, [*names, "is_edited"]).write.parquet(f"{folder}/prints")
     prints = spark.read.parquet(f"{folder}/prints")
     of = {kind: [F.max(F.when(F.col("is_edited") == kind, F.col(half))).alias(("edited_" if kind else "") + half) for half in ("hi", "lo")]
@@ -179,12 +179,12 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     # A row for each row of the table: repeated documents were counted as one.
     docs = prints.groupBy(*names).agg(*of[False], *of[True], F.max("rows").alias("rows")).withColumn(
         "copy", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
-    following = prints.filter("not is_edited").groupBy(F.col("doc_id").alias("next_id")).agg(F.min(F.struct("hi", "lo")).alias("next")).select(
+    following = prints.filter("not is_edited").groupBy(F.col("key.doc_id").alias("next_id")).agg(F.min(F.struct("hi", "lo")).alias("next")).select(
         "next_id", F.col("next.hi").alias("next_hi"), F.col("next.lo").alias("next_lo"))
     within = simhash.count_within(docs.select("hi", "lo"))
     own = ("hi", "lo")
     return docs.join(following, "next_id", "left").join(within, ["hi", "lo"]).select(
-        "doc_id", "n_chars", "edited_sha256", simhash.as_text("hi", "lo").alias("fingerprint"),
+        "key.doc_id", "n_chars", "edited_sha256", simhash.as_text("hi", "lo").alias("fingerprint"),
         simhash.as_text("edited_hi", "edited_lo").alias("edited_fingerprint"),
         simhash.likeness(own, ("edited_hi", "edited_lo")).alias("near_edited"),
         simhash.likeness(own, ("next_hi", "next_lo")).alias("near_next"), F.col("near").alias("n_near"))

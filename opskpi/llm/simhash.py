@@ -112,7 +112,9 @@ def count_within(prints: DataFrame, radius: int = 3) -> DataFrame:
 
 
 def edit_documents(docs: DataFrame, folder: str) -> DataFrame:
-    """doc_id, next_id, text and `edited`: the text with its last quarter replaced by the next one's beginning.
+    """key, doc_id, next_id, text and `edited`: the text with its last quarter replaced by the next one's beginning.
+
+    Rows are laid out by `key`, which holds the id: grouping by it moves no text.
 
     The next document is that of the next greater id, and the first one after the last; of repeated
     ids, it is the least text. Without an id there is no next document, and the last quarter is only
@@ -132,7 +134,7 @@ def edit_documents(docs: DataFrame, folder: str) -> DataFrame:
     quarter = F.floor(F.length("text") / 4)
     edited = F.concat(F.left("text", F.length("text") - quarter), F.left(F.coalesce("head", F.lit("")), quarter))
     return texts.join(heads, F.col("key") == F.col("for_key"), "left").select(
-        "key.doc_id", F.col("next_key.doc_id").alias("next_id"), "text", edited.alias("edited"))
+        "key", "key.doc_id", F.col("next_key.doc_id").alias("next_id"), "text", edited.alias("edited"))
 
 
 def likeness(a: tuple[str, str], b: tuple[str, str]) -> Column:
