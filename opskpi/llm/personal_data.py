@@ -8,7 +8,8 @@ else reveals it, so it is marked wherever it stands in a document with the entit
 generalised together with it.
 
 A context is told by the characters around the entity and around the word, so copies of a passage
-are one context. The counts cover all documents.
+are one context. The counts cover all documents. Words are counted first: one that is in too many
+documents to reveal an entity, whatever they share, is never paired with it.
 
 Odd input: a null text is read as empty and has no spans; an empty corpus gives an empty result;
 repeated rows each get their own result; every other column is carried along untouched.
@@ -17,7 +18,7 @@ repeated rows each get their own result; every other column is carried along unt
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -46,6 +47,8 @@ SPAN = "array<struct<kind: string, start: int, end: int>>"
 SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 HELD = "array<struct<entity: bigint, text: bigint, mentions: bigint>>"
 PAIRS = 1 << 16  # rows of entities and terms that a task holds at a time
+COMMON_WORDS = 50_000  # most frequent words whose counts every task knows
+LONGEST_COMMON = 64    # characters; longer words are left out of these
 Span = tuple[str, int, int]
 
 
@@ -58,6 +61,10 @@ class Disclosure:
     contexts: int = 3
     share: float = 0.8
 
+    def most_documents(self, with_entity: int, total: int) -> float:
+        """A term in more documents than this cannot reach `share`, even if all of the entity's hold it."""
+        return 1.000001 * total ** (1 - self.share) * with_entity ** self.share
+
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     done = 0
@@ -120,10 +127,11 @@ def _words(text: str, spans: list[Span]) -> Iterator[tuple[str, int, int, bool]]
         yield m[0].lower(), start, end, k == len(covered) or end <= covered[k][0]
 
 
-def _together(text: str, spans: list[Span], wanted: Iterable[int], rules: Disclosure,
+def _together(text: str, spans: list[Span], wanted: dict[int, float], common: dict[str, int], rules: Disclosure,
               ) -> Iterator[tuple[int, str, int | None, int | None, int]]:
-    """(entity, term, around_entity, around_term, documents) for all words of a text with each wanted entity.
+    """(entity, term, around_entity, around_term, documents) for the words of a text with each wanted entity.
 
+    `wanted` has the most documents that a term of the entity may be in, `common` how many hold a word.
     A word next to several mentions has a context for each of them, any other word has one. Just one
     row of an entity and a term counts the document; words found only inside spans have no context.
     """
@@ -131,22 +139,24 @@ def _together(text: str, spans: list[Span], wanted: Iterable[int], rules: Disclo
         edge = text[max(0, start - rules.context_reach):start] + "\0" + text[end:end + rules.context_reach]
         return xxhash.xxh3_64_intdigest(edge) - 2**63
 
-    words = list(_words(text, spans))
+    most = max(wanted.values())
+    words = [word for word in _words(text, spans) if common.get(word[0], 0) <= most]
     free = [(start, end, term) for term, start, end, outside in words if outside]
     first = {term: around(start, end) for start, end, term in reversed(free)}
-    terms = dict.fromkeys(term for term, *_ in words)
+    terms = sorted({term for term, *_ in words}, key=lambda term: common.get(term, 0))
+    spread = [common.get(term, 0) for term in terms]
     mentions = _mentions(text, spans)
-    for entity in wanted:
+    for entity, limit in wanted.items():
         near = set()
         for start, end in mentions[entity]:
             edge, here = around(start, end), set()
             for a, b, term in free[bisect_left(free, (start - rules.reach,)):bisect_left(free, (end + rules.reach,))]:
-                if b <= end + rules.reach and term not in here:
+                if b <= end + rules.reach and term not in here and common.get(term, 0) <= limit:
                     here.add(term)
                     yield entity, term, edge, around(a, b), int(term not in near)
             near |= here
         edge = around(*mentions[entity][0])
-        for term in terms:
+        for term in terms[:bisect_right(spread, limit)]:
             if term not in near:
                 yield entity, term, edge if term in first else None, first.get(term), 1
 
@@ -182,8 +192,13 @@ def _span_tuples(spans: list[dict]) -> list[Span]:
     return [(s["kind"], s["start"], s["end"]) for s in spans]
 
 
-def count_together(texts: DataFrame, rules: Disclosure) -> DataFrame:
-    """(entity, with_entity, term, both, contexts) over whole documents, from `_text`, `_spans` and `_wanted`."""
+def count_together(texts: DataFrame, words: DataFrame, total: int, rules: Disclosure) -> DataFrame:
+    """(entity, with_entity, term, both, contexts) over whole documents, from `_text`, `_spans` and `_wanted`.
+
+    Left out are terms among the most frequent `words` that are in too many documents for the entity.
+    """
+    frequent = words.filter(F.length("word") <= LONGEST_COMMON).orderBy(F.desc("with_term"), "word").limit(COMMON_WORDS)
+    common = texts.sparkSession.sparkContext.broadcast({row["word"]: row["with_term"] for row in frequent.collect()})
     names = ("entity", "with_entity", "term", "around_entity", "around_term", "documents")
     types = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64())
 
@@ -191,7 +206,8 @@ def count_together(texts: DataFrame, rules: Disclosure) -> DataFrame:
         for rows, _ in text_slices(batches, column="_text"):
             for row in rows.to_pylist():
                 spread = {w["entity"]: w["with_entity"] for w in row["_wanted"]}
-                for entity, *rest in _together(row["_text"], _span_tuples(row["_spans"]), spread, rules):
+                limits = {entity: rules.most_documents(n, total) for entity, n in spread.items()}
+                for entity, *rest in _together(row["_text"], _span_tuples(row["_spans"]), limits, common.value, rules):
                     yield entity, spread[entity], *rest
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,15 +221,18 @@ def count_together(texts: DataFrame, rules: Disclosure) -> DataFrame:
         F.sum("documents").alias("both"), F.count("around_term").alias("contexts"))
 
 
-def revealing_terms(texts: DataFrame, docs: DataFrame, total: int, rules: Disclosure) -> DataFrame:
-    """(entity, term) where the term gives away at least `share` of the entity's information."""
-    together = count_together(texts, rules).filter(F.col("contexts") >= rules.contexts)
-    # Words are counted before any join, so a common word is one row however many documents have it.
+def count_words(docs: DataFrame) -> DataFrame:
+    """word and with_term: how many documents hold it."""
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), NO_WORD))).alias("word"))
-    spread = words.groupBy("word").agg(F.count("*").alias("with_term"))
+    return words.groupBy("word").agg(F.count("*").alias("with_term"))
+
+
+def revealing_terms(texts: DataFrame, words: DataFrame, total: int, rules: Disclosure) -> DataFrame:
+    """(entity, term) where the term gives away at least `share` of the entity's information."""
+    together = count_together(texts, words, total, rules).filter(F.col("contexts") >= rules.contexts)
     information = F.log2(F.lit(float(total)) / F.col("with_entity"))
     shared = F.log2(F.col("both") * F.lit(float(total)) / (F.col("with_term") * F.col("with_entity")))
-    return together.join(spread, (F.col("term") == F.col("word")) & (shared >= rules.share * information)).select(
+    return together.join(words, (F.col("term") == F.col("word")) & (shared >= rules.share * information)).select(
         "entity", "term")
 
 
@@ -246,7 +265,9 @@ def find_personal_data(docs: DataFrame, carried: list[str], folder: str, rules:
     held.select("_row", "entity").join(wanted, "entity").write.parquet(f"{folder}/wanted")
     held = spark.read.parquet(f"{folder}/wanted")
     by_row = held.groupBy("_row").agg(F.collect_list(F.struct("entity", "with_entity")).alias("_wanted"))
-    revealing_terms(texts.join(by_row, "_row"), docs, total, rules).write.parquet(f"{folder}/revealing")
+    count_words(docs).write.parquet(f"{folder}/words")
+    words = spark.read.parquet(f"{folder}/words")
+    revealing_terms(texts.join(by_row, "_row"), words, total, rules).write.parquet(f"{folder}/revealing")
     revealing = held.join(spark.read.parquet(f"{folder}/revealing"), "entity").groupBy("_row").agg(
         F.collect_set("term").alias("_revealing"))
     mark_terms(texts.join(revealing, "_row")).write.parquet(f"{folder}/marked")

@@ -6,7 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from odd_texts import ODD_TEXTS
 
-from opskpi.llm.personal_data import find_personal_data, fixed_formats, sanitise
+from opskpi.llm import personal_data
+from opskpi.llm.personal_data import Disclosure, find_personal_data, fixed_formats, sanitise
 
 # The formats as plain patterns; the addresses and numbers below are made up for the tests.
 PATTERNS = {
@@ -91,6 +92,25 @@ def test_names_with_combining_marks_are_whole_terms(make_docs, scratch):
     assert {out[10 * n] for n in range(3)} == {"On day 0 we heard today that <term> has <email> today on day 0"}
 
 
+def test_words_too_common_to_reveal_an_entity_are_never_paired_with_it(make_docs, scratch, monkeypatch):
+    # Made-up pages: many addresses each, a few made-up names, and words that every page has.
+    everyday = " ".join(f"everyday{n}" for n in range(200))
+    rows = [(k, f"{k} {everyday} " + " ".join(f"day{k} name{n} u{n}@x.example.com {k}" for n in range(20))) for k in range(5)]
+    rows += [(k, f"{everyday} {k}") for k in range(10, 200)]
+    pairs = list(personal_data._together(rows[0][1], fixed_formats(rows[0][1]), {
+        e: Disclosure().most_documents(5, len(rows)) for e in personal_data._mentions(rows[0][1], fixed_formats(rows[0][1]))},
+        {f"everyday{n}": len(rows) for n in range(200)}, Disclosure()))
+    assert pairs and not any(term.startswith("everyday") for _, term, *_ in pairs)
+
+    def marked(name):
+        found = find_personal_data(make_docs(rows), ["doc_id"], f"{scratch}/{name}").collect()
+        return sorted((r.doc_id, [tuple(s) for s in r._spans]) for r in found)
+
+    counted_first = marked("a")
+    monkeypatch.setattr(personal_data, "COMMON_WORDS", 0)  # pairs every word, as nothing is known to be common
+    assert counted_first == marked("b") and any(kind == "term" for _, spans in counted_first for kind, *_ in spans)
+
+
 def test_odd_rows(make_docs, scratch):
     rows = [*enumerate(ODD_TEXTS), (None, "a@b.example"), (1, None)]
     out = sanitise(make_docs(rows), scratch + "/a").collect()
