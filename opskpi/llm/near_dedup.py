@@ -13,8 +13,9 @@
 Pairs never leave a task: a block returns the nodes worth checking, then links that join them.
 
 Odd input: a text without words has no shingles and is linked with nothing; rows without doc_id
-are linked with nothing and kept; rows that repeat a doc_id are judged each by its own text;
-other columns are ignored.
+are linked with nothing and kept; other columns are ignored. `near_duplicates` takes rows that repeat
+a doc_id for one document, so the groups of their texts may join; `keep_one_of_each` numbers the rows
+itself and judges each by its own text.
 """
 
 from __future__ import annotations
@@ -83,11 +84,12 @@ def _blocks(members: DataFrame, nodes: DataFrame, settings: DedupSettings) -> Da
     """One row for each block of a bucket, with its nodes' components and signatures."""
     parts = F.ceil(F.col("n") / settings.block)
     return (
-        members.join(nodes.select("node", "signature"), "node")
+        members.join(nodes.select("node", "n_shingles", "signature"), "node")
         .withColumn("block", F.pmod(F.xxhash64("node"), parts))
         .groupBy("band", "bucket", "block")
         .agg(F.max("n").alias("n"), F.collect_list("node").alias("nodes"),
-             F.collect_list("component").alias("components"), F.collect_list("signature").alias("signatures"))
+             F.collect_list("component").alias("components"), F.collect_list("n_shingles").alias("sizes"),
+             F.collect_list("signature").alias("signatures"))
     )
 
 
@@ -95,12 +97,13 @@ def _worth_checking(pairs: DataFrame, settings: DedupSettings) -> DataFrame:
     """(check, node): nodes with a promising partner of another component in the same pair of blocks.
 
     A pair counts only in the first band that it shares. Blocks without a right side meet themselves.
+    Sets whose sizes alone rule out a link are not compared.
     """
     bounds = least_matches(settings.bands * settings.rows, settings.batch, settings.percent / 100, settings.miss)
 
-    def side(row: dict, name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def side(row: dict, name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         signed = np.frombuffer(b"".join(row[name + "signatures"]), np.uint32)
-        return (np.array(row[name + "nodes"]), np.array(row[name + "components"]),
+        return (np.array(row[name + "nodes"]), np.array(row[name + "components"]), np.array(row[name + "sizes"]),
                 signed.reshape(len(row[name + "nodes"]), -1))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,15 +111,16 @@ def _worth_checking(pairs: DataFrame, settings: DedupSettings) -> DataFrame:
             checks, found = [], []
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1).to_pylist()[0]
-                nodes, components, signed = side(row, "")
+                nodes, components, sizes, signed = side(row, "")
                 if row["right_nodes"] is None:
-                    others, other_components, other_signed = nodes, components, signed
+                    others, other_components, other_sizes, other_signed = nodes, components, sizes, signed
                     i, j = np.triu_indices(len(nodes), 1)
                 else:
-                    others, other_components, other_signed = side(row, "right_")
+                    others, other_components, other_sizes, other_signed = side(row, "right_")
                     i, j = np.indices((len(nodes), len(others))).reshape(2, -1)
-                apart = components[i] != other_components[j]
-                i, j = i[apart], j[apart]
+                least, most = np.minimum(sizes[i], other_sizes[j]), np.maximum(sizes[i], other_sizes[j])
+                open_pairs = (components[i] != other_components[j]) & (100 * least >= settings.percent * most)
+                i, j = i[open_pairs], j[open_pairs]
                 good = promising(signed, other_signed, i, j, bounds)
                 i, j = i[good], j[good]
                 banded = (signed[i] == other_signed[j]).reshape(len(i), settings.bands, settings.rows).all(2)
@@ -167,7 +171,7 @@ def link_sets(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[t
     shared, code, times = np.unique(every, return_inverse=True, return_counts=True)
     common = np.cumsum(times > 1) - 1
     some = times[code] > 1
-    both = np.zeros((len(sets), len(sets)), np.float32)
+    both = np.zeros((len(sets), len(sets)), np.int64)
     code, owner = common[code[some]], owner[some]
     order = np.argsort(code, kind="stable")
     code, owner = code[order], owner[order]
@@ -175,7 +179,7 @@ def link_sets(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[t
         a, b = np.searchsorted(code, [start, start + 4096])
         held = np.zeros((len(sets), 4096), np.float32)
         held[owner[a:b], code[a:b] - start] = 1
-        both += held @ held.T
+        both += (held @ held.T).astype(np.int64)
     united = sizes[:, None] + sizes[None, :] - both
     linked = (100 * both >= percent * united) & (united > 0)
     links, left = [], np.ones(len(sets), bool)
@@ -211,7 +215,7 @@ def _links(checks: DataFrame, sets: DataFrame, settings: DedupSettings) -> DataF
     return grouped.select("nodes", "sets").mapInArrow(verify, "a long, b long").distinct()
 
 
-RIGHT = ("nodes", "components", "signatures")
+RIGHT = ("nodes", "components", "sizes", "signatures")
 
 
 def _with_right(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -230,8 +234,8 @@ def near_duplicates(docs: DataFrame, folder: str, settings: DedupSettings = Dedu
 
     signed = saved(sign_documents(docs, settings), "signed")
     usable = signed.filter("n_shingles > 0 and doc_id is not null")
-    one = usable.groupBy("set_id").agg(F.min(F.struct("doc_id", "signature")).alias("one"))
-    nodes = saved(one.select("set_id", F.col("one.doc_id").alias("node"), "one.signature"), "nodes")
+    one = usable.groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("one"))
+    nodes = saved(one.select("set_id", F.col("one.doc_id").alias("node"), "one.n_shingles", "one.signature"), "nodes")
     members = saved(_bucket_members(nodes, settings), "members")
 
     def check(pairs: DataFrame, name: str) -> DataFrame:

@@ -3,11 +3,12 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 from odd_texts import ODD_TEXTS
 
 from opskpi.functions.components import smallest_reachable
-from opskpi.llm.near_dedup import DedupSettings, keep_one_of_each, near_duplicates
+from opskpi.llm.near_dedup import DedupSettings, keep_one_of_each, link_sets, near_duplicates
 
 WORD = re.compile(r"[^ \t-\r]+")
 
@@ -52,6 +53,14 @@ def test_groups_equal_all_pairs(make_docs, scratch, block):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in out.collect()} == groups(rows)
 
 
+def test_large_sets_at_exactly_the_limit_are_linked():
+    # 671,097 of 894,796 shingles are shared, which is exactly 75 percent; one less is not enough.
+    shared, united = 671_097, 894_796
+    every = np.arange(united, dtype=np.uint64)
+    assert link_sets(np.array([1, 2]), [every, every[:shared]], 75) == [(2, 1)]
+    assert link_sets(np.array([1, 2]), [every, every[:shared - 1]], 75) == []
+
+
 def test_missing_and_repeated_ids(make_docs, scratch):
     text = "one two three four five six seven"
     docs = make_docs([(None, text), (1, text), (1, text), (2, text.upper()), (2, "other words"), (3, None)])
