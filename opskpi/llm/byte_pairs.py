@@ -123,8 +123,16 @@ class BytePairs:
         ends = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(counts))]
         return take_runs(ids, (np.cumsum(lengths) - lengths)[pieces], sizes), np.diff(ends)
 
-    def decode(self, ids: np.ndarray, lengths: np.ndarray) -> list[bytes]:
-        """The bytes that each run of ids stands for."""
+    def decode(self, ids: np.ndarray, lengths: np.ndarray) -> Iterator[list[bytes]]:
+        """The bytes that each run of ids stands for, in lists of bounded size (or of one longer text)."""
+        ends, start = np.cumsum(lengths), 0
+        while start < len(lengths):
+            base = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, base + DECODED_AT_ONCE, side="right")))
+            yield self._decode_part(ids[base:ends[stop - 1]], lengths[start:stop])
+            start = stop
+
+    def _decode_part(self, ids: np.ndarray, lengths: np.ndarray) -> list[bytes]:
         owner = np.repeat(np.arange(len(lengths)), lengths)
         self._table("tokens", text=pa.array(owner, pa.int32()), place=pa.array(np.arange(len(ids)), pa.int32()),
                     id=pa.array(ids.astype(np.int32)))
@@ -139,16 +147,17 @@ def byte_pairs(ranks: str) -> tuple[BytePairs, WordEncoder]:
     return pairs, WordEncoder(pairs.encode_texts, np.uint32)
 
 
+def _id_lists(ids: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(ids.astype(np.int32)))
+
+
 def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     """doc_id and ids of every document's whole text."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_pairs(ranks)[1]
         for rows, texts in text_slices(batches):
-            ids, lengths = encoder.encode(texts)
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(ids.astype(np.int32)))
-            yield pa.record_batch([rows.column("doc_id"), lists], ["doc_id", "ids"])
+            yield pa.record_batch([rows.column("doc_id"), _id_lists(*encoder.encode(texts))], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
@@ -159,15 +168,30 @@ def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = byte_pairs(ranks)[0]
         for batch in batches:
-            ends = np.cumsum(pc.list_value_length(batch.column("ids")).to_numpy(zero_copy_only=False))
-            start = 0
-            while start < batch.num_rows:
-                base = ends[start - 1] if start else 0
-                stop = max(start + 1, int(np.searchsorted(ends, base + DECODED_AT_ONCE, side="right")))
-                part = batch.slice(start, stop - start)
-                lengths = np.diff(np.append(base, ends[start:stop])).astype(np.int64)
-                texts = pairs.decode(part.column("ids").flatten().to_numpy(), lengths)
+            lengths = pc.list_value_length(batch.column("ids")).to_numpy(zero_copy_only=False).astype(np.int64)
+            done = 0
+            for texts in pairs.decode(batch.column("ids").flatten().to_numpy(), lengths):
+                part = batch.slice(done, len(texts))
                 yield pa.record_batch([*part.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
-                start = stop
+                done += len(texts)
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
+
+
+def round_trip(docs: DataFrame, ranks: str) -> DataFrame:
+    """doc_id, ids and decoded, as from `encode_documents` and `decode_documents`, in one pass.
+
+    Both steps share a worker process and its tables, which takes half the memory of two.
+    """
+    def there_and_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, encoder = byte_pairs(ranks)
+        for rows, texts in text_slices(batches):
+            ids, lengths = encoder.encode(texts)
+            lists, done = _id_lists(ids, lengths), 0
+            for decoded in pairs.decode(ids, lengths):
+                yield pa.record_batch([rows.column("doc_id").slice(done, len(decoded)), lists.slice(done, len(decoded)),
+                                       pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
+                done += len(decoded)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        there_and_back, "doc_id long, ids array<int>, decoded binary")

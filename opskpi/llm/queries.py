@@ -138,9 +138,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's byte-pair ids and of the text decoded from them."""
-    ranks = _vocabulary("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_pairs.encode_documents(_table(spark, data_dir, "documents"), ranks)
-    return byte_pairs.decode_documents(encoded, ranks).select(
+    documents = _table(spark, data_dir, "documents")
+    return byte_pairs.round_trip(documents, _vocabulary("byte_bpe_multi_50k.tiktoken")).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -10,7 +10,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from opskpi.llm.byte_pairs import PATTERN, BytePairs, decode_documents, encode_documents, read_ranks
+from opskpi.llm.byte_pairs import PATTERN, BytePairs, decode_documents, encode_documents, read_ranks, round_trip
 from opskpi.llm.packing import assign_sequences, cut_pieces, plan_slots
 from opskpi.llm.perfect_hash import PerfectHash
 from opskpi.llm.token_shards import read_document, read_shards, write_shards
@@ -99,7 +99,9 @@ def test_packed_pieces_rebuild_every_document(spark, make_docs, vocabulary, scra
 def test_byte_pairs_equal_tiktoken_and_decode_back(make_docs, ranks):
     rows = list(enumerate([*ODD_TEXTS, "\x00 control", "a​b", "aaaaaaaabaaaaaaaab" * 40]))
     coder = tiktoken.Encoding("test", pat_str=PATTERN.pattern, mergeable_ranks=read_ranks(ranks), special_tokens={})
-    out = {r.doc_id: r for r in decode_documents(encode_documents(make_docs(rows, extra=["ids"]), ranks), ranks).collect()}
+    docs = make_docs(rows, extra=["ids"])
+    out = {r.doc_id: r for r in decode_documents(encode_documents(docs, ranks), ranks).collect()}
+    assert {r.doc_id: r for r in round_trip(docs, ranks).collect()} == out
     for i, text in rows:
         assert out[i].ids == coder.encode_ordinary(text or "")
         assert bytes(out[i].decoded) == (text or "").encode()
