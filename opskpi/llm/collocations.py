@@ -19,6 +19,7 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -30,10 +31,9 @@ from pyspark.sql import functions as F
 from opskpi.llm import count_automata
 from opskpi.llm.arrow_text import text_slices
 
-SLICE = 16 << 20          # bytes of text that are counted at once
 FILTER_BITS = 1 << 26
 SPARK_BITMAP = 1 << 15    # bits of each bitmap that Spark makes
-HELD = 1 << 19            # runs that a task counts before it passes an automaton on
+HELD = 1 << 18            # runs that a task counts before it passes an automaton on
 SAMPLED, PLACES = 1000, 64  # texts, and places in each, that the ranges of first words are estimated from
 WORD, GAP, BREAK = 0, 1, 2
 
@@ -82,7 +82,7 @@ def cut_words(texts: pa.Array) -> CutWords:
     words = pa.BinaryArray.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
     text_starts = np.cumsum([0, *(len(p) + 1 for p in parts[:-1])]) if parts else np.zeros(0, np.int64)
     return CutWords(words.dictionary.to_pylist(), words.indices.to_numpy(), np.searchsorted(text_starts, starts, side="right") - 1,
-                    np.cumsum(kinds == BREAK)[starts] if len(starts) else starts)
+                    np.cumsum(kinds == BREAK, dtype=np.int32)[starts] if len(starts) else starts)
 
 
 def _frequent(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
@@ -113,6 +113,14 @@ def _languages(rows: pa.RecordBatch) -> list[str]:
     return ["und" if lang is None else lang for lang in rows.column("lang").to_pylist()]
 
 
+def count_runs(batches: Iterable[pa.RecordBatch], bits: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
+    """(run, times): hashes of the runs of `length` words, counted for a slice of text at a time."""
+    for rows, texts in text_slices(batches):
+        *_, (_, hashes) = run_hashes(cut_words(texts), _languages(rows), bits, length)
+        found, times = np.unique(hashes, return_counts=True)
+        yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(times)], ["run", "times"])
+
+
 def frequent_runs(docs: DataFrame, rules: PhraseRules) -> np.ndarray:
     """Bitmap of the hashes of all runs that occur often enough, and few others."""
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
@@ -120,10 +128,7 @@ def frequent_runs(docs: DataFrame, rules: PhraseRules) -> np.ndarray:
         known = docs.sparkSession.sparkContext.broadcast(bits)
 
         def count(batches: Iterable[pa.RecordBatch], length: int = length, known=known) -> Iterator[pa.RecordBatch]:
-            for rows, texts in text_slices(batches, SLICE):
-                *_, (_, hashes) = run_hashes(cut_words(texts), _languages(rows), known.value, length)
-                found, times = np.unique(hashes, return_counts=True)
-                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(times)], ["run", "times"])
+            return count_runs(batches, known.value, length)
 
         bit = F.col("run").bitwiseAND(F.lit(FILTER_BITS - 1))
         often = docs.mapInArrow(count, "run long, times long").groupBy("run").agg(F.sum("times").alias("times")).filter(
@@ -142,7 +147,7 @@ def frequent_runs(docs: DataFrame, rules: PhraseRules) -> np.ndarray:
 def first_word_ranges(docs: DataFrame, ranges: int) -> list[tuple[str, ...]]:
     """Pairs of words that split all phrases into about equal ranges. They share out the work and change no result."""
     def some(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_slices(batches, SLICE):
+        for _, texts in text_slices(batches):
             cut = cut_words(texts)
             at = np.linspace(0, max(len(cut.code) - 2, 0), PLACES * len(texts)).astype(int) if len(cut.code) > 1 else np.zeros(0, int)
             pairs = [[cut.distinct[cut.code[k + j]].decode() for k in at] for j in (0, 1)]
@@ -158,15 +163,14 @@ def shard_automata(docs: DataFrame, bits: np.ndarray, bounds: list[tuple[str, ..
     names = ["lang", "range", "automaton", "words"]
 
     def pack(counts: Counter, words: Counter) -> pa.RecordBatch:
-        parts: dict[tuple[str, int], list] = {(lang, 0): [] for lang in words}
-        for (lang, *run), times in sorted(counts.items()):
-            parts.setdefault((lang, bisect_right(bounds, tuple(run))), []).append((tuple(run), times))
-        rows = [(lang, at, pickle.dumps(count_automata.build(runs)), words[lang] if at == 0 else 0) for (lang, at), runs in parts.items()]
+        rows = [(lang, 0, pickle.dumps(count_automata.build([])), n) for lang, n in words.items()]
+        for (lang, at), runs in groupby(sorted(counts), lambda run: (run[0], bisect_right(bounds, run[1:]))):
+            rows.append((lang, at, pickle.dumps(count_automata.build((run[1:], counts[run]) for run in runs)), 0))
         return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int32(), pa.binary(), pa.int64()))], names)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, words = Counter(), Counter()
-        for rows, texts in text_slices(batches, SLICE):
+        for rows, texts in text_slices(batches):
             cut, langs = cut_words(texts), _languages(rows)
             for text, times in zip(*np.unique(cut.text, return_counts=True)):
                 words[langs[text]] += int(times)

@@ -2,8 +2,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -72,6 +75,21 @@ def test_products_beyond_64_bits_are_exact(spark, scratch, monkeypatch):
     assert tuple(row) == ("en", 1, "x y", a, left, right, n, 1000 * a * n // (left * right))
 
 
+def test_counting_runs_takes_little_memory():
+    """A task's work arrays stay small, however much text comes in one batch."""
+    text = " ".join(f"w{k % 997}" for k in range(1000))
+    batch = pa.record_batch([pa.array(["en"] * 5000), pa.array([text] * 5000)], ["lang", "text"])
+    every_run = np.full(collocations.FILTER_BITS // 8, 255, np.uint8)
+    tracemalloc.start()
+    try:
+        total = sum(found.column("times").to_numpy().sum() for found in collocations.count_runs([batch], every_run, 2))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert total == 5000 * 999
+    assert most < 160 << 20
+
+
 def test_empty_table(spark, scratch):
     assert collocations.collocations(documents(spark, []), scratch + "/run").collect() == []
 
