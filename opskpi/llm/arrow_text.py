@@ -12,6 +12,16 @@ import xxhash
 SLICE_BYTES = 4 << 20
 
 
+def released(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches; after each, what Arrow no longer uses goes back to the system.
+
+    Worker processes live on through many tasks, and would keep the most that any of them needed.
+    """
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES,
                 column: str = "text") -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Cut batches so that a slice holds at most `max_bytes` of text, or one longer text.
@@ -19,7 +29,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES,
     Yields each slice with its texts, null read as empty. Work arrays made from a slice are a
     small multiple of its size, so a task's memory does not depend on the number of documents.
     """
-    for batch in batches:
+    for batch in released(batches):
         texts = pc.fill_null(batch.column(column), "")
         ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
         start = 0

@@ -30,12 +30,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opskpi.functions.components import smallest_reachable
-from opskpi.llm.arrow_text import text_slices
+from opskpi.llm.arrow_text import released, text_slices
 from opskpi.llm.minhash import least_matches, promising, shingle_sets, signatures
 from opskpi.llm.own_columns import keeps_columns
 
 FILTER_BITS = 1 << 24
 BITMAP_BITS = 1 << 15  # of each of Spark's bitmaps
+SLICE = 1 << 20  # bytes of text that are cut into shingles at once
 SIGNED = "doc_id long, n_shingles long, set_id binary, signature binary"
 
 
@@ -58,7 +59,7 @@ def sign_documents(docs: DataFrame, settings: DedupSettings) -> DataFrame:
     """Set size, identity of the shingle set and MinHash signature of every document."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, SLICE):
             shingles, offsets = shingle_sets(texts)
             signed = signatures(shingles, offsets, settings.bands * settings.rows)
             sets = [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
@@ -107,7 +108,7 @@ def _worth_checking(pairs: DataFrame, settings: DedupSettings) -> DataFrame:
                 signed.reshape(len(row[name + "nodes"]), -1))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             checks, found = [], []
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1).to_pylist()[0]
@@ -134,6 +135,11 @@ def _worth_checking(pairs: DataFrame, settings: DedupSettings) -> DataFrame:
     return pairs.mapInArrow(compare, "check string, node long")
 
 
+def _is_set(packed: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the bits at these places are set, in bytes made by `np.packbits`."""
+    return packed[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1 > 0
+
+
 def _shingle_table(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """(node, shingles): the full shingle sets of the wanted documents, and of a few others.
 
@@ -150,9 +156,8 @@ def _shingle_table(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     packed = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.unpackbits(packed.value).astype(bool)
-        chosen = (batch.filter(pa.array(held[batch.column("at").to_numpy()])) for batch in batches)
-        for rows, texts in text_slices(chosen):
+        chosen = (batch.filter(pa.array(_is_set(packed.value, batch.column("at").to_numpy()))) for batch in batches)
+        for rows, texts in text_slices(chosen, SLICE):
             shingles, offsets = shingle_sets(texts)
             yield pa.record_batch([rows.column("node"), pa.array(
                 [shingles[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary())],
@@ -201,7 +206,7 @@ def _links(checks: DataFrame, sets: DataFrame, settings: DedupSettings) -> DataF
     """(a, b): exact links among the nodes of each check."""
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             links: list[tuple[int, int]] = []
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1).to_pylist()[0]

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from opskpi.llm.arrow_text import owner_of, text_slices
 
 PASSAGE_BYTES = 400
+SLICE = 1 << 20  # bytes of text that are encoded at once; the work arrays take about 50 times as much
 PAIR_BUCKETS = 192
 CLASSES = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\n\t\r", ".,;:?'\"-()",
            "!", "|", "#*$%&", "<>{}[]\\/=_@~^`+")
@@ -119,7 +120,7 @@ def _gradients(m: MilModel, x: np.ndarray, offsets: np.ndarray, y: np.ndarray) -
 
 def fit_mil(texts: pa.Array, labels: np.ndarray, settings: MilSettings = MilSettings()) -> MilModel:
     """Learn encoder, attention and scorer together with Adam over small batches of documents."""
-    parts = [encode_passages(part) for _, part in text_slices([pa.record_batch([texts], ["text"])])]
+    parts = [encode_passages(part) for _, part in text_slices([pa.record_batch([texts], ["text"])], SLICE)]
     bags = [x[a:b] for x, offsets in parts for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
     random = np.random.default_rng(11)
     width = PAIR_BUCKETS + len(CLASSES) + 3
@@ -159,7 +160,7 @@ def quality_scores(docs: DataFrame, model: MilModel) -> DataFrame:
     """doc_id and score (0 to 1) of every document, from its whole text."""
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, SLICE):
             yield pa.record_batch([rows.column("doc_id"), pa.array(score_texts(texts, model))], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
@@ -169,7 +170,7 @@ def keep_good_documents(docs: DataFrame, model: MilModel, min_score: float) -> D
     """The documents that score at least `min_score`, all their columns as they came."""
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, SLICE):
             yield rows.filter(pa.array(score_texts(texts, model) >= min_score))
 
     return docs.mapInArrow(keep, docs.schema)

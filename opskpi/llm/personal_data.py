@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from opskpi.llm.arrow_text import text_slices
+from opskpi.llm.arrow_text import released, text_slices
 from opskpi.llm.own_columns import keeps_columns
 
 KINDS = ("email", "ip", "card", "phone")
@@ -281,7 +281,7 @@ def sanitise(docs: DataFrame, folder: str, rules: Disclosure = Disclosure()) ->
     carried = docs.columns
 
     def replace(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             texts = batch.column("text")
             touched = pc.fill_null(pc.greater(pc.list_value_length(batch.column("_spans")), 0), False)
             changed = []
