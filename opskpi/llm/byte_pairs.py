@@ -56,8 +56,7 @@ SELECT word, id FROM state WHERE id >= 0 ORDER BY word, place
 """
 
 DECODE = """
-SELECT unhex(coalesce(string_agg(v.hex, '' ORDER BY t.place), '')) AS decoded
-FROM tokens t JOIN vocabulary v USING (id) GROUP BY t.text ORDER BY t.text
+SELECT token FROM tokens JOIN vocabulary USING (id) ORDER BY place
 """
 
 
@@ -79,7 +78,7 @@ class BytePairs:
         first, second, merged = (pa.array(x, pa.int32()) for x in zip(*merges, strict=True))
         self._table("merges", first=first, second=second, merged=merged)
         self._table("vocabulary", id=pa.array(list(self.ranks.values()), pa.int32()),
-                    hex=pa.array([t.hex() for t in self.ranks]))
+                    token=pa.array(list(self.ranks), pa.binary()))
         self.single = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
 
     def _table(self, name: str, **columns: pa.Array) -> None:
@@ -123,8 +122,8 @@ class BytePairs:
         ends = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(counts))]
         return take_runs(ids, (np.cumsum(lengths) - lengths)[pieces], sizes), np.diff(ends)
 
-    def decode(self, ids: np.ndarray, lengths: np.ndarray) -> Iterator[list[bytes]]:
-        """The bytes that each run of ids stands for, in lists of bounded size (or of one longer text)."""
+    def decode(self, ids: np.ndarray, lengths: np.ndarray) -> Iterator[pa.Array]:
+        """The bytes that each run of ids stands for, in arrays of bounded size (or of one longer text)."""
         ends, start = np.cumsum(lengths), 0
         while start < len(lengths):
             base = ends[start - 1] if start else 0
@@ -132,12 +131,11 @@ class BytePairs:
             yield self._decode_part(ids[base:ends[stop - 1]], lengths[start:stop])
             start = stop
 
-    def _decode_part(self, ids: np.ndarray, lengths: np.ndarray) -> list[bytes]:
-        owner = np.repeat(np.arange(len(lengths)), lengths)
-        self._table("tokens", text=pa.array(owner, pa.int32()), place=pa.array(np.arange(len(ids)), pa.int32()),
-                    id=pa.array(ids.astype(np.int32)))
-        decoded = iter(self.db.execute(DECODE).fetchall())
-        return [next(decoded)[0] if n else b"" for n in lengths]
+    def _decode_part(self, ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        self._table("tokens", place=pa.array(np.arange(len(ids)), pa.int32()), id=pa.array(ids.astype(np.int32)))
+        tokens = self.db.sql(DECODE).to_arrow_table()["token"].combine_chunks()
+        ends = pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
+        return pc.binary_join(pa.ListArray.from_arrays(ends, tokens), b"")
 
 
 @lru_cache(maxsize=1)
@@ -172,7 +170,7 @@ def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
             done = 0
             for texts in pairs.decode(batch.column("ids").flatten().to_numpy(), lengths):
                 part = batch.slice(done, len(texts))
-                yield pa.record_batch([*part.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
+                yield pa.record_batch([*part.columns, texts], ["doc_id", "ids", "decoded"])
                 done += len(texts)
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
@@ -190,7 +188,7 @@ def round_trip(docs: DataFrame, ranks: str) -> DataFrame:
             lists, done = _id_lists(ids, lengths), 0
             for decoded in pairs.decode(ids, lengths):
                 yield pa.record_batch([rows.column("doc_id").slice(done, len(decoded)), lists.slice(done, len(decoded)),
-                                       pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
+                                       decoded], ["doc_id", "ids", "decoded"])
                 done += len(decoded)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(

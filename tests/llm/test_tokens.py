@@ -10,11 +10,11 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from opskpi.llm.byte_pairs import PATTERN, BytePairs, decode_documents, encode_documents, read_ranks, round_trip
+from opskpi.llm.byte_pairs import PATTERN, BytePairs, byte_pairs, decode_documents, encode_documents, read_ranks, round_trip
 from opskpi.llm.packing import assign_sequences, cut_pieces, plan_slots
 from opskpi.llm.perfect_hash import PerfectHash
 from opskpi.llm.token_shards import read_document, read_shards, write_shards
-from opskpi.llm.tokens import library_encoder
+from opskpi.llm.tokens import WordEncoder, library_encoder
 
 from odd_texts import ODD_TEXTS
 
@@ -29,6 +29,30 @@ def test_word_by_word_equals_whole_text(vocabulary, text):
     assert library_encoder(vocabulary).encode(pa.array([text]))[0].tolist() == library_ids(vocabulary, text)
 
 
+@settings(max_examples=100, deadline=None)
+@given(texts=st.lists(st.text(alphabet="abSé漢'’.,!1²\u0301 \x1c\r\n\t", max_size=20), min_size=1, max_size=4))
+def test_cut_words_equal_whole_texts(vocabulary, ranks, texts):
+    for encoder in (library_encoder(vocabulary), byte_pairs(ranks)[1]):
+        ids, lengths = encoder.encode(pa.array(texts))
+        whole = [encoder.encode_texts(pa.array([text]))[0].tolist() for text in texts]
+        assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == whole
+
+
+def test_words_that_differ_in_punctuation_share_their_letters():
+    """Letters are encoded once, whatever stands around them."""
+    seen = []
+
+    def encode(parts):
+        seen.extend(parts.to_pylist())
+        return np.zeros(len(parts), np.uint32), np.ones(len(parts), np.int64)
+
+    encoder = WordEncoder(encode, np.uint32)
+    encoder.encode(pa.array(["So word, word. word! (word) word.\nword", "So word's word?"]))
+    encoder.encode(pa.array(["So word; word"]))
+    assert sorted(seen) == sorted([" word", "word", "So", ",", ".", "!", " (", ")", ".\n", "'s", "?", ";",
+                                   " So"])
+
+
 def test_perfect_hash_gives_every_key_its_own_slot():
     keys = np.random.default_rng(1).integers(0, 2**63, 5000, np.uint64)
     table = PerfectHash.build(keys)
