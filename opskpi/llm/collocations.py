@@ -17,7 +17,7 @@ from __future__ import annotations
 import pickle
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -57,6 +57,7 @@ def _byte_kinds() -> np.ndarray:
 
 KINDS = _byte_kinds()
 LOWER = bytes(range(256)).lower()  # A to Z only
+KIND_OF = KINDS.tobytes()
 
 
 @dataclass
@@ -73,15 +74,15 @@ def cut_words(texts: pa.Array) -> CutWords:
     """Lower-cased words between blanks; punctuation and line breaks end a piece, and so does a text."""
     parts = texts.cast(pa.binary()).to_pylist()
     joined = b"\n".join(parts).translate(LOWER)
-    kinds = KINDS[np.frombuffer(joined, np.uint8)]
+    kinds = np.frombuffer(joined.translate(KIND_OF), np.uint8)
     is_word = np.concatenate([[False], kinds == WORD, [False]])
     edges = np.flatnonzero(is_word[1:] != is_word[:-1])
     starts, ends = edges[::2], edges[1::2]
     letters = np.frombuffer(joined, np.uint8)[is_word[1:-1]]
     offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
     words = pa.BinaryArray.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
-    text_starts = np.cumsum([0, *(len(p) + 1 for p in parts[:-1])]) if parts else np.zeros(0, np.int64)
-    return CutWords(words.dictionary.to_pylist(), words.indices.to_numpy(), np.searchsorted(text_starts, starts, side="right") - 1,
+    before = np.searchsorted(starts, np.cumsum([len(p) + 1 for p in parts], dtype=np.int64))  # words up to each text's end
+    return CutWords(words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy(), np.repeat(np.arange(len(parts)), np.diff(before, prepend=0)),
                     np.cumsum(kinds == BREAK, dtype=np.int32)[starts] if len(starts) else starts)
 
 
@@ -93,7 +94,8 @@ def _frequent(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
 def run_hashes(cut: CutWords, langs: list[str], bits: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For runs of 1, 2... `length` words, where they start and their hashes; both runs inside one must be frequent."""
     word = np.fromiter(map(xxhash.xxh3_64_intdigest, cut.distinct), np.uint64, len(cut.distinct))[cut.code]
-    lang = np.fromiter(map(xxhash.xxh3_64_intdigest, langs), np.uint64, len(langs))
+    # Another seed than for words: the word "es" in a text in "de" is not the word "de" in one in "es".
+    lang = np.fromiter((xxhash.xxh3_64_intdigest(x, 1) for x in langs), np.uint64, len(langs))
     starts = np.arange(len(word))
     hashes = word ^ lang[cut.text]
     yield starts, hashes
@@ -157,35 +159,56 @@ def first_word_ranges(docs: DataFrame, ranges: int) -> list[tuple[str, ...]]:
     return sorted({pairs[len(pairs) * k // ranges] for k in range(1, ranges)}) if pairs else []
 
 
+class HeldRuns:
+    """Runs and their counts. Each run is found by its hash and written out only when it is new."""
+
+    def __init__(self) -> None:
+        self.runs: list[tuple[str, ...]] = []
+        self.times = np.zeros(0, np.int64)
+        self.hashes = np.zeros(0, np.uint64)  # in order, with the number of each one's run
+        self.numbers = np.zeros(0, np.int64)
+
+    def add(self, hashes: np.ndarray, starts: np.ndarray, columns: Callable[[np.ndarray], list[np.ndarray]]) -> None:
+        """Count the runs at `starts`; `columns` gives their language and words."""
+        found, first, times = np.unique(hashes, return_index=True, return_counts=True)
+        at = np.searchsorted(self.hashes, found)
+        new = np.append(self.hashes, np.uint64(0))[at] != found
+        new |= at == len(self.hashes)
+        self.times[self.numbers[at[~new]]] += times[~new]
+        self.numbers = np.insert(self.numbers, at[new], np.arange(len(self.runs), len(self.runs) + new.sum()))
+        self.hashes = np.insert(self.hashes, at[new], found[new])
+        self.times = np.append(self.times, times[new])
+        self.runs.extend(zip(*columns(starts[first[new]])))
+
+
 def shard_automata(docs: DataFrame, bits: np.ndarray, bounds: list[tuple[str, ...]], rules: PhraseRules) -> DataFrame:
     """(lang, range, automaton, words): counts of the frequent runs in each task's texts; `words` counts all words."""
     known = docs.sparkSession.sparkContext.broadcast(bits)
     names = ["lang", "range", "automaton", "words"]
 
-    def pack(counts: Counter, words: Counter) -> pa.RecordBatch:
+    def pack(held: HeldRuns, words: Counter) -> pa.RecordBatch:
+        counts = dict(zip(held.runs, held.times.tolist()))
         rows = [(lang, 0, pickle.dumps(count_automata.build([])), n) for lang, n in words.items()]
         for (lang, at), runs in groupby(sorted(counts), lambda run: (run[0], bisect_right(bounds, run[1:]))):
             rows.append((lang, at, pickle.dumps(count_automata.build((run[1:], counts[run]) for run in runs)), 0))
         return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int32(), pa.binary(), pa.int64()))], names)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, words = Counter(), Counter()
+        held, words = HeldRuns(), Counter()
         for rows, texts in text_slices(batches):
-            cut, langs = cut_words(texts), _languages(rows)
+            cut, langs = cut_words(texts), np.array(_languages(rows), object)
             for text, times in zip(*np.unique(cut.text, return_counts=True)):
                 words[langs[text]] += int(times)
-            written = [w.decode() for w in cut.distinct]
+            written = np.array([w.decode() for w in cut.distinct], object)
             for n, (starts, hashes) in enumerate(run_hashes(cut, langs, known.value, rules.longest), 1):
                 kept = _frequent(hashes, known.value)
-                starts, hashes = starts[kept], hashes[kept]
-                _, first, times = np.unique(hashes, return_index=True, return_counts=True)
-                for at, found in zip(starts[first].tolist(), times.tolist()):
-                    counts[langs[cut.text[at]], *(written[c] for c in cut.code[at:at + n])] += found
-            if len(counts) > HELD:
-                yield pack(counts, words)
-                counts, words = Counter(), Counter()
+                held.add(hashes[kept], starts[kept], lambda at: [
+                    langs[cut.text[at]], *(written[cut.code[at + k]] for k in range(n))])
+            if len(held.runs) > HELD:
+                yield pack(held, words)
+                held, words = HeldRuns(), Counter()
         if words:
-            yield pack(counts, words)
+            yield pack(held, words)
 
     return docs.mapInArrow(count, "lang string, range int, automaton binary, words long")
 

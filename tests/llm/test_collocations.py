@@ -64,6 +64,26 @@ def test_report_equals_counting_all_runs(spark, scratch, rules):
     assert sorted(map(tuple, got)) == by_counting(rows, rules)
 
 
+def test_words_that_are_names_of_languages(spark, scratch):
+    rules = PhraseRules(least=3)
+    rows = [("de", "es ist es ist so")] * 4 + [("es", "de ist de la es")] * 5 + [("de", "de la de"), ("es", "es ist")] * 3
+    got = collocations.collocations(documents(spark, rows), scratch + "/run", rules).collect()
+    assert sorted(map(tuple, got)) == by_counting(rows, rules)
+
+
+def test_held_runs_are_written_out_once():
+    held, written = collocations.HeldRuns(), []
+
+    def columns(starts):
+        written.extend(starts.tolist())
+        return [starts]
+
+    for hashes in ([7, 0, 7], [7, 9], [], [2**64 - 1, 0, 9]):
+        held.add(np.array(hashes, np.uint64), np.array(hashes, np.uint64), columns)
+    assert sorted(written) == [0, 7, 9, 2**64 - 1]
+    assert dict(zip(held.runs, held.times.tolist())) == {(0,): 2, (7,): 3, (9,): 2, (2**64 - 1,): 1}
+
+
 def test_products_beyond_64_bits_are_exact(spark, scratch, monkeypatch):
     # Made-up counts of a huge corpus, put in the place of counted ones.
     a, left, right, n = 3_000_000_019, 5_000_000_029, 4_000_000_007, 9_000_000_000_037
