@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from opskpi.llm.arrow_text import text_slices
 from opskpi.llm.tokens import library_encoder
 
+SLICE = 2 << 20  # bytes of text that are encoded at once
 PIECES = "doc_id long, piece int, start long, length int, ids binary, part int, place long"
 Slot = tuple[int, int, int, int, int]
 
@@ -78,7 +79,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int) ->
         encoder = library_encoder(vocabulary)
         part = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, SLICE):
             ids, lengths = encoder.encode_closed(texts, end_id)
             pieces = -(-lengths // capacity)
             owner = np.repeat(np.arange(len(lengths)), pieces)

@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 MAX_PARTS = 2_000_000
+LIBRARY_PARTS = 400_000  # fewer, as the library encodes new parts fast
 ENCODED_AT_ONCE = 20_000
 SPACE_THEN_GAP = r" ([\s\pZ\x{85}\x{1c}-\x{1f}]|$)"
 # Characters that are letters in every version of Unicode. Words are only cut beside these.
@@ -62,25 +63,36 @@ def library_encoder(vocabulary: str) -> WordEncoder:
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), id_type, lengths.sum()), lengths
 
-    return WordEncoder(encode, id_type)
+    return WordEncoder(encode, id_type, LIBRARY_PARTS)
 
 
 class WordEncoder:
-    """Encodes Arrow arrays of texts; holds at most `MAX_PARTS` parts of words besides those of one array.
+    """Encodes Arrow arrays of texts; holds at most `max_parts` parts of words besides those of one array.
 
+    When there are more, only parts that came again stay: most others are numbers and misspellings.
     `encode` gives the ids of all texts of an array and how many each text has.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], Encoded], id_type: type):
+    def __init__(self, encode: Callable[[pa.Array], Encoded], id_type: type, max_parts: int = MAX_PARTS):
         self.encode_texts = encode
         self.id_type = id_type
-        self._forget()
-
-    def _forget(self) -> None:
+        self.max_parts = max_parts
         self.parts = pa.array([], pa.string())
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
         self.ids = np.zeros(0, self.id_type)
+        self.again = np.zeros(0, bool)
+
+    def _forget_rare(self) -> None:
+        """Keep the parts that came again since the last time, or none if these are too many as well."""
+        kept = np.flatnonzero(self.again)
+        if len(kept) > self.max_parts // 2:
+            kept = kept[:0]
+        self.parts = self.parts.take(pa.array(kept))
+        self.ids = take_runs(self.ids, self.starts[kept], self.lengths[kept])
+        self.lengths = self.lengths[kept]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.again = np.zeros(len(kept), bool)
 
     def _encode_whole(self, texts: pa.Array) -> Encoded:
         parts = [self.encode_texts(texts.slice(k, ENCODED_AT_ONCE)) for k in range(0, len(texts), ENCODED_AT_ONCE)]
@@ -90,6 +102,7 @@ class WordEncoder:
         """Number of each distinct part in the store, after encoding those that are new."""
         place = pc.index_in(parts, value_set=self.parts)
         new = place.is_null()
+        self.again[place.drop_null().to_numpy()] = True
         if place.null_count:
             fresh = parts.filter(new)
             ids, lengths = self._encode_whole(fresh)
@@ -99,6 +112,7 @@ class WordEncoder:
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.ids = np.concatenate([self.ids, ids])
+            self.again = np.append(self.again, np.zeros(len(fresh), bool))
         return place.to_numpy(zero_copy_only=False)
 
     def _encode_words(self, words: pa.Array) -> Encoded:
@@ -125,8 +139,8 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Ids of all texts one after the other, and the number of ids of each text."""
-        if len(self.parts) > MAX_PARTS:
-            self._forget()
+        if len(self.parts) > self.max_parts:
+            self._forget_rare()
         whole = pc.match_substring_regex(texts, SPACE_THEN_GAP).to_numpy(zero_copy_only=False)
         if not whole.any():
             return self._encode_by_word(texts) if len(texts) else (np.zeros(0, self.id_type), np.zeros(0, np.int64))

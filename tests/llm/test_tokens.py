@@ -53,6 +53,33 @@ def test_words_that_differ_in_punctuation_share_their_letters():
                                    " So"])
 
 
+def test_known_parts_stay_few_and_frequent_ones_are_kept():
+    """Numbers that come once make room; the word among them is encoded once, and all ids stay right."""
+    seen = []
+
+    def encode(parts):
+        seen.extend(parts.to_pylist())
+        return np.array([hash(part) % 1000 for part in parts.to_pylist()], np.uint32), np.ones(len(parts), np.int64)
+
+    encoder = WordEncoder(encode, np.uint32, 1000)
+    for start in range(0, 10_000, 400):
+        numbers = range(start, start + 400)
+        ids, lengths = encoder.encode(pa.array([f"word {k} word" for k in numbers]))
+        assert lengths.tolist() == [3] * 400
+        assert ids.tolist() == [hash(part) % 1000 for k in numbers for part in ("word", f" {k}", " word")]
+        assert len(encoder.parts) <= 1000 + 402
+    assert seen.count(" word") == seen.count("word") == 1
+
+
+def test_library_encoder_stays_small_over_many_different_words(vocabulary):
+    encoder = library_encoder.__wrapped__(vocabulary)  # not the one that other tests use
+    encoder.encode_texts = lambda parts: (np.zeros(len(parts), np.uint16), np.ones(len(parts), np.int64))
+    for start in range(0, 1_000_000, 50_000):
+        encoder.encode(pa.array([" ".join(map(str, range(start, start + 50_000)))]))
+    held = (encoder.parts, encoder.starts, encoder.lengths, encoder.ids)
+    assert sum(part.nbytes for part in held) < 16 << 20
+
+
 def test_perfect_hash_gives_every_key_its_own_slot():
     keys = np.random.default_rng(1).integers(0, 2**63, 5000, np.uint64)
     table = PerfectHash.build(keys)
